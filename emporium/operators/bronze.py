@@ -61,7 +61,7 @@ def order_dead_letters(failing: DataFrame) -> DataFrame:
     )
 
 
-def _project_orders(df: DataFrame, as_of: _dt.datetime) -> DataFrame:
+def project_orders(df: DataFrame, as_of: _dt.datetime) -> DataFrame:
     return df.select(
         "id", "reference_id", "status", "customer_id", "customer_name", "customer_email",
         "customer_mobile", "amount", "discount_amount", "tax_amount", "shipping_cost",
@@ -76,13 +76,13 @@ def _project_orders(df: DataFrame, as_of: _dt.datetime) -> DataFrame:
     )
 
 
-def bronze_orders(shop_orders: DataFrame, as_of: _dt.datetime,
-                  stored: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+def bronze_orders(shop_orders: DataFrame, as_of: _dt.datetime, stored: DataFrame | None = None,
+                  arrival: tuple[str, ...] = ARRIVAL_ORDER) -> tuple[DataFrame, DataFrame]:
     """(new bronze order rows, dead letters) for one load of fetched order records."""
     good, bad = split_valid_orders(shop_orders)
-    first = keep_first(good, ["id"], list(ARRIVAL_ORDER))
+    first = keep_first(good, ["id"], list(arrival))
     fresh = new_rows(first, stored, "id")
-    return _project_orders(fresh, as_of), order_dead_letters(bad)
+    return project_orders(fresh, as_of), order_dead_letters(bad)
 
 
 def bronze_customers(shop_customers: DataFrame, as_of: _dt.datetime,

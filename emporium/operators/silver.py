@@ -58,7 +58,8 @@ def silver_orders(bronze: DataFrame, as_of: _dt.datetime, stored: DataFrame | No
     return clean_orders(fresh, as_of)
 
 
-def clean_customers(bronze: DataFrame, as_of: _dt.datetime) -> DataFrame:
+def clean_customers(bronze: DataFrame, as_of: _dt.datetime, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Bronze customer rows -> silver customer rows; ``keep`` carries extra columns along."""
     return bronze.select(
         F.col("id").alias("customer_id"),
         full_name("first_name", "last_name").alias("full_name"),
@@ -73,6 +74,7 @@ def clean_customers(bronze: DataFrame, as_of: _dt.datetime) -> DataFrame:
         F.col("created_at").alias("registration_date"),
         F.col("updated_at").alias("last_updated"),
         ts_literal(as_of).alias("processed_at"),
+        *keep,
     )
 
 

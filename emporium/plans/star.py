@@ -9,7 +9,7 @@ computes the same tables as a first load without a warehouse, for reports.
 from __future__ import annotations
 
 import datetime as _dt
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,31 +25,51 @@ GOLD_TABLES = (
 CALENDAR_YEARS = (2020, 2030)
 
 
-@dataclass
 class Star:
-    layers: Layers
-    dim_date: DataFrame
-    dim_customers: DataFrame
-    dim_products: DataFrame
-    dim_payment_method: DataFrame
-    dim_shipping_method: DataFrame
-    fact_orders: DataFrame
-    fact_order_items: DataFrame
+    """The gold tables of a first load from the landed extracts.
+
+    Each table is built on first use (keys are assigned eagerly then), so a
+    report pays only for the dimensions and facts it reads.
+    """
+
+    def __init__(self, layers: Layers):
+        self.layers = layers
+        self.as_of = layers.as_of
+
+    @cached_property
+    def dim_date(self) -> DataFrame:
+        return dimensions.dim_date(self.layers.spark, *CALENDAR_YEARS)
+
+    @cached_property
+    def dim_customers(self) -> DataFrame:
+        return dimensions.dim_customers(self.layers.silver_customers, self.as_of)
+
+    @cached_property
+    def dim_products(self) -> DataFrame:
+        return dimensions.dim_products(self.layers.silver_products, self.as_of)
+
+    @cached_property
+    def dim_payment_method(self) -> DataFrame:
+        return dimensions.dim_payment_method(self.layers.silver_orders, self.as_of)
+
+    @cached_property
+    def dim_shipping_method(self) -> DataFrame:
+        return dimensions.dim_shipping_method(self.layers.silver_orders, self.as_of)
+
+    @cached_property
+    def fact_orders(self) -> DataFrame:
+        return facts.fact_orders(self.layers.silver_orders, self.dim_customers, self.dim_payment_method,
+                                 self.dim_shipping_method, self.as_of)
+
+    @cached_property
+    def fact_order_items(self) -> DataFrame:
+        return facts.fact_order_items(self.layers.bronze_orders, self.fact_orders, self.dim_products, self.as_of)
 
 
 def build_star(spark: SparkSession, source_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF,
                layers: Layers | None = None) -> Star:
-    """The gold tables of a first load from the landed extracts (keys assigned eagerly)."""
-    layers = layers or Layers(spark, source_dir, as_of)
-    dim_date = dimensions.dim_date(spark, *CALENDAR_YEARS)
-    dim_customers = dimensions.dim_customers(layers.silver_customers, as_of)
-    dim_products = dimensions.dim_products(layers.silver_products, as_of)
-    dim_payment = dimensions.dim_payment_method(layers.silver_orders, as_of)
-    dim_shipping = dimensions.dim_shipping_method(layers.silver_orders, as_of)
-    fact_orders = facts.fact_orders(layers.silver_orders, dim_customers, dim_payment, dim_shipping, as_of)
-    fact_items = facts.fact_order_items(layers.bronze_orders, fact_orders, dim_products, as_of)
-    return Star(layers, dim_date, dim_customers, dim_products, dim_payment, dim_shipping,
-                fact_orders, fact_items)
+    """The (lazily built) gold tables of a first load from the landed extracts."""
+    return Star(layers or Layers(spark, source_dir, as_of))
 
 
 def write_fact_orders(warehouse: Warehouse, rows: DataFrame) -> int:

@@ -67,6 +67,27 @@ def _line_total(item: Column) -> Column:
     return F.coalesce(item.getField("total"), F.lit(0).cast("decimal(18,2)"))
 
 
+def _cents(x: Column) -> Column:
+    return (x * 100).cast("decimal(38,0)")
+
+
+def share_half_up(amount: Column, part: Column, whole: Column) -> Column:
+    """``amount * part / whole`` rounded half up (away from zero) to cents, exactly.
+
+    In integer cents, q = floor((2|a*p| + |w|) / 2|w|); the numerator is made
+    exactly divisible first (minus its remainder), so no intermediate decimal
+    rounding can shift the result.
+    """
+    num = _cents(amount) * _cents(part)
+    den = _cents(whole)
+    magnitude = (F.abs(num) * 2 + F.abs(den)).cast("decimal(38,0)")
+    divisor = (F.abs(den) * 2).cast("decimal(38,0)")
+    quotient = ((magnitude - F.pmod(magnitude, divisor)) / divisor).cast("decimal(38,0)")
+    negative = (num < 0) != (den < 0)
+    signed = F.when(negative, -quotient).otherwise(quotient)
+    return (signed / 100).cast("decimal(18,2)")
+
+
 def allocate(amount: Column, items: Column) -> Column:
     """Split ``amount`` over ``items`` in proportion to item totals (NULL totals count 0).
 
@@ -80,7 +101,7 @@ def allocate(amount: Column, items: Column) -> Column:
     shares = F.transform(
         items,
         lambda x: F.when(line_sum == 0, F.lit(0).cast("decimal(18,2)")).otherwise(
-            F.round(amount * _line_total(x) / line_sum, 2).cast("decimal(18,2)")
+            share_half_up(amount, _line_total(x), line_sum)
         ),
     )
     n = F.size(items)

@@ -25,7 +25,8 @@ from emporium.functions.times import date_literal, ts_literal
 
 
 def _mean_double(c: str) -> F.Column:
-    return F.avg(c).cast("double")
+    """Mean of non-null values as double, from the exact decimal sum."""
+    return F.sum(c).cast("double") / F.count(c)
 
 
 def _count_status(status_col: str, value: str) -> F.Column:
@@ -104,7 +105,7 @@ def _orders_per_customer(silver_orders: DataFrame, amount: str) -> DataFrame:
         .agg(
             F.count("order_id").alias("_orders"),
             F.sum(amount).alias("_spent"),
-            F.avg(amount).cast("double").alias("_mean"),
+            _mean_double(amount).alias("_mean"),
             F.min("order_date").alias("_first"),
             F.max("order_date").alias("_last"),
         )

@@ -61,3 +61,91 @@ class Layers:
     @cached_property
     def silver_products(self) -> DataFrame:
         return silver.clean_products(self.bronze_products, self.as_of)
+
+
+# --- reference SQL (DuckDB) -----------------------------------------------------
+# The bronze and silver layers of a first load at 2026-07-01, written as DuckDB
+# common table expressions over the landed tables. Query SQL constants beside
+# each job start with this WITH clause to state what the job returns.
+
+def api_time_sql(col: str) -> str:
+    """DuckDB expression parsing API time text like the bronze loads do."""
+    return (f"CASE WHEN regexp_full_match({col}, '\\d{{4}}-\\d{{2}}-\\d{{2}}[T ]\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d{{1,9}})?Z?') "
+            f"THEN try_cast(replace(regexp_replace({col}, 'Z$', ''), 'T', ' ') AS TIMESTAMP) END")
+
+
+def strip_sql(col: str) -> str:
+    """DuckDB expression stripping white space at both ends."""
+    return f"regexp_replace({col}, '^\\s+|\\s+$', '', 'g')"
+
+
+AS_OF_SQL = "TIMESTAMP '2026-07-01 00:00:00'"
+
+SILVER_LAYER_SQL = f"""
+WITH bronze_orders AS (
+    SELECT id, reference_id, status, customer_id, customer_name, customer_email, customer_mobile,
+           amount, discount_amount, tax_amount, shipping_cost, total_amount, currency, payment_method,
+           shipping_method, shipping_address, items, coupon_code, notes,
+           {api_time_sql('created_at')} AS created_at, {api_time_sql('updated_at')} AS updated_at,
+           {AS_OF_SQL} AS loaded_at, 'storefront' AS source_system
+    FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at, page, pos) AS rn
+          FROM shop_orders
+          WHERE id IS NOT NULL AND customer_id IS NOT NULL AND total_amount IS NOT NULL)
+    WHERE rn = 1
+), silver_orders AS (
+    SELECT id AS order_id, reference_id, upper({strip_sql('status')}) AS order_status, created_at AS order_date,
+           customer_id, customer_name, customer_email, customer_mobile, payment_method, shipping_method,
+           shipping_address.country AS shipping_country, shipping_address.city AS shipping_city,
+           shipping_address.address AS shipping_address_line, shipping_address.postal_code AS shipping_postal_code,
+           amount AS subtotal_amount, discount_amount, tax_amount, total_amount, shipping_cost, currency,
+           coupon_code, notes, CAST(coalesce(len(items), 0) AS INTEGER) AS items_count, created_at, updated_at,
+           {AS_OF_SQL} AS processed_at
+    FROM bronze_orders
+), bronze_customers AS (
+    SELECT id, first_name, last_name, email, mobile, mobile_code, country, city, gender,
+           CASE WHEN regexp_full_match(birthday, '\\d{{4}}-\\d{{2}}-\\d{{2}}') THEN try_cast(birthday AS DATE) END AS birthday,
+           status, avatar, notes, addresses,
+           {api_time_sql('created_at')} AS created_at, {api_time_sql('updated_at')} AS updated_at,
+           {AS_OF_SQL} AS loaded_at, 'storefront' AS source_system
+    FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at, updated_at NULLS LAST,
+                                       email NULLS LAST) AS rn
+          FROM shop_customers WHERE id IS NOT NULL)
+    WHERE rn = 1
+), silver_customers AS (
+    SELECT id AS customer_id,
+           CASE WHEN first_name IS NULL AND last_name IS NULL THEN NULL
+                ELSE {strip_sql("concat_ws(' ', first_name, last_name)")} END AS full_name,
+           first_name, last_name, lower({strip_sql('email')}) AS email, mobile, mobile_code, country, city,
+           upper({strip_sql('gender')}) AS gender, birthday,
+           CASE WHEN birthday IS NULL THEN 'Unknown'
+                WHEN floor(datediff('day', birthday, DATE '2026-07-01') / 365.0) >= 65 THEN '65+'
+                WHEN floor(datediff('day', birthday, DATE '2026-07-01') / 365.0) >= 55 THEN '55-64'
+                WHEN floor(datediff('day', birthday, DATE '2026-07-01') / 365.0) >= 45 THEN '45-54'
+                WHEN floor(datediff('day', birthday, DATE '2026-07-01') / 365.0) >= 35 THEN '35-44'
+                WHEN floor(datediff('day', birthday, DATE '2026-07-01') / 365.0) >= 25 THEN '25-34'
+                WHEN floor(datediff('day', birthday, DATE '2026-07-01') / 365.0) >= 18 THEN '18-24'
+                ELSE 'Under 18' END AS age_group,
+           status AS customer_status, avatar AS avatar_url, created_at AS registration_date,
+           updated_at AS last_updated, {AS_OF_SQL} AS processed_at
+    FROM bronze_customers
+), bronze_products AS (
+    SELECT * EXCLUDE (rn, created_at, updated_at),
+           {api_time_sql('created_at')} AS created_at, {api_time_sql('updated_at')} AS updated_at
+    FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at) AS rn
+          FROM shop_products WHERE id IS NOT NULL)
+    WHERE rn = 1
+), silver_products AS (
+    SELECT id AS product_id, name AS product_name, description AS product_description, type AS product_type,
+           upper({strip_sql('status')}) AS product_status, price AS regular_price, sale_price, cost_price,
+           CASE WHEN price IS NULL OR price <= 0 THEN 0.0
+                ELSE (CAST(price AS DOUBLE) - CAST(cost_price AS DOUBLE)) / CAST(price AS DOUBLE) * 100 END AS profit_margin,
+           CASE WHEN price IS NULL OR price <= 0 THEN 0.0
+                ELSE (CAST(price AS DOUBLE) - CAST(sale_price AS DOUBLE)) / CAST(price AS DOUBLE) * 100 END AS discount_percentage,
+           sku, quantity AS quantity_available, unlimited_quantity AS is_unlimited,
+           coalesce(upper({strip_sql('status')}) IN ('ACTIVE', 'AVAILABLE', 'IN_STOCK'), false) AS is_active,
+           weight, weight_unit, with_tax, is_taxable, require_shipping AS requires_shipping,
+           metadata_title AS meta_title, metadata_description AS meta_description, created_at, updated_at,
+           {AS_OF_SQL} AS processed_at
+    FROM bronze_products
+)
+"""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from emporium.operators import dimensions, facts, history
 from emporium.plans.common import DEFAULT_AS_OF, Layers
-from emporium.plans.star import CALENDAR_YEARS, build_star, load_star, rows_written_report
+from emporium.plans.star import CALENDAR_YEARS, STAR_LAYER_SQL, build_star, load_star, rows_written_report
 from emporium.sources.files import new_warehouse, read_source
 
 
@@ -90,3 +90,38 @@ def customer_as_of(spark: SparkSession, source_dir: str, as_of: _dt.datetime = D
                    t: _dt.datetime = _dt.datetime(2026, 1, 1)) -> DataFrame:
     """Each customer's version valid at time ``t``."""
     return history.version_as_of(customer_history(spark, source_dir, as_of), t)
+
+
+# --- reference SQL (DuckDB) -----------------------------------------------------
+
+DIM_CUSTOMERS_SQL = STAR_LAYER_SQL + "SELECT * FROM dim_customers"
+DIM_PRODUCTS_SQL = STAR_LAYER_SQL + "SELECT * FROM dim_products"
+DIM_PAYMENT_METHOD_SQL = STAR_LAYER_SQL + "SELECT * FROM dim_payment_method"
+DIM_SHIPPING_METHOD_SQL = STAR_LAYER_SQL + "SELECT * FROM dim_shipping_method"
+FACT_ORDERS_SQL = STAR_LAYER_SQL + "SELECT * FROM fact_orders"
+FACT_ORDER_ITEMS_SQL = STAR_LAYER_SQL + "SELECT * FROM fact_order_items"
+
+DIM_DATE_SQL = """
+SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_key, CAST(d AS DATE) AS full_date,
+       CAST(isodow(d) AS INTEGER) AS day_of_week, dayname(d) AS day_name, CAST(day(d) AS INTEGER) AS day_of_month,
+       CAST(dayofyear(d) AS INTEGER) AS day_of_year, CAST(week(d) AS INTEGER) AS week_of_year,
+       CAST(month(d) AS INTEGER) AS month_number, monthname(d) AS month_name, CAST(quarter(d) AS INTEGER) AS quarter,
+       CAST(year(d) AS INTEGER) AS year, isodow(d) >= 6 AS is_weekend, false AS is_holiday,
+       CAST(year(d) AS INTEGER) AS fiscal_year, CAST(quarter(d) AS INTEGER) AS fiscal_quarter
+FROM range(DATE '2020-01-01', DATE '2031-01-01', INTERVAL 1 DAY) t(d)
+"""
+
+DATE_COVERAGE_SQL = """
+SELECT DATE '2020-01-01' AS first_date, DATE '2030-12-31' AS last_date,
+       datediff('day', DATE '2020-01-01', DATE '2030-12-31') + 1 AS days
+"""
+
+GOLD_STAR_LOAD_SQL = STAR_LAYER_SQL + """
+SELECT 'dim_date' AS table_name, CAST(4018 AS BIGINT) AS rows_written
+UNION ALL SELECT 'dim_customers', count(*) FROM dim_customers
+UNION ALL SELECT 'dim_products', count(*) FROM dim_products
+UNION ALL SELECT 'dim_payment_method', count(*) FROM dim_payment_method
+UNION ALL SELECT 'dim_shipping_method', count(*) FROM dim_shipping_method
+UNION ALL SELECT 'fact_orders', count(*) FROM fact_orders
+UNION ALL SELECT 'fact_order_items', count(*) FROM fact_order_items
+"""

@@ -19,7 +19,7 @@ from emporium.functions.times import ts_literal
 from emporium.operators import bronze, facts, incremental, maintenance, quality, silver
 from emporium.operators.dedupe import new_rows
 from emporium.operators.keys import assign_keys, max_key
-from emporium.plans.common import DEFAULT_AS_OF, Layers
+from emporium.plans.common import AS_OF_SQL, DEFAULT_AS_OF, SILVER_LAYER_SQL, Layers, api_time_sql, strip_sql
 from emporium.sources.files import Warehouse, new_warehouse, read_source
 
 DEAD_LETTER_COLUMNS = (
@@ -195,3 +195,58 @@ def fact_orders_flat(spark: SparkSession, source_dir: str, as_of: _dt.datetime =
 def filter_valid_orders(spark: SparkSession, source_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Fetched orders that pass the documented order validation, one row per id."""
     return quality.valid_orders(read_source(spark, source_dir, "shop_orders"), as_of)
+
+
+# --- reference SQL (DuckDB) -----------------------------------------------------
+
+SILVER_ORDERS_SQL = SILVER_LAYER_SQL + "SELECT * FROM silver_orders"
+SILVER_CUSTOMERS_SQL = SILVER_LAYER_SQL + "SELECT * FROM silver_customers"
+SILVER_PRODUCTS_SQL = SILVER_LAYER_SQL + "SELECT * FROM silver_products"
+
+SILVER_PASSTHROUGH_SQL = SILVER_LAYER_SQL + f"""
+SELECT id AS order_id, status, customer_id, amount, currency, payment_method, created_at AS order_date,
+       loaded_at AS created_at, {AS_OF_SQL} AS updated_at
+FROM bronze_orders
+"""
+
+FACT_ORDERS_FLAT_SQL = SILVER_LAYER_SQL + f"""
+SELECT id AS order_id, customer_id, CAST(1 AS BIGINT) AS product_id, created_at AS order_date,
+       CAST(1 AS INTEGER) AS quantity, amount AS unit_price, amount AS total_amount, status,
+       {AS_OF_SQL} AS loaded_at
+FROM bronze_orders
+"""
+
+FILTER_VALID_ORDERS_SQL = f"""
+WITH typed AS (
+    SELECT id AS order_id, customer_id, total_amount, {api_time_sql('created_at')} AS order_date, status,
+           fetched_at, page, pos
+    FROM shop_orders
+), present AS (
+    SELECT * FROM typed
+    WHERE order_id IS NOT NULL AND customer_id IS NOT NULL AND total_amount IS NOT NULL AND order_date IS NOT NULL
+), latest AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY fetched_at DESC, page DESC,
+                                                pos DESC) AS rn FROM present) WHERE rn = 1
+)
+SELECT order_id, customer_id, total_amount, order_date, status, fetched_at FROM latest
+WHERE total_amount >= 0 AND order_date <= {AS_OF_SQL}
+"""
+
+SILVER_ORDERS_UPSERT_SQL = f"""
+WITH latest AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, page DESC, pos DESC) AS rn
+                   FROM shop_orders
+                   WHERE id IS NOT NULL AND customer_id IS NOT NULL AND total_amount IS NOT NULL)
+    WHERE rn = 1
+)
+SELECT id AS order_id, upper({strip_sql('status')}) AS order_status, {api_time_sql('created_at')} AS order_date,
+       customer_id, amount AS subtotal_amount, total_amount, currency,
+       CAST(coalesce(len(items), 0) AS INTEGER) AS items_count, {api_time_sql('updated_at')} AS updated_at,
+       {AS_OF_SQL} AS merged_at
+FROM latest
+"""
+
+RELOAD_DATE_SQL = SILVER_LAYER_SQL + """
+SELECT order_id, order_status, order_date, customer_id, total_amount, items_count
+FROM silver_orders WHERE CAST(order_date AS DATE) = DATE '2026-03-15'
+"""

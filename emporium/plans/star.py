@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.operators import dimensions, facts
-from emporium.plans.common import DEFAULT_AS_OF, Layers
+from emporium.plans.common import AS_OF_SQL, DEFAULT_AS_OF, SILVER_LAYER_SQL, Layers
 from emporium.sources.files import Warehouse
 
 GOLD_TABLES = (
@@ -125,3 +125,83 @@ def rows_written_report(spark: SparkSession, written: dict[str, int], name_col:
     return spark.createDataFrame(
         [(k, int(v)) for k, v in written.items()], f"{name_col} string, {count_col} bigint"
     )
+
+
+# --- reference SQL (DuckDB) -----------------------------------------------------
+# The star of a first load, with surrogate keys numbered in business-key order
+# (the order ``assign_keys`` numbers a first load in), and item discount and tax
+# shares rounded half up in integer cents.
+
+STAR_LAYER_SQL = SILVER_LAYER_SQL + f"""
+, dim_customers AS (
+    SELECT row_number() OVER (ORDER BY customer_id) AS customer_key, customer_id, full_name, first_name,
+           last_name, email, mobile, country, city, gender, age_group, customer_status, registration_date,
+           last_updated, {AS_OF_SQL} AS effective_date, TIMESTAMP '9999-12-31 00:00:00' AS expiration_date,
+           true AS is_current, {AS_OF_SQL} AS created_at, {AS_OF_SQL} AS updated_at
+    FROM silver_customers
+), dim_products AS (
+    SELECT row_number() OVER (ORDER BY product_id) AS product_key, product_id, product_name,
+           product_description, product_type, product_status, sku, regular_price, sale_price,
+           discount_percentage, weight, weight_unit, is_active, is_taxable, requires_shipping,
+           'General' AS category, {AS_OF_SQL} AS effective_date, TIMESTAMP '9999-12-31 00:00:00' AS expiration_date,
+           true AS is_current, {AS_OF_SQL} AS created_at, {AS_OF_SQL} AS updated_at
+    FROM silver_products
+), dim_payment_method AS (
+    SELECT row_number() OVER (ORDER BY payment_method_name) AS payment_method_key, payment_method_name,
+           'Online' AS payment_type, true AS is_active, {AS_OF_SQL} AS created_at
+    FROM (SELECT DISTINCT payment_method AS payment_method_name FROM silver_orders WHERE payment_method IS NOT NULL)
+), dim_shipping_method AS (
+    SELECT row_number() OVER (ORDER BY shipping_method_name) AS shipping_method_key, shipping_method_name,
+           'Standard' AS shipping_type, true AS is_active, {AS_OF_SQL} AS created_at
+    FROM (SELECT DISTINCT shipping_method AS shipping_method_name FROM silver_orders WHERE shipping_method IS NOT NULL)
+), fact_orders AS (
+    SELECT row_number() OVER (ORDER BY o.order_id) AS order_key, o.order_id, o.reference_id, c.customer_key,
+           CAST(strftime(o.order_date, '%Y%m%d') AS INTEGER) AS order_date_key, p.payment_method_key,
+           s.shipping_method_key, o.order_status, o.items_count, o.subtotal_amount, o.discount_amount,
+           o.tax_amount, o.shipping_cost, o.total_amount, o.currency, o.coupon_code, o.shipping_country,
+           o.shipping_city, o.created_at AS order_created_at, o.updated_at AS order_updated_at,
+           {AS_OF_SQL} AS loaded_at
+    FROM silver_orders o
+    LEFT JOIN dim_customers c ON o.customer_id = c.customer_id
+    LEFT JOIN dim_payment_method p ON o.payment_method = p.payment_method_name
+    LEFT JOIN dim_shipping_method s ON o.shipping_method = s.shipping_method_name
+), item_lines AS (
+    SELECT b.id AS order_id, b.items, b.discount_amount, b.tax_amount, len(b.items) AS n,
+           CAST(list_sum(list_transform(b.items, lambda x: coalesce(x.total, 0))) * 100 AS HUGEINT) AS sum_cents,
+           unnest(range(1, len(b.items) + 1)) AS line_number
+    FROM bronze_orders b WHERE len(b.items) > 0
+), item_shares AS (
+    SELECT order_id, line_number, n, items[line_number] AS item, discount_amount, tax_amount,
+           CAST(discount_amount * 100 AS HUGEINT) * CAST(coalesce(items[line_number].total, 0) * 100 AS HUGEINT) AS d_num,
+           CAST(tax_amount * 100 AS HUGEINT) * CAST(coalesce(items[line_number].total, 0) * 100 AS HUGEINT) AS t_num,
+           sum_cents
+    FROM item_lines
+), item_rounded AS (
+    SELECT *,
+           CASE WHEN sum_cents = 0 THEN 0
+                ELSE (CASE WHEN (d_num < 0) <> (sum_cents < 0) THEN -1 ELSE 1 END)
+                     * ((2 * abs(d_num) + abs(sum_cents)) // (2 * abs(sum_cents))) END AS d_cents,
+           CASE WHEN sum_cents = 0 THEN 0
+                ELSE (CASE WHEN (t_num < 0) <> (sum_cents < 0) THEN -1 ELSE 1 END)
+                     * ((2 * abs(t_num) + abs(sum_cents)) // (2 * abs(sum_cents))) END AS t_cents
+    FROM item_shares
+), fact_order_items AS (
+    SELECT row_number() OVER (ORDER BY r.order_id, r.line_number) AS order_item_key, f.order_key, r.order_id,
+           CAST(r.line_number AS INTEGER) AS line_number, r.item.product_id AS product_id, p.product_key,
+           r.item.quantity AS quantity, r.item.price AS unit_price,
+           CASE WHEN r.discount_amount IS NULL THEN NULL
+                WHEN r.line_number < r.n THEN CAST(r.d_cents AS DECIMAL(38,0)) / 100
+                ELSE r.discount_amount - coalesce(sum(CAST(r.d_cents AS DECIMAL(38,0)) / 100) OVER (
+                    PARTITION BY r.order_id ORDER BY r.line_number ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+           END AS discount_amount,
+           CASE WHEN r.tax_amount IS NULL THEN NULL
+                WHEN r.line_number < r.n THEN CAST(r.t_cents AS DECIMAL(38,0)) / 100
+                ELSE r.tax_amount - coalesce(sum(CAST(r.t_cents AS DECIMAL(38,0)) / 100) OVER (
+                    PARTITION BY r.order_id ORDER BY r.line_number ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+           END AS tax_amount,
+           r.item.total AS total_amount, {AS_OF_SQL} AS loaded_at
+    FROM item_rounded r
+    JOIN fact_orders f ON f.order_id = r.order_id
+    LEFT JOIN dim_products p ON p.product_id = r.item.product_id
+)
+"""

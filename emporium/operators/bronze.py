@@ -39,17 +39,23 @@ def order_failure_message(df: DataFrame) -> F.Column:
 
 
 def split_valid_orders(orders: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(passing rows, failing rows with an ``error_message`` column)."""
-    flagged = orders.withColumn("_error", order_failure_message(orders))
-    good = flagged.filter(F.col("_error").isNull()).drop("_error")
-    bad = flagged.filter(F.col("_error").isNotNull()).withColumnRenamed("_error", "error_message")
+    """(passing rows, failing rows with an ``error_message`` column).
+
+    The passing side is plain IS NOT NULL predicates, which reach the Parquet
+    scan as pushed filters.
+    """
+    passes = F.lit(True)
+    for c in ORDER_REQUIRED_NON_NULL:
+        passes = passes & F.col(c).isNotNull()
+    good = orders.filter(passes)
+    bad = orders.filter(~passes).withColumn("error_message", order_failure_message(orders))
     return good, bad
 
 
 def order_dead_letters(failing: DataFrame) -> DataFrame:
     """Dead letters of failing order rows; exact repeats (same arrival slot) once."""
     source_cols = [c for c in failing.columns if c != "error_message"]
-    one_per_slot = keep_first(failing, list(ARRIVAL_ORDER), [F.lit(0)])
+    one_per_slot = keep_first(failing, list(ARRIVAL_ORDER), [F.lit(0)], order_is_unique=True)
     return one_per_slot.select(
         "fetched_at", "page", "pos",
         F.lit(STOREFRONT).alias("source"),
@@ -80,7 +86,7 @@ def bronze_orders(shop_orders: DataFrame, as_of: _dt.datetime, stored: DataFrame
                   arrival: tuple[str, ...] = ARRIVAL_ORDER) -> tuple[DataFrame, DataFrame]:
     """(new bronze order rows, dead letters) for one load of fetched order records."""
     good, bad = split_valid_orders(shop_orders)
-    first = keep_first(good, ["id"], list(arrival))
+    first = keep_first(good, ["id"], list(arrival), order_is_unique=arrival == ARRIVAL_ORDER)
     fresh = new_rows(first, stored, "id")
     return project_orders(fresh, as_of), order_dead_letters(bad)
 

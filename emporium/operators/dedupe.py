@@ -1,9 +1,11 @@
 """Keeping one row per key, and selecting rows not yet loaded.
 
-"First per key" is an aggregation (``min_by`` over a struct of the whole
-row), not a window: the aggregation combines map-side, so a key that holds a
+"First per key" is an aggregation, not a window: ``min_by`` per column with
+one shared ordering. The aggregation combines map-side, so a key that holds a
 large share of all rows is reduced inside every input partition before the
-shuffle instead of landing whole in one task.
+shuffle instead of landing whole in one task; and because every column is
+its own aggregate, Catalyst drops the ones a query never reads, so the scan
+below reads only the needed columns.
 """
 
 from __future__ import annotations
@@ -20,26 +22,32 @@ def nulls_last(c) -> list[Column]:
     return [c.isNull(), c]
 
 
-def _pick(df: DataFrame, keys: Sequence[str], order: Sequence, first: bool) -> DataFrame:
-    columns = df.columns
-    row = F.struct(*[F.col(c) for c in columns])
-    ordering = F.struct(*[F.col(c) if isinstance(c, str) else c for c in order])
+def _pick(df: DataFrame, keys: Sequence[str], order: Sequence, first: bool, order_is_unique: bool) -> DataFrame:
+    terms = [F.col(c) if isinstance(c, str) else c for c in order]
+    if not order_is_unique:
+        # Rows that tie on the ordering are ordered by their whole content, so
+        # every column is taken from the same row.
+        terms.append(F.to_json(F.struct(*[F.col(c) for c in df.columns])))
+    ordering = F.struct(*terms)
     chooser = F.min_by if first else F.max_by
-    return (
-        df.groupBy(*keys)
-        .agg(chooser(row, ordering).alias("_row"))
-        .select(*[F.col(f"_row.{c}").alias(c) for c in columns])
-    )
+    others = [c for c in df.columns if c not in keys]
+    picked = df.groupBy(*keys).agg(*[chooser(F.col(c), ordering).alias(c) for c in others])
+    return picked.select(*df.columns)
 
 
-def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence) -> DataFrame:
-    """One row per key: the smallest by ``order`` (ties resolved arbitrarily)."""
-    return _pick(df, keys, order, first=True)
+def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence, order_is_unique: bool = False) -> DataFrame:
+    """One row per key: the smallest by ``order``.
 
+    Pass ``order_is_unique=True`` when rows of a key that tie on ``order``
+    are identical copies (for example an arrival slot); otherwise the whole
+    row breaks ties.
+    """
+    return _pick(df, keys, order, True, order_is_unique)
 
-def keep_last(df: DataFrame, keys: Sequence[str], order: Sequence) -> DataFrame:
-    """One row per key: the greatest by ``order``."""
-    return _pick(df, keys, order, first=False)
+
+def keep_last(df: DataFrame, keys: Sequence[str], order: Sequence, order_is_unique: bool = False) -> DataFrame:
+    """One row per key: the greatest by ``order`` (see :func:`keep_first`)."""
+    return _pick(df, keys, order, False, order_is_unique)
 
 
 def new_rows(candidates: DataFrame, target: DataFrame | None, key: str | Sequence[str],

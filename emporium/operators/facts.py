@@ -82,59 +82,67 @@ def share_half_up(amount: Column, part: Column, whole: Column) -> Column:
     den = _cents(whole)
     magnitude = (F.abs(num) * 2 + F.abs(den)).cast("decimal(38,0)")
     divisor = (F.abs(den) * 2).cast("decimal(38,0)")
-    quotient = ((magnitude - F.pmod(magnitude, divisor)) / divisor).cast("decimal(38,0)")
+    quotient = ((magnitude - F.try_mod(magnitude, divisor)) / divisor).cast("decimal(38,0)")
     negative = (num < 0) != (den < 0)
     signed = F.when(negative, -quotient).otherwise(quotient)
-    return (signed / 100).cast("decimal(18,2)")
+    return F.when(den == 0, F.lit(0).cast("decimal(18,2)")).otherwise((signed / 100).cast("decimal(18,2)"))
 
 
-def allocate(amount: Column, items: Column) -> Column:
-    """Split ``amount`` over ``items`` in proportion to item totals (NULL totals count 0).
+def allocate(df: DataFrame, amount: str, items: str, line_sum: str, out: str) -> DataFrame:
+    """Add ``out``: ``amount`` split over ``items`` in proportion to item totals (NULL totals count 0).
 
     Every line but the last gets its share rounded half up to cents; the last
     gets the remainder, so the lines add up to ``amount`` exactly. With a zero
     total, earlier lines get 0. A NULL amount gives NULL on every line.
+    The steps are separate projections so the parsed items, their total and
+    the shares are each computed once per order, not once per element.
     """
-    line_sum = F.aggregate(
-        items, F.lit(0).cast("decimal(28,2)"), lambda acc, x: (acc + _line_total(x)).cast("decimal(28,2)")
-    )
-    shares = F.transform(
-        items,
-        lambda x: F.when(line_sum == 0, F.lit(0).cast("decimal(18,2)")).otherwise(
-            share_half_up(amount, _line_total(x), line_sum)
-        ),
-    )
-    n = F.size(items)
-    share_sum = F.aggregate(shares, F.lit(0).cast("decimal(28,2)"), lambda acc, s: (acc + s).cast("decimal(28,2)"))
-    last = (amount - (share_sum - F.element_at(shares, n))).cast("decimal(18,2)")
-    return F.when(amount.isNull(), F.transform(items, lambda x: F.lit(None).cast("decimal(18,2)"))).otherwise(
-        F.transform(shares, lambda s, i: F.when(i == n - 1, last).otherwise(s))
+    zero = F.lit(0).cast("decimal(18,2)")
+    whole = F.col(line_sum)
+    shares = df.withColumn(
+        f"{out}_shares",
+        F.transform(F.col(items), lambda x: F.when(whole == 0, zero).otherwise(
+            share_half_up(F.col(amount), _line_total(x), whole))),
     )
+    summed = shares.withColumns({
+        f"{out}_sum": F.aggregate(F.col(f"{out}_shares"), F.lit(0).cast("decimal(28,2)"),
+                                  lambda acc, v: (acc + v).cast("decimal(28,2)")),
+        f"{out}_lastshare": F.element_at(F.col(f"{out}_shares"), -1),
+    })
+    n = F.size(F.col(items))
+    last = (F.col(amount) - (F.col(f"{out}_sum") - F.col(f"{out}_lastshare"))).cast("decimal(18,2)")
+    allocated = F.when(F.col(amount).isNull(), F.transform(F.col(items), lambda x: F.lit(None).cast("decimal(18,2)"))) \
+        .otherwise(F.transform(F.col(f"{out}_shares"), lambda v, i: F.when(i == n - 1, last).otherwise(v)))
+    return summed.withColumn(out, allocated).drop(f"{out}_shares", f"{out}_sum", f"{out}_lastshare")
 
 
 def order_item_lines(orders: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per item element of order rows (``order_id``, ``items`` JSON text,
     ``discount_amount``, ``tax_amount``), with allocated discount and tax."""
-    items = F.from_json(F.col("items"), ITEM_SCHEMA)
-    with_alloc = orders.select(
-        "order_id", *keep,
-        F.arrays_zip(
-            items.alias("item"),
-            allocate(F.col("discount_amount"), items).alias("discount"),
-            allocate(F.col("tax_amount"), items).alias("tax"),
-        ).alias("lines"),
-    )
-    exploded = with_alloc.select("order_id", *keep, F.posexplode("lines").alias("pos", "line"))
-    return exploded.select(
-        "order_id", *keep,
-        (F.col("pos") + 1).cast("int").alias("line_number"),
-        F.col("line.item.product_id").alias("product_id"),
-        F.col("line.item.quantity").alias("quantity"),
-        F.col("line.item.price").alias("unit_price"),
-        F.col("line.discount").alias("discount_amount"),
-        F.col("line.tax").alias("tax_amount"),
-        F.col("line.item.total").alias("total_amount"),
+    parsed = orders.select(
+        "order_id", *keep, "discount_amount", "tax_amount",
+        F.from_json(F.col("items"), ITEM_SCHEMA).alias("_items"),
+    ).withColumn("_line_sum", F.aggregate(
+        F.col("_items"), F.lit(0).cast("decimal(28,2)"), lambda acc, x: (acc + _line_total(x)).cast("decimal(28,2)")))
+    with_discount = allocate(parsed, "discount_amount", "_items", "_line_sum", "_discount")
+    with_tax = allocate(with_discount, "tax_amount", "_items", "_line_sum", "_tax")
+    # One transform builds each output line as a struct and ``inline`` emits
+    # them; exploding a zipped array and extracting fields afterwards lets the
+    # optimizer push each field access into the generator, recomputing the arrays.
+    lines = F.transform(
+        F.arrays_zip(F.col("_items").alias("item"), F.col("_discount").alias("discount"),
+                     F.col("_tax").alias("tax")),
+        lambda z, i: F.struct(
+            (i + 1).cast("int").alias("line_number"),
+            z.item.product_id.alias("product_id"),
+            z.item.quantity.alias("quantity"),
+            z.item.price.alias("unit_price"),
+            z.discount.alias("discount_amount"),
+            z.tax.alias("tax_amount"),
+            z.item.total.alias("total_amount"),
+        ),
     )
+    return with_tax.select("order_id", *keep, F.inline(lines))
 
 
 def fact_order_items(bronze_orders: DataFrame, fact_orders_table: DataFrame, dim_products: DataFrame,

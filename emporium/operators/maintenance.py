@@ -31,7 +31,7 @@ def merge_upsert(target: DataFrame | None, updates: DataFrame, key: str | Sequen
 def latest_order_versions(shop_orders: DataFrame, as_of: _dt.datetime) -> DataFrame:
     """Latest arrival of each valid order id, cleaned as silver cleans bronze, with merged_at."""
     good, _ = split_valid_orders(shop_orders)
-    latest = keep_last(good, ["id"], list(ARRIVAL_ORDER))
+    latest = keep_last(good, ["id"], list(ARRIVAL_ORDER), order_is_unique=True)
     cleaned = clean_orders(project_orders(latest, as_of), as_of)
     return cleaned.withColumn("merged_at", ts_literal(as_of)).select(*UPSERT_ORDER_COLUMNS)
 
@@ -78,7 +78,7 @@ def outcome_counts(rows: DataFrame, ts: str, cutoff: _dt.datetime, table: str,
 def snapshot(orders: DataFrame, t: _dt.datetime) -> DataFrame:
     """Latest fetched row per non-null id among rows fetched before ``t``."""
     before = orders.filter((F.col("fetched_at") < ts_literal(t)) & F.col("id").isNotNull())
-    return keep_last(before, ["id"], list(ARRIVAL_ORDER))
+    return keep_last(before, ["id"], list(ARRIVAL_ORDER), order_is_unique=True)
 
 
 def change_feed(orders: DataFrame, t1: _dt.datetime, t2: _dt.datetime) -> DataFrame:

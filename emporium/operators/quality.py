@@ -321,6 +321,6 @@ def valid_orders(orders: DataFrame, as_of: _dt.datetime) -> DataFrame:
         raise ValueError(f"order validation needs columns {missing}")
     typed = orders.withColumns({"order_id": F.col("id"), "order_date": parse_api_timestamp("created_at")})
     present = typed.dropna(subset=list(VALID_ORDER_FIELDS))
-    latest = keep_last(present, ["order_id"], ["fetched_at", "page", "pos"])
+    latest = keep_last(present, ["order_id"], ["fetched_at", "page", "pos"], order_is_unique=True)
     kept = latest.filter((F.col("total_amount") >= 0) & (F.col("order_date") <= ts_literal(as_of)))
     return kept.select("order_id", "customer_id", "total_amount", "order_date", "status", "fetched_at")

@@ -58,7 +58,7 @@ def typed_page_customers(spark: SparkSession, source_dir: str, as_of: _dt.dateti
 def shred_raw_orders(raw: DataFrame) -> DataFrame:
     """Raw order JSON -> silver columns, one row per order id from its earliest record."""
     first = keep_first(raw.filter(F.col("order_id").isNotNull()), ["order_id"],
-                       ["extracted_at", "run_id", "page", "pos"])
+                       ["extracted_at", "run_id", "page", "pos"], order_is_unique=True)
     v = J.parse(F.col("raw_data"))
     return first.select(
         "order_id",

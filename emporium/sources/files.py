@@ -14,7 +14,6 @@ import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 
 def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -58,15 +57,19 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame | None:
         """The table, or None when it was never written."""
-        try:
-            return self.spark.read.parquet(self.path(name))
-        except AnalysisException as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                return None
-            raise
+        if not self.exists(name):
+            return None
+        return self.spark.read.parquet(self.path(name))
 
     def exists(self, name: str) -> bool:
-        return self.read(name) is not None
+        """Whether a committed table folder exists (checked on the file system, no query)."""
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        folder = jvm.org.apache.hadoop.fs.Path(self.path(name))
+        fs = folder.getFileSystem(conf)
+        if not fs.exists(folder):
+            return False
+        return any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(folder))
 
     def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> int:
         """Append rows and return how many were written (counted during the write)."""

@@ -36,6 +36,19 @@ def order_month(order_date_key: Column) -> Column:
     return (order_date_key / 100).cast("int")
 
 
+def with_customer_keys(orders: DataFrame, dim_customers: DataFrame) -> DataFrame:
+    """Orders with the key of their customer's current version (NULL when none) and date key."""
+    customers = dim_customers.filter("is_current").select(F.col("customer_id").alias("_cust"), "customer_key")
+    joined = orders.join(customers, orders["customer_id"] == customers["_cust"], "left").drop("_cust")
+    return joined.withColumn("order_date_key", date_key("order_date"))
+
+
+def with_product_keys(lines: DataFrame, dim_products: DataFrame) -> DataFrame:
+    """Item lines with the key of their product's current version (NULL when none)."""
+    products = dim_products.filter("is_current").select(F.col("product_id").alias("_prod"), "product_key")
+    return lines.join(products, F.col("product_id") == F.col("_prod"), "left").drop("_prod")
+
+
 def fact_orders(silver_orders: DataFrame, dim_customers: DataFrame, dim_payment: DataFrame,
                 dim_shipping: DataFrame, as_of: _dt.datetime, stored: DataFrame | None = None) -> DataFrame:
     """New order fact rows with dimension keys resolved now; misses give NULL keys."""

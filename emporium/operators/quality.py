@@ -203,19 +203,29 @@ def profile(df: DataFrame) -> DataFrame:
 
 
 def approx_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per column: exact NULL count and a HyperLogLog distinct estimate (no sampling)."""
+    """Per column: exact NULL count and a HyperLogLog distinct estimate (no sampling).
+
+    Values are unpivoted into (column, 64-bit hash of the value) pairs and one
+    sketch is kept per column group, so the shuffle carries a few kilobytes of
+    sketch per partition instead of the distinct values. Hashing works on any
+    type, nested lists and structs by value; NULLs are left out.
+    """
     fields = list(df.schema.fields)
-    aggs = []
-    for i, f in enumerate(fields):
-        aggs.append(F.count_if(F.col(f.name).isNull()).alias(f"n{i}"))
-        aggs.append(F.approx_count_distinct(_value_text(f), rsd).alias(f"d{i}"))
-    wide = df.agg(*aggs)
-    entries = [
-        F.struct(F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"),
-                 F.col(f"n{i}").cast("long").alias("null_count"), F.col(f"d{i}").cast("double").alias("approx_distinct"))
+    pairs = df.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("i"), F.when(F.col(f.name).isNotNull(), F.xxhash64(F.col(f.name))).alias("h"))
         for i, f in enumerate(fields)
-    ]
-    return wide.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+    ])).alias("p")).select("p.i", "p.h")
+    estimates = pairs.groupBy("i").agg(F.approx_count_distinct("h", rsd).cast("double").alias("approx_distinct"))
+    nulls = df.agg(*[F.count_if(F.col(f.name).isNull()).cast("long").alias(f"n{i}") for i, f in enumerate(fields)])
+    described = nulls.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("i"), F.lit(f.name).alias("column_name"),
+                 F.lit(f.dataType.simpleString()).alias("data_type"), F.col(f"n{i}").alias("null_count"))
+        for i, f in enumerate(fields)
+    ])).alias("e")).select("e.*")
+    return described.join(estimates, "i", "left").select(
+        "column_name", "data_type", "null_count",
+        F.coalesce("approx_distinct", F.lit(0.0)).alias("approx_distinct"),
+    )
 
 
 def reconcile(spark: SparkSession, bronze: int, silver: int, gold: int, ratio_floor: float = 0.9) -> DataFrame:

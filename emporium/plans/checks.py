@@ -94,7 +94,7 @@ def reconcile_layers(spark: SparkSession, source_dir: str, as_of: _dt.datetime =
     """Order retention from bronze to silver to the gold fact."""
     star = build_star(spark, source_dir, as_of)
     layers = star.layers
-    return quality.reconcile_frames(layers.bronze_orders, layers.silver_orders, star.fact_orders)
+    return quality.reconcile_frames(layers.bronze_orders, layers.silver_orders, star.fact_order_rows)
 
 
 def validate_payloads(spark: SparkSession, source_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -125,14 +125,14 @@ def warehouse_stats(spark: SparkSession, source_dir: str, as_of: _dt.datetime =
 
     amounts = layers.silver_orders.agg(
         F.coalesce(F.sum("subtotal_amount"), F.lit(0)).cast("decimal(28,2)").alias("total_sales"),
-        F.coalesce(F.avg("subtotal_amount").cast("double"), F.lit(0.0)).alias("avg_order_value"),
+        F.coalesce(F.sum("subtotal_amount").cast("double") / F.count("subtotal_amount"), F.lit(0.0)).alias("avg_order_value"),
     )
     return one_row(
         rows(layers.bronze_orders, "bronze_orders"), rows(layers.bronze_customers, "bronze_customers"),
         rows(layers.bronze_products, "bronze_products"), rows(layers.silver_orders, "silver_orders"),
         rows(layers.silver_customers, "silver_customers"), rows(layers.silver_products, "silver_products"),
         rows(star.dim_customers, "gold_dim_customers"), rows(star.dim_products, "gold_dim_products"),
-        rows(star.fact_orders, "gold_fact_orders"), amounts,
+        rows(star.fact_order_rows, "gold_fact_orders"), amounts,
     )
 
 
@@ -148,7 +148,7 @@ def layer_freshness(spark: SparkSession, source_dir: str, as_of: _dt.datetime =
     return (
         layer(layers.bronze_orders, "Bronze Orders", "loaded_at")
         .unionByName(layer(layers.silver_orders, "Silver Orders", "processed_at"))
-        .unionByName(layer(star.fact_orders, "Gold Fact Orders", "loaded_at"))
+        .unionByName(layer(star.fact_order_rows, "Gold Fact Orders", "loaded_at"))
     )
 
 

@@ -12,6 +12,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emporium.functions.times import date_key
 from emporium.operators import marts
 from emporium.plans.common import AS_OF_SQL, DEFAULT_AS_OF, SILVER_LAYER_SQL, Layers
 from emporium.plans.star import STAR_LAYER_SQL, build_star
@@ -54,28 +55,29 @@ def daily_revenue(spark: SparkSession, source_dir: str, as_of: _dt.datetime = DE
 def product_sales(spark: SparkSession, source_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     star = build_star(spark, source_dir, as_of)
     layers = star.layers
-    return marts.product_sales(layers.silver_products, layers.bronze_products, star.fact_order_items, as_of)
+    return marts.product_sales(layers.silver_products, layers.bronze_products, star.item_lines, as_of)
 
 
 def top_products(spark: SparkSession, source_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     star = build_star(spark, source_dir, as_of)
-    return marts.top_products(star.dim_products, star.fact_order_items)
+    return marts.top_products(star.dim_products, star.item_lines_with_product_keys)
 
 
 def sales_by_customer(spark: SparkSession, source_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     star = build_star(spark, source_dir, as_of)
-    return marts.sales_by_customer(star.fact_orders, star.dim_customers)
+    return marts.sales_by_customer(star.orders_with_customer_keys, star.dim_customers)
 
 
 def daily_sales(spark: SparkSession, source_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     star = build_star(spark, source_dir, as_of)
-    return marts.daily_sales(star.fact_orders, star.dim_date)
+    orders = star.layers.silver_orders.withColumn("order_date_key", date_key("order_date"))
+    return marts.daily_sales(orders, star.dim_date)
 
 
 def star_join_year_sales(spark: SparkSession, source_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF,
                          year: int = 2025) -> DataFrame:
     star = build_star(spark, source_dir, as_of)
-    return marts.star_join_year_sales(star.fact_orders, star.dim_customers, star.dim_date, year)
+    return marts.star_join_year_sales(star.orders_with_customer_keys, star.dim_customers, star.dim_date, year)
 
 
 def sales_kpis(spark: SparkSession, source_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:

@@ -14,6 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emporium.functions.times import ts_literal
 from emporium.operators import dimensions, facts
 from emporium.plans.common import AS_OF_SQL, DEFAULT_AS_OF, SILVER_LAYER_SQL, Layers
 from emporium.sources.files import Warehouse
@@ -65,6 +66,30 @@ class Star:
     def fact_order_items(self) -> DataFrame:
         return facts.fact_order_items(self.layers.bronze_orders, self.fact_orders, self.dim_products, self.as_of)
 
+    # Fact rows without their own surrogate keys, for reports that never read
+    # order_key or order_item_key: same rows and dimension keys, no key assignment.
+
+    @cached_property
+    def item_lines(self) -> DataFrame:
+        """One row per order item (order_id, line_number, product_id, quantity, amounts)."""
+        orders = self.layers.bronze_orders.select(
+            F.col("id").alias("order_id"), "items", "discount_amount", "tax_amount")
+        return facts.order_item_lines(orders)
+
+    @cached_property
+    def item_lines_with_product_keys(self) -> DataFrame:
+        return facts.with_product_keys(self.item_lines, self.dim_products)
+
+    @cached_property
+    def fact_order_rows(self) -> DataFrame:
+        """The order fact's rows before any key is resolved: one per new silver order."""
+        return self.layers.silver_orders.withColumn("loaded_at", ts_literal(self.as_of))
+
+    @cached_property
+    def orders_with_customer_keys(self) -> DataFrame:
+        """Silver orders with customer_key and order_date_key as the order fact resolves them."""
+        return facts.with_customer_keys(self.layers.silver_orders, self.dim_customers)
+
 
 def build_star(spark: SparkSession, source_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF,
                layers: Layers | None = None) -> Star:

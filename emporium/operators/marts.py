@@ -26,7 +26,7 @@ from emporium.functions.times import date_literal, ts_literal
 
 def _mean_double(c: str) -> F.Column:
     """Mean of non-null values as double, from the exact decimal sum."""
-    return F.sum(c).cast("double") / F.count(c)
+    return F.try_divide(F.sum(c).cast("double"), F.count(c))
 
 
 def _count_status(status_col: str, value: str) -> F.Column:

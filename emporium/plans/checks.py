@@ -125,7 +125,7 @@ def warehouse_stats(spark: SparkSession, source_dir: str, as_of: _dt.datetime =
 
     amounts = layers.silver_orders.agg(
         F.coalesce(F.sum("subtotal_amount"), F.lit(0)).cast("decimal(28,2)").alias("total_sales"),
-        F.coalesce(F.sum("subtotal_amount").cast("double") / F.count("subtotal_amount"), F.lit(0.0)).alias("avg_order_value"),
+        F.coalesce(F.try_divide(F.sum("subtotal_amount").cast("double"), F.count("subtotal_amount")), F.lit(0.0)).alias("avg_order_value"),
     )
     return one_row(
         rows(layers.bronze_orders, "bronze_orders"), rows(layers.bronze_customers, "bronze_customers"),

@@ -25,9 +25,11 @@ def nulls_last(c) -> list[Column]:
 def _pick(df: DataFrame, keys: Sequence[str], order: Sequence, first: bool, order_is_unique: bool) -> DataFrame:
     terms = [F.col(c) if isinstance(c, str) else c for c in order]
     if not order_is_unique:
-        # Rows that tie on the ordering are ordered by their whole content, so
-        # every column is taken from the same row.
-        terms.append(F.to_json(F.struct(*[F.col(c) for c in df.columns])))
+        # Rows that tie on the ordering are ordered by their remaining columns
+        # in table order, NULLs last, so every column comes from the same row.
+        for c in df.columns:
+            if c not in keys:
+                terms.extend(nulls_last(c))
     ordering = F.struct(*terms)
     chooser = F.min_by if first else F.max_by
     others = [c for c in df.columns if c not in keys]

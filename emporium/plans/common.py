@@ -81,6 +81,19 @@ def strip_sql(col: str) -> str:
 
 AS_OF_SQL = "TIMESTAMP '2026-07-01 00:00:00'"
 
+# Final tiebreak of the first-arrival choice: every column in table order, NULLs last.
+_CUSTOMER_COLUMNS = (
+    "first_name", "last_name", "email", "mobile", "mobile_code", "country", "city", "gender", "birthday",
+    "status", "avatar", "notes", "addresses", "created_at", "updated_at", "fetched_at",
+)
+_PRODUCT_COLUMNS = (
+    "name", "description", "sku", "price", "sale_price", "cost_price", "quantity", "status", "type", "weight",
+    "weight_unit", "unlimited_quantity", "with_tax", "is_taxable", "require_shipping", "images", "categories",
+    "options", "metadata_title", "metadata_description", "created_at", "updated_at", "fetched_at",
+)
+_ALL_CUSTOMER_COLUMNS = ", ".join(f"{c} NULLS LAST" for c in _CUSTOMER_COLUMNS)
+_ALL_PRODUCT_COLUMNS = ", ".join(f"{c} NULLS LAST" for c in _PRODUCT_COLUMNS)
+
 SILVER_LAYER_SQL = f"""
 WITH bronze_orders AS (
     SELECT id, reference_id, status, customer_id, customer_name, customer_email, customer_mobile,
@@ -108,7 +121,7 @@ WITH bronze_orders AS (
            {api_time_sql('created_at')} AS created_at, {api_time_sql('updated_at')} AS updated_at,
            {AS_OF_SQL} AS loaded_at, 'storefront' AS source_system
     FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at, updated_at NULLS LAST,
-                                       email NULLS LAST) AS rn
+                                       email NULLS LAST, {_ALL_CUSTOMER_COLUMNS}) AS rn
           FROM shop_customers WHERE id IS NOT NULL)
     WHERE rn = 1
 ), silver_customers AS (
@@ -131,7 +144,7 @@ WITH bronze_orders AS (
 ), bronze_products AS (
     SELECT * EXCLUDE (rn, created_at, updated_at),
            {api_time_sql('created_at')} AS created_at, {api_time_sql('updated_at')} AS updated_at
-    FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at) AS rn
+    FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at, {_ALL_PRODUCT_COLUMNS}) AS rn
           FROM shop_products WHERE id IS NOT NULL)
     WHERE rn = 1
 ), silver_products AS (

@@ -22,10 +22,15 @@ CASES = {
 }
 
 
+DATASETS = ("sf0.01", "odd")
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, sf_dir, name):
+def test_matches_reference_sql(spark, data_root, dataset, name):
     job, sql = CASES[name]
-    assert_rows_match(job(spark, sf_dir), sf_dir, sql)
+    source_dir = str(data_root / dataset)
+    assert_rows_match(job(spark, source_dir), source_dir, sql)
 
 
 STAR_CASES = {
@@ -54,7 +59,9 @@ STAR_CASES = {
 }
 
 
+@pytest.mark.parametrize("dataset", DATASETS)
 @pytest.mark.parametrize("name", sorted(STAR_CASES))
-def test_layer_matches_reference_sql(spark, sf_dir, name):
+def test_layer_matches_reference_sql(spark, data_root, dataset, name):
     job, sql = STAR_CASES[name]
-    assert_rows_match(job(spark, sf_dir), sf_dir, sql)
+    source_dir = str(data_root / dataset)
+    assert_rows_match(job(spark, source_dir), source_dir, sql)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from emporium.operators import quality
 from emporium.operators.marts import one_row
-from emporium.plans.common import DEFAULT_AS_OF, Layers
+from emporium.plans.common import AS_OF_SQL, DEFAULT_AS_OF, SILVER_LAYER_SQL, Layers, api_time_sql
 from emporium.plans.star import build_star
 from emporium.sources import pages
 from emporium.sources.files import read_source
@@ -159,3 +159,90 @@ def latest_load_times(spark: SparkSession, source_dir: str, as_of: _dt.datetime
         layers.bronze_orders.agg(F.max("loaded_at").alias("latest_bronze_load")),
         layers.silver_orders.agg(F.max("processed_at").alias("latest_silver_load")),
     )
+
+
+# --- reference SQL (DuckDB) -----------------------------------------------------
+
+DUPLICATE_KEYS_SQL = """
+SELECT id, count(*) AS row_count FROM shop_orders WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
+"""
+
+NULL_RATE_METRIC_SQL = """
+WITH recent AS (SELECT * FROM shop_orders WHERE fetched_at >= TIMESTAMP '2026-07-01' - INTERVAL 1 DAY),
+v AS (SELECT CASE WHEN count(*) > 0
+                  THEN CAST(round(CAST(count_if(customer_id IS NULL) AS DECIMAL(38,6)) * 100 / count(*), 2) AS DECIMAL(18,2))
+             END AS metric_value FROM recent)
+SELECT DATE '2026-07-01' AS metric_date, 'shop_orders' AS table_name, 'null_customer_pct' AS metric_name,
+       metric_value, CAST(5.00 AS DECIMAL(18,2)) AS threshold_value,
+       CASE WHEN metric_value IS NULL THEN 'WARN' WHEN metric_value > 5.00 THEN 'FAIL' ELSE 'PASS' END AS status
+FROM v
+"""
+
+CONFIGURED_RULES_SQL = f"""
+WITH t AS (
+    SELECT *, {api_time_sql('created_at')} AS c_ts, {api_time_sql('updated_at')} AS u_ts FROM shop_orders
+), counts AS (
+    SELECT count(*) - count(DISTINCT id) - count_if(id IS NULL) AS duplicates,
+           count_if(id IS NULL OR customer_id IS NULL OR total_amount IS NULL) AS critical_nulls,
+           count_if((created_at IS NOT NULL AND c_ts IS NULL) OR (updated_at IS NOT NULL AND u_ts IS NULL)) AS valid_types,
+           count_if(coalesce(c_ts < TIMESTAMP '2020-01-01' OR c_ts > TIMESTAMP '2026-07-01', false)) AS date_range
+    FROM t
+)
+SELECT 'duplicates' AS rule_name, 'error' AS severity, duplicates AS failing_rows, duplicates = 0 AS passed FROM counts
+UNION ALL SELECT 'critical_nulls', 'error', critical_nulls, critical_nulls = 0 FROM counts
+UNION ALL SELECT 'valid_types', 'warning', valid_types, valid_types = 0 FROM counts
+UNION ALL SELECT 'date_range', 'warning', date_range, date_range = 0 FROM counts
+"""
+
+CHECK_CONSTRAINTS_SQL = """
+SELECT 'orders_customer_fk' AS constraint_name, customer_id AS key_value, count(*) AS rows
+FROM shop_orders WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT id FROM shop_customers WHERE id IS NOT NULL)
+GROUP BY customer_id
+UNION ALL
+SELECT 'items_product_fk', item.product_id, count(*)
+FROM (SELECT unnest(items) AS item FROM shop_orders)
+WHERE item.product_id IS NOT NULL AND item.product_id NOT IN (SELECT id FROM shop_products WHERE id IS NOT NULL)
+GROUP BY item.product_id
+UNION ALL
+SELECT 'lines_order_fk', order_id, count(*)
+FROM erp_order_lines WHERE order_id NOT IN (SELECT order_id FROM erp_orders WHERE order_id IS NOT NULL)
+GROUP BY order_id
+UNION ALL
+SELECT 'products_pk', id, count(*) FROM shop_products WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
+"""
+
+DUPLICATE_ROWS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS rows, "
+    f"(SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS duplicate_rows"
+    for t in SOURCE_TABLES
+)
+
+LATEST_LOAD_TIMES_SQL = SILVER_LAYER_SQL + """
+SELECT (SELECT max(loaded_at) FROM bronze_orders) AS latest_bronze_load,
+       (SELECT max(processed_at) FROM silver_orders) AS latest_silver_load
+"""
+
+LAYER_FRESHNESS_SQL = SILVER_LAYER_SQL + f"""
+SELECT 'Bronze Orders' AS layer, max(loaded_at) AS last_load, count(*) AS record_count FROM bronze_orders
+UNION ALL SELECT 'Silver Orders', max(processed_at), count(*) FROM silver_orders
+UNION ALL SELECT 'Gold Fact Orders', CASE WHEN count(*) > 0 THEN {AS_OF_SQL} END, count(*) FROM silver_orders
+"""
+
+WAREHOUSE_STATS_SQL = SILVER_LAYER_SQL + """
+SELECT (SELECT count(*) FROM bronze_orders) AS bronze_orders, (SELECT count(*) FROM bronze_customers) AS bronze_customers,
+       (SELECT count(*) FROM bronze_products) AS bronze_products, (SELECT count(*) FROM silver_orders) AS silver_orders,
+       (SELECT count(*) FROM silver_customers) AS silver_customers, (SELECT count(*) FROM silver_products) AS silver_products,
+       (SELECT count(*) FROM silver_customers) AS gold_dim_customers, (SELECT count(*) FROM silver_products) AS gold_dim_products,
+       (SELECT count(*) FROM silver_orders) AS gold_fact_orders,
+       (SELECT coalesce(sum(subtotal_amount), 0) FROM silver_orders) AS total_sales,
+       (SELECT coalesce(avg(subtotal_amount), 0) FROM silver_orders) AS avg_order_value
+"""
+
+RECONCILE_LAYERS_SQL = SILVER_LAYER_SQL + """
+, c AS (SELECT (SELECT count(*) FROM bronze_orders) AS b, (SELECT count(*) FROM silver_orders) AS s,
+               (SELECT count(*) FROM silver_orders) AS g)
+SELECT 'bronze_not_empty' AS check_name, b AS left_count, b AS right_count,
+       CASE WHEN b > 0 THEN 1.0 END AS ratio, b > 0 AS passed FROM c
+UNION ALL SELECT 'silver_retention', b, s, CASE WHEN b > 0 THEN s / b END, b > 0 AND s >= 0.9 * b FROM c
+UNION ALL SELECT 'gold_retention', s, g, CASE WHEN s > 0 THEN g / s END, s > 0 AND g >= 0.9 * s FROM c
+"""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from emporium.functions import json as J
 from emporium.functions.times import parse_date_prefix
 from emporium.operators.dedupe import keep_first, new_rows
-from emporium.plans.common import DEFAULT_AS_OF, Layers
+from emporium.plans.common import DEFAULT_AS_OF, SILVER_LAYER_SQL, Layers
 from emporium.sources import erp, pages
 from emporium.sources.files import Warehouse, new_warehouse, read_source
 
@@ -150,3 +150,59 @@ def unify_sources(spark: SparkSession, source_dir: str, as_of: _dt.datetime = DE
         F.lit(None).cast("string").alias("currency"),
     )
     return store.unionByName(erp_rows)
+
+
+# --- reference SQL (DuckDB) -----------------------------------------------------
+
+APPLY_SCHEMA_MAPPINGS_SQL = """
+SELECT order_id, upper(regexp_replace(order_name, '^\\s+|\\s+$', '', 'g')) AS order_number,
+       order_amount_total AS order_total, lower(order_state) AS order_status,
+       CAST(customer_id AS VARCHAR) AS customer_ref
+FROM erp_orders
+"""
+
+_ERP_PLAIN_TIME = ("CASE WHEN regexp_full_match({c}, '\\d{{4}}-\\d{{2}}-\\d{{2}}[T ]\\d{{2}}:\\d{{2}}:\\d{{2}}') "
+                   "THEN try_cast(replace({c}, 'T', ' ') AS TIMESTAMP) END")
+
+def _latest_tiebreak(columns) -> str:
+    return ", ".join(f"({c}) IS NULL DESC, {c} DESC" for c in columns)
+
+
+_HEADER_TIEBREAK = _latest_tiebreak(
+    [_ERP_PLAIN_TIME.format(c="date_order") if c == "date_order" else c
+     for c in erp.HEADER_COLUMNS if c != "order_id"])
+_LINE_TIEBREAK = _latest_tiebreak((
+    "order_id", "name", "product_name", "product_barcode", "price_without_tax", "price_with_tax", "price_unit",
+    "qty", "store_line", "store_line_id"))
+
+SILVER_ERP_ORDERS_SQL = f"""
+WITH reads AS (SELECT DISTINCT * FROM erp_orders WHERE fetch_error IS NULL),
+latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY fetched_at DESC, {_HEADER_TIEBREAK}) AS rn
+                          FROM reads)
+           WHERE rn = 1)
+SELECT order_id, order_name, CAST({_ERP_PLAIN_TIME.format(c='date_order')} AS DATE) AS order_date, company,
+       order_state, customer_id, customer_name, order_amount_untaxed AS amount_untaxed,
+       order_amount_tax AS amount_tax, order_amount_total AS amount_total, store_order AS is_store_order,
+       CASE WHEN regexp_full_match(store_order_id, '[+-]?\\d+') THEN try_cast(store_order_id AS BIGINT) END AS store_order_id,
+       store_ref_id, is_cod, payment_name, store_status_name AS store_status, ship_to, ship_to_city, shipment_id,
+       tracking_number, {_ERP_PLAIN_TIME.format(c='store_update_date')} AS store_updated_at
+FROM latest
+"""
+
+SILVER_ERP_ORDER_LINES_SQL = f"""
+WITH headers AS (SELECT DISTINCT order_id FROM erp_orders WHERE fetch_error IS NULL),
+latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_line_id ORDER BY fetched_at DESC, {_LINE_TIEBREAK}) AS rn
+                          FROM (SELECT DISTINCT * FROM erp_order_lines)) WHERE rn = 1)
+SELECT order_line_id, order_id, name AS product_description, product_name, product_barcode, price_without_tax,
+       price_with_tax, price_unit, qty AS quantity, store_line AS is_store_line, store_line_id
+FROM latest WHERE order_id IN (SELECT order_id FROM headers)
+"""
+
+UNIFY_SOURCES_SQL = SILVER_LAYER_SQL + f"""
+, erp AS ({SILVER_ERP_ORDERS_SQL.replace('WITH reads AS', 'WITH erp_reads AS').replace('FROM reads', 'FROM erp_reads')})
+SELECT 'storefront' AS source_system, order_id, customer_id, CAST(order_date AS DATE) AS order_date, total_amount,
+       order_status AS status, currency
+FROM silver_orders
+UNION ALL
+SELECT 'erp', order_id, customer_id, order_date, amount_total, order_state, CAST(NULL AS VARCHAR) FROM erp
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from emporium.operators import deadletters, incremental, maintenance, monitoring
 from emporium.operators.bronze import bronze_orders
 from emporium.plans.checks import warehouse_stats
-from emporium.plans.common import DEFAULT_AS_OF
+from emporium.plans.common import DEFAULT_AS_OF, api_time_sql
 from emporium.sources.files import new_warehouse, read_source, shared_work_dir
 
 DEAD_LETTER_SCHEMA = (
@@ -155,3 +155,141 @@ def load_health(spark: SparkSession, source_dir: str, as_of: _dt.datetime = DEFA
         overall = "healthy"
     rows = [("etl_pipeline", pipeline, latest), ("data_layers", layers, None), ("overall", overall, latest)]
     return spark.createDataFrame(rows, "component string, status string, latest_load timestamp_ntz")
+
+
+# --- reference SQL (DuckDB) -----------------------------------------------------
+
+REQUEST_STATS_SQL = """
+SELECT endpoint, count(*) AS pages, sum(record_count) AS records, sum(duration_seconds) AS total_duration,
+       avg(duration_seconds) AS mean_duration, min(duration_seconds) AS min_duration,
+       max(duration_seconds) AS max_duration,
+       avg(CASE WHEN record_count IS NOT NULL AND duration_seconds > 0 THEN record_count / duration_seconds END)
+         AS mean_throughput,
+       min(CASE WHEN record_count IS NOT NULL AND duration_seconds > 0 THEN record_count / duration_seconds END)
+         AS min_throughput,
+       max(CASE WHEN record_count IS NOT NULL AND duration_seconds > 0 THEN record_count / duration_seconds END)
+         AS max_throughput,
+       avg(memory_mb) AS mean_memory_mb, sum(memory_mb) AS total_memory_mb
+FROM request_log WHERE success GROUP BY endpoint
+"""
+
+RUN_ALERTS_SQL = """
+WITH req AS (
+    SELECT run_id, count(*) AS n, count_if(NOT success) AS failed, count_if(coalesce(http_status = 401, false)) AS auth
+    FROM request_log GROUP BY run_id
+), pipeline_mean AS (
+    SELECT pipeline_name, avg(records_processed) AS m FROM run_log GROUP BY pipeline_name
+), runs AS (
+    SELECT r.*, coalesce(q.n, 0) AS n, q.failed, q.auth, p.m
+    FROM run_log r LEFT JOIN req q ON q.run_id = r.run_id LEFT JOIN pipeline_mean p ON p.pipeline_name = r.pipeline_name
+)
+SELECT run_id, 'long_run' AS alert, 'warning' AS level FROM runs
+WHERE end_time IS NOT NULL AND date_diff('microsecond', start_time, end_time) > 3600000000
+UNION ALL SELECT run_id, 'high_error_rate', 'warning' FROM runs WHERE n > 0 AND failed > 0.05 * n
+UNION ALL SELECT run_id, 'low_volume', 'warning' FROM runs WHERE records_processed < 0.5 * m
+UNION ALL SELECT run_id, 'high_memory', 'warning' FROM runs WHERE memory_mb > 1024
+UNION ALL SELECT run_id, 'many_failed_requests', 'critical' FROM runs WHERE n > 0 AND failed > 10
+UNION ALL SELECT run_id, 'auth_failure', 'critical' FROM runs WHERE n > 0 AND auth > 0
+"""
+
+_QUALIFYING_RUNS = """
+    SELECT * FROM run_log WHERE status = 'success' AND end_time IS NOT NULL AND records_processed > 0
+"""
+
+UPDATE_WATERMARK_SQL = f"""
+WITH q AS ({_QUALIFYING_RUNS}),
+latest AS (
+    SELECT *, date_diff('microsecond', start_time, end_time) / 1000000.0 AS secs
+    FROM (SELECT *, row_number() OVER (PARTITION BY entity ORDER BY end_time DESC, run_id DESC) AS rn FROM q)
+    WHERE rn = 1
+), firsts AS (SELECT entity, min(end_time) AS created_at FROM q GROUP BY entity)
+SELECT l.entity AS entity_name, l.end_time AS last_load_timestamp, l.records_processed AS records_loaded,
+       CAST(l.secs AS DOUBLE) AS load_duration_seconds,
+       CASE WHEN l.secs > 0 THEN CAST(round(CAST(l.records_processed AS DECIMAL(38,6)) / CAST(l.secs AS DECIMAL(38,6)), 2) AS DOUBLE)
+            ELSE 0.0 END AS load_rate_records_per_sec,
+       f.created_at, l.end_time AS updated_at
+FROM latest l JOIN firsts f ON f.entity = l.entity
+"""
+
+INCREMENTAL_WINDOW_SQL = f"""
+WITH q AS ({_QUALIFYING_RUNS}),
+marks AS (SELECT entity, max(end_time) AS last_load FROM q GROUP BY entity),
+wanted AS (SELECT * FROM (VALUES ('orders'), ('customers'), ('products'), ('erp_orders')) v(entity_name))
+SELECT w.entity_name,
+       CASE WHEN m.last_load IS NULL THEN TIMESTAMP '2026-07-01 00:00:00' - INTERVAL 30 DAY
+            ELSE m.last_load - INTERVAL 1 HOUR END AS window_start,
+       TIMESTAMP '2026-07-01 00:00:00' AS window_end, m.last_load IS NULL AS first_run
+FROM wanted w LEFT JOIN marks m ON m.entity = w.entity_name
+"""
+
+ROWS_AFTER_WATERMARK_SQL = f"""
+SELECT id, status, {api_time_sql('updated_at')} AS updated_at, fetched_at, page, pos
+FROM (SELECT DISTINCT * FROM shop_orders)
+WHERE {api_time_sql('updated_at')} > TIMESTAMP '2026-06-01 00:00:00'
+"""
+
+ARCHIVE_EXPIRED_SQL = """
+SELECT 'shop_orders' AS table_name, 'archived' AS outcome,
+       count_if(coalesce(fetched_at < TIMESTAMP '2026-07-01' - INTERVAL 90 DAY, false)) AS rows FROM shop_orders
+UNION ALL SELECT 'shop_orders', 'live',
+       count_if(NOT coalesce(fetched_at < TIMESTAMP '2026-07-01' - INTERVAL 90 DAY, false)) FROM shop_orders
+UNION ALL SELECT 'dead_letters', 'expired',
+       count_if(coalesce(failed_at < TIMESTAMP '2026-07-01' - INTERVAL 30 DAY, false)) FROM dead_letters
+UNION ALL SELECT 'dead_letters', 'kept',
+       count_if(NOT coalesce(failed_at < TIMESTAMP '2026-07-01' - INTERVAL 30 DAY, false)) FROM dead_letters
+"""
+
+_SNAPSHOT = """
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, page DESC, pos DESC) AS rn
+                   FROM shop_orders WHERE fetched_at < TIMESTAMP '{t}' AND id IS NOT NULL) WHERE rn = 1
+"""
+_COMPARED = (
+    "reference_id", "status", "customer_id", "customer_name", "customer_email", "customer_mobile", "amount",
+    "discount_amount", "tax_amount", "shipping_cost", "total_amount", "currency", "payment_method",
+    "shipping_method", "shipping_address", "items", "coupon_code", "notes", "created_at", "updated_at",
+)
+
+CHANGE_FEED_SQL = f"""
+WITH old AS ({_SNAPSHOT.format(t='2026-03-01 00:00:00')}), new AS ({_SNAPSHOT.format(t='2026-04-01 00:00:00')})
+SELECT n.id, CASE WHEN o.id IS NULL THEN 'insert' ELSE 'update' END AS change_type, n.status, n.total_amount,
+       n.updated_at, n.fetched_at
+FROM new n LEFT JOIN old o ON o.id = n.id
+WHERE o.id IS NULL OR NOT ({' AND '.join(f'n.{c} IS NOT DISTINCT FROM o.{c}' for c in _COMPARED)})
+"""
+
+CAP_BATCH_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY fetched_at, page, pos) AS INTEGER) AS seq, id, fetched_at, page, pos
+FROM shop_orders QUALIFY seq <= 1000
+"""
+
+_CATEGORY = """
+CASE WHEN regexp_matches(lower(error_message), 'connection|timeout|network') THEN 'network_error'
+     WHEN regexp_matches(lower(error_message), 'auth|token|unauthorized') THEN 'authentication_error'
+     WHEN regexp_matches(lower(error_message), 'validation|schema|invalid') THEN 'validation_error'
+     WHEN regexp_matches(lower(error_message), 'database|sql') THEN 'database_error'
+     WHEN regexp_matches(lower(error_message), 'transform|parse|convert') THEN 'transformation_error'
+     ELSE 'unknown_error' END
+"""
+
+CATEGORIZE_ERRORS_SQL = f"SELECT letter_id, {_CATEGORY} AS category FROM dead_letters"
+
+ERROR_SUMMARY_SQL = f"""
+WITH c AS (SELECT severity, {_CATEGORY} AS category FROM dead_letters),
+sev AS (SELECT * FROM (VALUES ('low'), ('medium'), ('high'), ('critical')) v(value)),
+cat AS (SELECT * FROM (VALUES ('network_error'), ('authentication_error'), ('validation_error'),
+                              ('database_error'), ('transformation_error'), ('api_error'), ('unknown_error')) v(value))
+SELECT 'total' AS dimension, 'all' AS value, count(*) AS count FROM c
+UNION ALL SELECT 'severity', s.value, (SELECT count(*) FROM c WHERE c.severity = s.value) FROM sev s
+UNION ALL SELECT 'category', k.value, (SELECT count(*) FROM c WHERE c.category = k.value) FROM cat k
+"""
+
+LIST_DEAD_LETTERS_SQL = """
+SELECT letter_id, failed_at, error_type, error_message, severity, attempts
+FROM dead_letters WHERE source = 'storefront' AND entity_type = 'orders'
+"""
+
+RECENT_ERRORS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY failed_at DESC, letter_id DESC) AS INTEGER) AS rank, letter_id, failed_at,
+       error_type, error_message
+FROM dead_letters QUALIFY rank <= 10
+"""

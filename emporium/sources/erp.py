@@ -51,7 +51,7 @@ def bronze_lines(erp_order_lines: DataFrame) -> DataFrame:
 
 def silver_orders(headers: DataFrame) -> DataFrame:
     """One row per ERP order from its latest read, with short names and typed values."""
-    latest = keep_last(headers, ["order_id"], ["extracted_at", "raw_data"], order_is_unique=True)
+    latest = keep_last(headers.drop("raw_data"), ["order_id"], ["extracted_at"])
     store_id = F.when(F.col("store_order_id").rlike(r"^[+-]?\d+$"), F.col("store_order_id").try_cast("bigint"))
     return latest.select(
         "order_id", "order_name",
@@ -70,10 +70,8 @@ def silver_orders(headers: DataFrame) -> DataFrame:
 
 
 def latest_line_reads(lines: DataFrame) -> DataFrame:
-    """Each line's latest read; equal-time reads are ordered by their full content."""
-    reads = lines.dropDuplicates()
-    tiebreak = F.to_json(F.struct(*[F.col(c) for c in lines.columns]))
-    return keep_last(reads, ["order_line_id"], ["fetched_at", tiebreak], order_is_unique=True)
+    """Each line's latest read; equal-time reads are ordered by their columns in table order."""
+    return keep_last(lines.dropDuplicates(), ["order_line_id"], ["fetched_at"])
 
 
 def silver_order_lines(lines: DataFrame, silver_headers: DataFrame) -> DataFrame:

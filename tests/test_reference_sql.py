@@ -65,3 +65,40 @@ def test_layer_matches_reference_sql(spark, data_root, dataset, name):
     job, sql = STAR_CASES[name]
     source_dir = str(data_root / dataset)
     assert_rows_match(job(spark, source_dir), source_dir, sql)
+
+
+OPERATION_CASES = {
+    "request_stats": (operations.request_stats, operations.REQUEST_STATS_SQL),
+    "run_alerts": (operations.run_alerts, operations.RUN_ALERTS_SQL),
+    "update_watermark": (operations.update_watermark, operations.UPDATE_WATERMARK_SQL),
+    "incremental_window": (operations.incremental_window, operations.INCREMENTAL_WINDOW_SQL),
+    "rows_after_watermark": (operations.rows_after_watermark, operations.ROWS_AFTER_WATERMARK_SQL),
+    "archive_expired": (operations.archive_expired, operations.ARCHIVE_EXPIRED_SQL),
+    "change_feed": (operations.change_feed, operations.CHANGE_FEED_SQL),
+    "cap_batch": (operations.cap_batch, operations.CAP_BATCH_SQL),
+    "categorize_errors": (operations.categorize_errors, operations.CATEGORIZE_ERRORS_SQL),
+    "error_summary": (operations.error_summary, operations.ERROR_SUMMARY_SQL),
+    "list_dead_letters": (operations.list_dead_letters, operations.LIST_DEAD_LETTERS_SQL),
+    "recent_errors": (operations.recent_errors, operations.RECENT_ERRORS_SQL),
+    "duplicate_keys": (checks.duplicate_keys, checks.DUPLICATE_KEYS_SQL),
+    "null_rate_metric": (checks.null_rate_metric, checks.NULL_RATE_METRIC_SQL),
+    "configured_rules": (checks.configured_rules, checks.CONFIGURED_RULES_SQL),
+    "check_constraints": (checks.check_constraints, checks.CHECK_CONSTRAINTS_SQL),
+    "duplicate_rows": (checks.duplicate_rows, checks.DUPLICATE_ROWS_SQL),
+    "latest_load_times": (checks.latest_load_times, checks.LATEST_LOAD_TIMES_SQL),
+    "layer_freshness": (checks.layer_freshness, checks.LAYER_FRESHNESS_SQL),
+    "warehouse_stats": (checks.warehouse_stats, checks.WAREHOUSE_STATS_SQL),
+    "reconcile_layers": (checks.reconcile_layers, checks.RECONCILE_LAYERS_SQL),
+    "apply_schema_mappings": (intake.apply_schema_mappings, intake.APPLY_SCHEMA_MAPPINGS_SQL),
+    "silver_erp_orders": (intake.silver_erp_orders, intake.SILVER_ERP_ORDERS_SQL),
+    "silver_erp_order_lines": (intake.silver_erp_order_lines, intake.SILVER_ERP_ORDER_LINES_SQL),
+    "unify_sources": (intake.unify_sources, intake.UNIFY_SOURCES_SQL),
+}
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+@pytest.mark.parametrize("name", sorted(OPERATION_CASES))
+def test_operation_matches_reference_sql(spark, data_root, dataset, name):
+    job, sql = OPERATION_CASES[name]
+    source_dir = str(data_root / dataset)
+    assert_rows_match(job(spark, source_dir), source_dir, sql)

@@ -24,17 +24,23 @@ def nulls_last(c) -> list[Column]:
 
 def _pick(df: DataFrame, keys: Sequence[str], order: Sequence, first: bool, order_is_unique: bool) -> DataFrame:
     terms = [F.col(c) if isinstance(c, str) else c for c in order]
-    if not order_is_unique:
-        # Rows that tie on the ordering are ordered by their remaining columns
-        # in table order, NULLs last, so every column comes from the same row.
-        for c in df.columns:
-            if c not in keys:
-                terms.extend(nulls_last(c))
-    ordering = F.struct(*terms)
-    chooser = F.min_by if first else F.max_by
     others = [c for c in df.columns if c not in keys]
-    picked = df.groupBy(*keys).agg(*[chooser(F.col(c), ordering).alias(c) for c in others])
-    return picked.select(*df.columns)
+    if order_is_unique:
+        # One small ordering struct shared by per-column aggregates: columns a
+        # query never reads are pruned, down to the scan.
+        ordering = F.struct(*terms)
+        chooser = F.min_by if first else F.max_by
+        picked = df.groupBy(*keys).agg(*[chooser(F.col(c), ordering).alias(c) for c in others])
+        return picked.select(*df.columns)
+    # Ties on the ordering are broken by the remaining columns in table order,
+    # NULLs last, so the winner is one whole row: the extreme of one struct
+    # holding the ordering and the row.
+    fields = [t.alias(f"_o{i}") for i, t in enumerate(terms)]
+    for i, c in enumerate(others):
+        fields += [F.col(c).isNull().alias(f"_n{i}"), F.col(c).alias(c)]
+    extreme = F.min if first else F.max
+    picked = df.groupBy(*keys).agg(extreme(F.struct(*fields)).alias("_w"))
+    return picked.select(*[F.col(c) if c in keys else F.col(f"_w.{c}").alias(c) for c in df.columns])
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence, order_is_unique: bool = False) -> DataFrame:

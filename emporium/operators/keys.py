@@ -31,17 +31,18 @@ def max_key(target: DataFrame | None, key: str) -> int:
 def assign_keys(df: DataFrame, key: str, order_by: Sequence[str], start_after: int = 0) -> DataFrame:
     """Add ``key`` numbering ``df``'s rows ``start_after + 1 ...`` in ``order_by`` order.
 
-    ``order_by`` must be unique per row (a business key). The input is
-    checkpointed first, so it is computed once; the range-partitioned, sorted
-    copy is checkpointed too, so row positions are read from fixed files and a
-    retried task sees exactly the same positions (the optimizer may drop a
-    local sort whose order no later operator needs, so it is materialised).
+    ``order_by`` must be unique per row (a business key) and ``df`` must be
+    deterministic as a set of rows. Range bounds are fixed once, so every
+    row lands in the same range partition however often it is recomputed;
+    the sorted partitions are checkpointed, so positions are read from fixed
+    files and a retried task sees exactly the same positions (the optimizer
+    may drop a local sort whose order no later operator needs, so the order
+    is materialised rather than relied on).
     """
     spark = df.sparkSession
     shared_work_dir(spark)
     n_parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
-    staged = df.checkpoint(eager=True)
-    ordered = staged.repartitionByRange(n_parts, *order_by).sortWithinPartitions(*order_by).checkpoint(eager=True)
+    ordered = df.repartitionByRange(n_parts, *order_by).sortWithinPartitions(*order_by).checkpoint(eager=True)
     positioned = ordered.select(
         "*",
         F.spark_partition_id().alias("_part"),

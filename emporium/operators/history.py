@@ -38,8 +38,11 @@ def cleaned_customer_rows(shop_customers: DataFrame, as_of: _dt.datetime) -> Dat
 
 def scd2_history(rows: DataFrame, tracked: Sequence[str] = TRACKED) -> DataFrame:
     """Versions per customer from cleaned rows carrying arrival keys."""
+    # Arrival order; rows that tie on it are ordered by the values a version
+    # takes, so the history is the same on every run.
     order = [
-        F.col("_fetched").asc(), F.col("_updated_text").asc_nulls_last(), F.col("_email_text").asc_nulls_last()
+        F.col("_fetched").asc(), F.col("_updated_text").asc_nulls_last(), F.col("_email_text").asc_nulls_last(),
+        F.col("full_name").asc_nulls_last(), F.col("email").asc_nulls_last(), F.col("city").asc_nulls_last(),
     ]
     w = Window.partitionBy("customer_id").orderBy(*order)
     first = F.row_number().over(w) == 1

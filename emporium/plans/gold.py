@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.operators import dimensions, facts, history
-from emporium.plans.common import DEFAULT_AS_OF, Layers
+from emporium.plans.common import DEFAULT_AS_OF, Layers, strip_sql
 from emporium.plans.star import CALENDAR_YEARS, STAR_LAYER_SQL, build_star, load_star, rows_written_report
 from emporium.sources.files import new_warehouse, read_source
 
@@ -125,3 +125,38 @@ UNION ALL SELECT 'dim_shipping_method', count(*) FROM dim_shipping_method
 UNION ALL SELECT 'fact_orders', count(*) FROM fact_orders
 UNION ALL SELECT 'fact_order_items', count(*) FROM fact_order_items
 """
+
+CUSTOMER_HISTORY_SQL = f"""
+WITH cleaned AS (
+    SELECT id AS customer_id, fetched_at, updated_at AS u_text, email AS e_text,
+           CASE WHEN first_name IS NULL AND last_name IS NULL THEN NULL
+                ELSE {strip_sql("concat_ws(' ', first_name, last_name)")} END AS full_name,
+           lower({strip_sql('email')}) AS email, city
+    FROM shop_customers WHERE id IS NOT NULL
+), ordered AS (
+    SELECT *, row_number() OVER w AS rn, lag(full_name) OVER w AS prev_name, lag(email) OVER w AS prev_email
+    FROM cleaned
+    WINDOW w AS (PARTITION BY customer_id ORDER BY fetched_at, u_text NULLS LAST, e_text NULLS LAST,
+                 full_name NULLS LAST, email NULLS LAST, city NULLS LAST)
+), opens AS (
+    SELECT * FROM ordered
+    WHERE rn = 1 OR prev_name IS DISTINCT FROM full_name OR prev_email IS DISTINCT FROM email
+), versions AS (
+    SELECT customer_id, CAST(row_number() OVER v AS INTEGER) AS version, full_name, email, city,
+           fetched_at AS effective_date, lead(fetched_at) OVER v AS next_start
+    FROM opens
+    WINDOW v AS (PARTITION BY customer_id ORDER BY fetched_at, u_text NULLS LAST, e_text NULLS LAST,
+                 full_name NULLS LAST, email NULLS LAST, city NULLS LAST)
+)
+SELECT customer_id, version, full_name, email, city, effective_date,
+       coalesce(next_start, TIMESTAMP '9999-12-31 00:00:00') AS expiration_date, next_start IS NULL AS is_current
+FROM versions
+"""
+
+SCD2_CUSTOMERS_SQL = CUSTOMER_HISTORY_SQL
+
+CUSTOMER_AS_OF_SQL = f"""
+SELECT customer_id, version, full_name, email, city, effective_date, expiration_date
+FROM ({CUSTOMER_HISTORY_SQL})
+WHERE effective_date <= TIMESTAMP '2026-01-01 00:00:00' AND TIMESTAMP '2026-01-01 00:00:00' < expiration_date
+"""

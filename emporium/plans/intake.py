@@ -206,3 +206,18 @@ FROM silver_orders
 UNION ALL
 SELECT 'erp', order_id, customer_id, order_date, amount_total, order_state, CAST(NULL AS VARCHAR) FROM erp
 """
+
+NEST_ORDER_LINES_SQL = SILVER_ERP_ORDERS_SQL.rstrip().replace(
+    "\nSELECT order_id, order_name,", "\n, headers_latest AS (SELECT order_id, order_name,", 1
+) + f""")
+, line_reads AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_line_id ORDER BY fetched_at DESC, {_LINE_TIEBREAK}) AS rn
+                   FROM (SELECT DISTINCT * FROM erp_order_lines)) WHERE rn = 1
+), nested AS (
+    SELECT order_id, list({{'order_line_id': order_line_id, 'product_name': product_name, 'price_unit': price_unit,
+                            'qty': qty}} ORDER BY order_line_id) AS order_lines
+    FROM line_reads GROUP BY order_id
+)
+SELECT h.order_id, h.order_name, h.order_state, h.amount_total, coalesce(n.order_lines, []) AS order_lines
+FROM headers_latest h LEFT JOIN nested n ON n.order_id = h.order_id
+"""

@@ -93,6 +93,9 @@ OPERATION_CASES = {
     "silver_erp_orders": (intake.silver_erp_orders, intake.SILVER_ERP_ORDERS_SQL),
     "silver_erp_order_lines": (intake.silver_erp_order_lines, intake.SILVER_ERP_ORDER_LINES_SQL),
     "unify_sources": (intake.unify_sources, intake.UNIFY_SOURCES_SQL),
+    "nest_order_lines": (intake.nest_order_lines, intake.NEST_ORDER_LINES_SQL),
+    "scd2_customers": (gold.scd2_customers, gold.SCD2_CUSTOMERS_SQL),
+    "customer_as_of": (gold.customer_as_of, gold.CUSTOMER_AS_OF_SQL),
 }
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from emporium.operators import quality
 from emporium.operators.marts import one_row
 from emporium.plans.common import AS_OF_SQL, DEFAULT_AS_OF, SILVER_LAYER_SQL, Layers, api_time_sql
+from emporium.plans.intake import LANDED_RECORDS_SQL
 from emporium.plans.star import build_star
 from emporium.sources import pages
 from emporium.sources.files import read_source
@@ -246,3 +247,18 @@ SELECT 'bronze_not_empty' AS check_name, b AS left_count, b AS right_count,
 UNION ALL SELECT 'silver_retention', b, s, CASE WHEN b > 0 THEN s / b END, b > 0 AND s >= 0.9 * b FROM c
 UNION ALL SELECT 'gold_retention', s, g, CASE WHEN s > 0 THEN g / s END, s > 0 AND g >= 0.9 * s FROM c
 """
+
+VALIDATE_PAYLOADS_SQL = LANDED_RECORDS_SQL + """
+, required AS (
+    SELECT * FROM (VALUES ('orders', ['id', 'customer', 'status', 'total', 'created_at']),
+                          ('customers', ['id', 'email', 'first_name', 'last_name', 'created_at']),
+                          ('products', ['id', 'name', 'sku', 'price', 'created_at'])) v(entity, keys)
+), checked AS (
+    SELECT r.run_id, r.page, CAST(r.pos AS INTEGER) AS pos, r.entity,
+           list_filter(q.keys, lambda k: NOT list_contains(
+               CASE WHEN json_type(r.record) = 'OBJECT' THEN json_keys(r.record) ELSE [] END, k)) AS missing_keys
+    FROM records r JOIN required q ON q.entity = r.entity
+)
+SELECT * FROM checked WHERE len(missing_keys) > 0
+"""
+

@@ -221,3 +221,79 @@ NEST_ORDER_LINES_SQL = SILVER_ERP_ORDERS_SQL.rstrip().replace(
 SELECT h.order_id, h.order_name, h.order_state, h.amount_total, coalesce(n.order_lines, []) AS order_lines
 FROM headers_latest h LEFT JOIN nested n ON n.order_id = h.order_id
 """
+
+# Landed pages flattened to records: repeated pages once, usable pages (HTTP 200,
+# valid JSON) up to each run's first terminal page (empty or absent data, or
+# hasMorePages false or absent), one row per data element.
+LANDED_RECORDS_SQL = """
+WITH pages AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY source, entity, run_id, page ORDER BY fetched_at) AS rn
+                   FROM landed_pages) WHERE rn = 1
+), usable AS (
+    SELECT source, entity, run_id, page, fetched_at,
+           CASE WHEN json_type(body, '$.data') = 'ARRAY' THEN json_extract(body, '$.data') END AS data,
+           coalesce(TRY_CAST(json_extract_string(body, '$.pagination.hasMorePages') AS BOOLEAN), false) AS more
+    FROM pages WHERE http_status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'
+), ends AS (
+    SELECT source, entity, run_id, min(page) AS last_page FROM usable
+    WHERE coalesce(json_array_length(data), 0) = 0 OR NOT more GROUP BY ALL
+), kept AS (
+    SELECT u.* FROM usable u LEFT JOIN ends e USING (source, entity, run_id)
+    WHERE e.last_page IS NULL OR u.page <= e.last_page
+), records AS (
+    SELECT source, entity, run_id, page, fetched_at, pos, json_extract(data, '$[' || pos || ']') AS record
+    FROM (SELECT *, unnest(range(0, CAST(coalesce(json_array_length(data), 0) AS BIGINT))) AS pos FROM kept)
+)
+"""
+
+
+def _json_int(path: str) -> str:
+    return f"CASE WHEN json_type(record, '{path}') IN ('UBIGINT', 'BIGINT') THEN CAST(json_extract(record, '{path}') AS BIGINT) END"
+
+
+def _json_str(path: str) -> str:
+    return f"CASE WHEN json_type(record, '{path}') = 'VARCHAR' THEN json_extract_string(record, '{path}') END"
+
+
+_JSON_TIME = ("CASE WHEN regexp_full_match({v}, '\\d{{4}}-\\d{{2}}-\\d{{2}}[T ]\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d{{1,9}})?Z?') "
+              "THEN try_cast(replace(regexp_replace({v}, 'Z$', ''), 'T', ' ') AS TIMESTAMP) END")
+
+TYPED_PAGE_ORDERS_SQL = LANDED_RECORDS_SQL + f"""
+SELECT run_id, page, CAST(pos AS INTEGER) AS pos, {_json_int('$.id')} AS id, {_json_str('$.status')} AS status,
+       {_json_int('$.customer.id')} AS customer_id, {_json_str('$.customer.email')} AS customer_email,
+       CASE WHEN json_type(record, '$.total.amount') IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'VARCHAR')
+            THEN CAST(round(TRY_CAST(trim(json_extract_string(record, '$.total.amount')) AS DECIMAL(38,10)), 2) AS DECIMAL(18,2))
+       END AS total_amount,
+       CASE WHEN json_type(record, '$.total.currency') IS NULL THEN 'SAR' ELSE {_json_str('$.total.currency')} END AS currency,
+       {_json_str('$.payment_method')} AS payment_method, {_json_str('$.channel')} AS channel,
+       CAST(CASE WHEN json_type(record, '$.items') = 'ARRAY' THEN json_array_length(record, '$.items') ELSE 0 END AS INTEGER)
+         AS items_count,
+       {_JSON_TIME.format(v=_json_str('$.created_at'))} AS created_at
+FROM records WHERE entity = 'orders'
+"""
+
+TYPED_PAGE_CUSTOMERS_SQL = LANDED_RECORDS_SQL + f"""
+SELECT run_id, page, CAST(pos AS INTEGER) AS pos, {_json_int('$.id')} AS id, {_json_str('$.first_name')} AS first_name,
+       {_json_str('$.last_name')} AS last_name, {_json_str('$.email')} AS email,
+       CASE WHEN json_type(record, '$.mobile_code') IS NULL THEN '+966'
+            WHEN json_type(record, '$.mobile_code') IN ('VARCHAR', 'UBIGINT', 'BIGINT', 'DOUBLE')
+            THEN json_extract_string(record, '$.mobile_code') END AS mobile_code,
+       CASE WHEN json_type(record, '$.status') IS NULL THEN 'active' ELSE {_json_str('$.status')} END AS status,
+       {_json_str('$.loyalty_tier')} AS loyalty_tier,
+       {_JSON_TIME.format(v=_json_str('$.created_at'))} AS created_at
+FROM records WHERE entity = 'customers'
+"""
+
+SILVER_ORDERS_FROM_RAW_SQL = LANDED_RECORDS_SQL + f"""
+, raw AS (SELECT run_id, page, pos, fetched_at, record, {_json_int('$.id')} AS order_id FROM records WHERE entity = 'orders')
+, firsts AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY fetched_at, run_id, page, pos) AS rn
+                            FROM raw WHERE order_id IS NOT NULL) WHERE rn = 1)
+SELECT order_id, {_json_int('$.customer.id')} AS customer_id,
+       CASE WHEN regexp_full_match({_json_str('$.created_at')}, '(\\d{{4}}-\\d{{2}}-\\d{{2}})([T ].*)?')
+            THEN try_cast(left({_json_str('$.created_at')}, 10) AS DATE) END AS order_date,
+       CASE WHEN json_type(record, '$.total.amount') IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'VARCHAR')
+            THEN CAST(round(TRY_CAST(trim(json_extract_string(record, '$.total.amount')) AS DECIMAL(38,10)), 2) AS DECIMAL(18,2))
+       END AS total_amount,
+       {_json_str('$.status')} AS status
+FROM firsts
+"""

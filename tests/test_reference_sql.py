@@ -96,6 +96,10 @@ OPERATION_CASES = {
     "nest_order_lines": (intake.nest_order_lines, intake.NEST_ORDER_LINES_SQL),
     "scd2_customers": (gold.scd2_customers, gold.SCD2_CUSTOMERS_SQL),
     "customer_as_of": (gold.customer_as_of, gold.CUSTOMER_AS_OF_SQL),
+    "typed_page_orders": (intake.typed_page_orders, intake.TYPED_PAGE_ORDERS_SQL),
+    "typed_page_customers": (intake.typed_page_customers, intake.TYPED_PAGE_CUSTOMERS_SQL),
+    "validate_payloads": (checks.validate_payloads, checks.VALIDATE_PAYLOADS_SQL),
+    "silver_orders_from_raw": (intake.silver_orders_from_raw, intake.SILVER_ORDERS_FROM_RAW_SQL),
 }
 
 

@@ -65,7 +65,7 @@ def new_rows(candidates: DataFrame, target: DataFrame | None, key: str | Sequenc
         return candidates
     keys = [key] if isinstance(key, str) else list(key)
     tkeys = keys if target_key is None else ([target_key] if isinstance(target_key, str) else list(target_key))
-    stored = target.select(*[F.col(t).alias(k) for t, k in zip(tkeys, keys)]).distinct()
+    stored = target.select(*[F.col(t).alias(k) for t, k in zip(tkeys, keys)])
     return candidates.join(stored, on=keys, how="left_anti")
 
 

@@ -37,10 +37,29 @@ def latest_order_versions(shop_orders: DataFrame, as_of: _dt.datetime) -> DataFr
 
 
 def upsert_orders(stored: DataFrame | None, batch: DataFrame, as_of: _dt.datetime) -> DataFrame:
-    """Merge a batch of fetched order rows into the upserted silver table."""
+    """Merge a batch of fetched order rows into the upserted silver table (whole-table form)."""
     return merge_upsert(stored, latest_order_versions(batch, as_of), "order_id")
 
 
+def touched_partitions(stored: DataFrame, updates: DataFrame, key: str, partition_col: str) -> DataFrame:
+    """Partition values an upsert must rewrite: the updates' own, plus those holding a matched key.
+
+    Only the key and partition columns of the stored table are read.
+    """
+    own = updates.select(partition_col)
+    matched = stored.select(key, partition_col).join(updates.select(key), key, "left_semi").select(partition_col)
+    return own.unionByName(matched).distinct()
+
+
+def merged_partitions(stored: DataFrame, updates: DataFrame, key: str, partition_col: str) -> DataFrame:
+    """New content of the touched partitions: their unmatched stored rows plus the updates."""
+    touched = touched_partitions(stored, updates, key, partition_col).withColumnRenamed(partition_col, "_touched")
+    # NULL is a partition value too (rows without an order date), so compare NULL-safely.
+    in_touched = stored.join(touched, stored[partition_col].eqNullSafe(touched["_touched"]), "left_semi")
+    kept = in_touched.join(updates.select(key), key, "left_anti")
+    return kept.unionByName(updates.select(*stored.columns))
+
+
 def order_day_partition(order_date: F.Column) -> F.Column:
     """Monthly partition value (yyyymm) of silver orders."""
     return (F.year(order_date) * 100 + F.month(order_date)).cast("int")

@@ -74,11 +74,37 @@ def load_bronze_products(warehouse: Warehouse, fetched: DataFrame, as_of: _dt.da
     return n
 
 
+def by_order_month(rows: DataFrame) -> DataFrame:
+    """Add the monthly partition column and range-partition on order date.
+
+    Each task then writes a few contiguous month folders instead of one file
+    per month, and a busy month is still spread over many tasks.
+    """
+    n = max(1, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
+    return (rows.withColumn("order_month", maintenance.order_day_partition(F.col("order_date")))
+            .repartitionByRange(n, "order_date", "order_id"))
+
+
 def load_silver_orders(warehouse: Warehouse, as_of: _dt.datetime) -> int:
     """Append new bronze orders to silver, laid out in monthly order-date partitions."""
     rows = silver.silver_orders(warehouse.read("bronze_orders"), as_of, warehouse.read("silver_orders"))
-    laid_out = rows.withColumn("order_month", maintenance.order_day_partition(F.col("order_date")))
-    return warehouse.append("silver_orders", laid_out, partition_by=["order_month"])
+    return warehouse.append("silver_orders", by_order_month(rows), partition_by=["order_month"])
+
+
+def upsert_silver_orders(warehouse: Warehouse, batch: DataFrame, as_of: _dt.datetime,
+                         table: str = "silver_orders_merged") -> int:
+    """Merge a batch of fetched orders into the upserted silver table; returns rows rewritten.
+
+    Only the month partitions the batch touches are rewritten (through
+    staging, with dynamic partition overwrite); the rest of the table is
+    neither read beyond its key columns nor written.
+    """
+    updates = by_order_month(maintenance.latest_order_versions(batch, as_of))
+    stored = warehouse.read(table)
+    if stored is None:
+        return warehouse.append(table, updates, partition_by=["order_month"])
+    merged = maintenance.merged_partitions(stored, updates, "order_id", "order_month")
+    return warehouse.overwrite_partitions(table, merged, ["order_month"])
 
 
 def load_silver_customers(warehouse: Warehouse, as_of: _dt.datetime) -> int:
@@ -160,9 +186,8 @@ def silver_passthrough(spark: SparkSession, source_dir: str, as_of: _dt.datetime
 def silver_orders_upsert(spark: SparkSession, source_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Merge every fetched order version into silver through staging; returns the merged table."""
     wh = new_warehouse(spark, "upsert")
-    fetched = read_source(spark, source_dir, "shop_orders")
-    wh.replace("silver_orders_merged", maintenance.upsert_orders(wh.read("silver_orders_merged"), fetched, as_of))
-    return wh.read("silver_orders_merged")
+    upsert_silver_orders(wh, read_source(spark, source_dir, "shop_orders"), as_of)
+    return wh.read("silver_orders_merged").select(*maintenance.UPSERT_ORDER_COLUMNS)
 
 
 def reload_date(spark: SparkSession, source_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF,

@@ -144,3 +144,17 @@ def test_sql_steps_stop_at_first_failure(spark, sf_dir):
     steps = (("a", "SELECT 1 AS x", {}), ("b", "SELECT * FROM missing_table", {}), ("c", "SELECT 2", {}))
     report = {r.step: r.status for r in run_sql_steps(spark, steps, {}).collect()}
     assert report == {"a": "ok", "b": "failed", "c": "skipped"}
+
+
+def test_partitioned_upsert_in_batches_equals_once(spark, sf_dir):
+    fetched = read_source(spark, sf_dir, "shop_orders")
+    cut = dt.datetime(2026, 1, 1)
+    cols = ["order_id", "order_status", "updated_at", "total_amount", "order_date"]
+    once, steps = fresh_warehouse(spark), fresh_warehouse(spark)
+    loads.upsert_silver_orders(once, fetched, AS_OF)
+    loads.upsert_silver_orders(steps, fetched.filter(F.col("fetched_at") < cut), AS_OF)
+    loads.upsert_silver_orders(steps, fetched.filter(F.col("fetched_at") >= cut), AS_OF)
+    loads.upsert_silver_orders(steps, fetched.filter(F.col("fetched_at") >= cut), AS_OF)
+    expected = rows_of(maintenance.upsert_orders(None, fetched, AS_OF), cols)
+    assert rows_of(once.read("silver_orders_merged"), cols) == expected
+    assert rows_of(steps.read("silver_orders_merged"), cols) == expected

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # schema_of_variant names of JSON integers.
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
@@ -109,6 +110,20 @@ def to_json_text(c) -> Column:
     return F.when(c.isNotNull(), F.to_json(c, {"ignoreNullFields": "false"}))
 
 
-def row_json(*cols: str) -> Column:
-    """JSON object text of whole rows, NULL members written as null."""
-    return F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "false"})
+def _sql_time_text(c: Column) -> Column:
+    """'YYYY-MM-DD HH:MM:SS' wall-clock text, the fraction only when not zero (no time zone)."""
+    return c.cast("timestamp_ntz").cast("string")
+
+
+def row_json(df, cols=None) -> Column:
+    """JSON object text of whole rows of ``df``: NULL members written as null,
+    times as 'YYYY-MM-DD HH:MM:SS' text (fraction kept when present)."""
+    names = list(cols) if cols is not None else df.columns
+    types = {f.name: f.dataType for f in df.schema.fields}
+    members = []
+    for name in names:
+        if isinstance(types[name], (T.TimestampType, T.TimestampNTZType)):
+            members.append(_sql_time_text(F.col(name)).alias(name))
+        else:
+            members.append(F.col(name))
+    return F.to_json(F.struct(*members), {"ignoreNullFields": "false"})

@@ -63,7 +63,7 @@ def order_dead_letters(failing: DataFrame) -> DataFrame:
         F.lit("validation_error").alias("error_type"),
         "error_message",
         F.lit("medium").alias("severity"),
-        row_json(*source_cols).alias("record"),
+        row_json(one_per_slot, source_cols).alias("record"),
     )
 
 

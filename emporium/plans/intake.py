@@ -297,3 +297,13 @@ SELECT order_id, {_json_int('$.customer.id')} AS customer_id,
        {_json_str('$.status')} AS status
 FROM firsts
 """
+
+ERP_BRONZE_LOAD_SQL = f"""
+WITH reads AS (SELECT DISTINCT * FROM erp_orders WHERE fetch_error IS NULL)
+SELECT r.order_id, r.order_name, {_ERP_PLAIN_TIME.format(c='r.date_order')} AS date_order, r.company, r.order_state,
+       r.customer_id, r.customer_name, r.order_amount_untaxed, r.order_amount_tax, r.order_amount_total,
+       r.store_order, r.store_order_id, r.store_ref_id, r.is_cod, r.payment_name, r.store_status_name, r.ship_to,
+       r.ship_to_city, r.shipment_id, r.tracking_number, r.store_update_date, to_json(r) AS raw_data,
+       'erp' AS source_system, r.fetched_at AS extracted_at
+FROM reads r
+"""

@@ -275,3 +275,40 @@ RELOAD_DATE_SQL = SILVER_LAYER_SQL + """
 SELECT order_id, order_status, order_date, customer_id, total_amount, items_count
 FROM silver_orders WHERE CAST(order_date AS DATE) = DATE '2026-03-15'
 """
+
+BRONZE_ORDERS_LOAD_SQL = SILVER_LAYER_SQL + """
+SELECT id, reference_id, status, customer_id, customer_name, customer_email, customer_mobile, amount, discount_amount,
+       tax_amount, shipping_cost, total_amount, currency, payment_method, shipping_method,
+       to_json(shipping_address) AS shipping_address, to_json(items) AS items, coupon_code, notes, created_at,
+       updated_at, loaded_at, source_system
+FROM bronze_orders
+"""
+
+BRONZE_CUSTOMERS_LOAD_SQL = SILVER_LAYER_SQL + """
+SELECT id, first_name, last_name, email, mobile, mobile_code, country, city, gender, birthday, status, avatar, notes,
+       to_json(addresses) AS addresses, created_at, updated_at, loaded_at, source_system
+FROM bronze_customers
+"""
+
+BRONZE_PRODUCTS_LOAD_SQL = SILVER_LAYER_SQL + f"""
+SELECT id, name, description, sku, price, sale_price, cost_price, quantity, status, type, weight, weight_unit,
+       unlimited_quantity, with_tax, is_taxable, require_shipping, to_json(images) AS images,
+       to_json(categories) AS categories, options, metadata_title, metadata_description, created_at, updated_at,
+       {AS_OF_SQL} AS loaded_at, 'storefront' AS source_system
+FROM bronze_products
+"""
+
+QUARANTINE_ORDERS_SQL = """
+WITH failing AS (
+    SELECT * EXCLUDE (rn)
+    FROM (SELECT *, row_number() OVER (PARTITION BY fetched_at, page, pos) AS rn FROM shop_orders
+          WHERE id IS NULL OR customer_id IS NULL OR total_amount IS NULL)
+    WHERE rn = 1
+)
+SELECT f.fetched_at, f.page, f.pos, 'storefront' AS source, 'orders' AS entity_type, 'validation_error' AS error_type,
+       'null: ' || concat_ws(',', CASE WHEN f.id IS NULL THEN 'id' END,
+                             CASE WHEN f.customer_id IS NULL THEN 'customer_id' END,
+                             CASE WHEN f.total_amount IS NULL THEN 'total_amount' END) AS error_message,
+       'medium' AS severity, to_json(f) AS record
+FROM failing f
+"""

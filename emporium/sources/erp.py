@@ -28,7 +28,7 @@ HEADER_COLUMNS = (
 def bronze_headers(erp_orders: DataFrame) -> DataFrame:
     """Distinct successful header reads with typed order dates and the whole read as raw JSON."""
     reads = erp_orders.filter(F.col("fetch_error").isNull()).dropDuplicates()
-    raw = row_json(*erp_orders.columns)
+    raw = row_json(reads)
     return reads.select(
         *[parse_plain_timestamp("date_order").alias("date_order") if c == "date_order" else F.col(c)
           for c in HEADER_COLUMNS],
@@ -43,7 +43,7 @@ def bronze_lines(erp_order_lines: DataFrame) -> DataFrame:
     reads = erp_order_lines.dropDuplicates()
     return reads.select(
         *erp_order_lines.columns,
-        row_json(*erp_order_lines.columns).alias("raw_data"),
+        row_json(reads).alias("raw_data"),
         F.lit(ERP).alias("source_system"),
         F.col("fetched_at").alias("extracted_at"),
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
 from decimal import Decimal
 from pathlib import Path
@@ -30,6 +31,11 @@ def duckdb_rows(source_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, str) and v[:1] in ("{", "["):
+        try:
+            return _norm(json.loads(v, parse_float=Decimal))
+        except ValueError:
+            return v
     if isinstance(v, float) and math.isnan(v):
         return None
     if isinstance(v, (Decimal, float)):

@@ -34,6 +34,10 @@ def test_matches_reference_sql(spark, data_root, dataset, name):
 
 
 STAR_CASES = {
+    "bronze_orders_load": (loads.bronze_orders_load, loads.BRONZE_ORDERS_LOAD_SQL),
+    "bronze_customers_load": (loads.bronze_customers_load, loads.BRONZE_CUSTOMERS_LOAD_SQL),
+    "bronze_products_load": (loads.bronze_products_load, loads.BRONZE_PRODUCTS_LOAD_SQL),
+    "quarantine_orders": (loads.quarantine_orders, loads.QUARANTINE_ORDERS_SQL),
     "silver_orders": (loads.silver_orders, loads.SILVER_ORDERS_SQL),
     "silver_customers": (loads.silver_customers, loads.SILVER_CUSTOMERS_SQL),
     "silver_products": (loads.silver_products, loads.SILVER_PRODUCTS_SQL),
@@ -94,6 +98,7 @@ OPERATION_CASES = {
     "silver_erp_order_lines": (intake.silver_erp_order_lines, intake.SILVER_ERP_ORDER_LINES_SQL),
     "unify_sources": (intake.unify_sources, intake.UNIFY_SOURCES_SQL),
     "nest_order_lines": (intake.nest_order_lines, intake.NEST_ORDER_LINES_SQL),
+    "erp_bronze_load": (intake.erp_bronze_load, intake.ERP_BRONZE_LOAD_SQL),
     "scd2_customers": (gold.scd2_customers, gold.SCD2_CUSTOMERS_SQL),
     "customer_as_of": (gold.customer_as_of, gold.CUSTOMER_AS_OF_SQL),
     "typed_page_orders": (intake.typed_page_orders, intake.TYPED_PAGE_ORDERS_SQL),

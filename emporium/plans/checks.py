@@ -262,3 +262,25 @@ VALIDATE_PAYLOADS_SQL = LANDED_RECORDS_SQL + """
 SELECT * FROM checked WHERE len(missing_keys) > 0
 """
 
+
+BATCH_VALIDATION_REPORT_SQL = VALIDATE_PAYLOADS_SQL.rstrip().replace(
+    "\nSELECT * FROM checked WHERE len(missing_keys) > 0", "") + """
+, batch AS (
+    SELECT r.run_id, r.page, CAST(json(r.record) AS VARCHAR) AS canonical, c.missing_keys
+    FROM records r JOIN checked c ON c.run_id = r.run_id AND c.page = r.page AND c.pos = r.pos
+    WHERE r.entity = 'products'
+)
+SELECT run_id, page, count(*) AS records, count_if(len(missing_keys) > 0) AS missing_required,
+       count(*) - count(DISTINCT canonical) AS duplicate_records, count_if(len(missing_keys) > 0) = 0 AS passed
+FROM batch GROUP BY run_id, page
+"""
+
+VALIDATE_CONTRACT_SQL = """
+WITH nulls AS (
+    SELECT 'id' AS column_name, count_if(id IS NULL) AS bad_rows FROM shop_orders
+    UNION ALL SELECT 'customer_id', count_if(customer_id IS NULL) FROM shop_orders
+    UNION ALL SELECT 'total_amount', count_if(total_amount IS NULL) FROM shop_orders
+)
+SELECT 'error' AS level, 'null_values' AS check_name, column_name, bad_rows FROM nulls WHERE bad_rows > 0
+UNION ALL SELECT 'warning', 'type_mismatch', 'created_at', CAST(NULL AS BIGINT)
+"""

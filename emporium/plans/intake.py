@@ -307,3 +307,13 @@ SELECT r.order_id, r.order_name, {_ERP_PLAIN_TIME.format(c='r.date_order')} AS d
        'erp' AS source_system, r.fetched_at AS extracted_at
 FROM reads r
 """
+
+INGEST_PAGES_SQL = LANDED_RECORDS_SQL + """
+SELECT source, entity, run_id, page, CAST(pos AS INTEGER) AS pos, fetched_at, record FROM records
+"""
+
+BRONZE_RAW_SQL = LANDED_RECORDS_SQL + f"""
+SELECT run_id, page, CAST(pos AS INTEGER) AS pos, {_json_int('$.id')} AS order_id, record AS raw_data,
+       'storefront' AS source_system, fetched_at AS extracted_at
+FROM records WHERE entity = 'orders'
+"""

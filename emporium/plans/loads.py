@@ -312,3 +312,8 @@ SELECT f.fetched_at, f.page, f.pos, 'storefront' AS source, 'orders' AS entity_t
        'medium' AS severity, to_json(f) AS record
 FROM failing f
 """
+
+# The streaming ingest ends with exactly the rows of the batch bronze load.
+STREAM_INGEST_SQL = SILVER_LAYER_SQL + """
+SELECT id, customer_id, status, total_amount, created_at, loaded_at FROM bronze_orders
+"""

@@ -293,3 +293,22 @@ SELECT CAST(row_number() OVER (ORDER BY failed_at DESC, letter_id DESC) AS INTEG
        error_type, error_message
 FROM dead_letters QUALIFY rank <= 10
 """
+
+EXPORT_DEAD_LETTERS_JSON_SQL = "SELECT * FROM dead_letters"
+
+REPLAY_DEAD_LETTERS_SQL = """
+WITH retried AS (
+    SELECT letter_id, attempts,
+           CASE WHEN json_valid(record) AND json_type(record) = 'OBJECT'
+                THEN json_type(record, '$.id') IN ('UBIGINT', 'BIGINT')
+                     AND json_type(record, '$.customer_id') IN ('UBIGINT', 'BIGINT')
+                     AND json_type(record, '$.total_amount') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+                     AND json_type(record, '$.status') IS NOT NULL
+                     AND json_type(record, '$.created_at') IS NOT NULL
+                ELSE false END AS ok
+    FROM dead_letters WHERE source = 'storefront' AND entity_type = 'orders' AND attempts < 3
+)
+SELECT letter_id, CASE WHEN coalesce(ok, false) THEN 'replayed' ELSE 'failed' END AS outcome,
+       CAST(attempts + 1 AS INTEGER) AS attempts, NOT coalesce(ok, false) AS remains
+FROM retried
+"""

@@ -13,9 +13,9 @@ from emporium.operators import dimensions, facts, maintenance, marts, quality
 from emporium.operators.udf import map_records as apply_to_records
 from emporium.operators.udf import run_sql_steps
 from emporium.plans import loads
-from emporium.plans.common import DEFAULT_AS_OF, Layers
-from emporium.plans.intake import land_raw_orders, shred_raw_orders
-from emporium.plans.star import CALENDAR_YEARS, read_fact_orders, write_fact_orders
+from emporium.plans.common import AS_OF_SQL, DEFAULT_AS_OF, SILVER_LAYER_SQL, Layers
+from emporium.plans.intake import SILVER_ORDERS_FROM_RAW_SQL, land_raw_orders, shred_raw_orders
+from emporium.plans.star import CALENDAR_YEARS, STAR_LAYER_SQL, read_fact_orders, write_fact_orders
 from emporium.operators.dedupe import new_rows
 from emporium.sources import catalog
 from emporium.sources.jdbc import round_trip
@@ -227,3 +227,43 @@ def jdbc_round_trip(spark: SparkSession, source_dir: str, as_of: _dt.datetime =
     silver = Layers(spark, source_dir, as_of).silver_orders.select(
         "order_id", "order_status", "order_date", "customer_id", "total_amount", "currency")
     return round_trip(spark, silver, table, url)
+
+
+# --- reference SQL (DuckDB) -----------------------------------------------------
+
+DAILY_ETL_RUN_SQL = STAR_LAYER_SQL + """
+, summary_days AS (SELECT DISTINCT CAST(order_date AS DATE) AS d FROM silver_orders WHERE order_date IS NOT NULL)
+SELECT stage, rows_written, 'ok' AS status FROM (
+    SELECT 'bronze_orders' AS stage, count(*) AS rows_written FROM bronze_orders
+    UNION ALL SELECT 'bronze_customers', count(*) FROM bronze_customers
+    UNION ALL SELECT 'bronze_products', count(*) FROM bronze_products
+    UNION ALL SELECT 'silver_orders', count(*) FROM silver_orders
+    UNION ALL SELECT 'silver_customers', count(*) FROM silver_customers
+    UNION ALL SELECT 'silver_products', count(*) FROM silver_products
+    UNION ALL SELECT 'dim_date', 4018
+    UNION ALL SELECT 'dim_customers', count(*) FROM dim_customers
+    UNION ALL SELECT 'dim_products', count(*) FROM dim_products
+    UNION ALL SELECT 'dim_payment_method', count(*) FROM dim_payment_method
+    UNION ALL SELECT 'dim_shipping_method', count(*) FROM dim_shipping_method
+    UNION ALL SELECT 'fact_orders', count(*) FROM fact_orders
+    UNION ALL SELECT 'fact_order_items', count(*) FROM fact_order_items
+    UNION ALL SELECT 'sales_summary', count(*) FROM summary_days
+)
+"""
+
+PUBLISH_VIEWS_SQL = SILVER_LAYER_SQL + """
+SELECT 'vw_sales_overview' AS view_name,
+       (SELECT count(*) FROM (SELECT DISTINCT CAST(order_date AS DATE), currency FROM silver_orders)) AS row_count
+UNION ALL SELECT 'vw_order_details', (SELECT count(*) FROM silver_orders)
+UNION ALL SELECT 'vw_product_performance', (SELECT count(*) FROM silver_products)
+UNION ALL SELECT 'vw_customer_analysis', (SELECT count(*) FROM silver_customers)
+"""
+
+RAW_ETL_RUN_SQL = SILVER_ORDERS_FROM_RAW_SQL.rstrip().replace(
+    "\nSELECT order_id, ", "\n, shredded AS (SELECT order_id, ", 1) + f""")
+SELECT order_date AS summary_date, count(*) AS total_orders, sum(total_amount) AS total_revenue,
+       count(DISTINCT customer_id) AS total_customers, avg(total_amount) AS average_order_value,
+       count_if(coalesce(lower(regexp_replace(status, '^\\s+|\\s+$', '', 'g')) = 'completed', false)) AS total_products_sold,
+       {AS_OF_SQL} AS updated_at
+FROM shredded WHERE order_date IS NOT NULL GROUP BY order_date
+"""

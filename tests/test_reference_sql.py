@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from emporium.plans import checks, gold, intake, loads, operations, reports
+from emporium.plans import checks, gold, intake, loads, operations, reports, runs
+from emporium.streaming import ingest
 from helpers import assert_rows_match
 
 CASES = {
@@ -99,6 +100,16 @@ OPERATION_CASES = {
     "unify_sources": (intake.unify_sources, intake.UNIFY_SOURCES_SQL),
     "nest_order_lines": (intake.nest_order_lines, intake.NEST_ORDER_LINES_SQL),
     "erp_bronze_load": (intake.erp_bronze_load, intake.ERP_BRONZE_LOAD_SQL),
+    "ingest_pages": (intake.ingest_pages, intake.INGEST_PAGES_SQL),
+    "bronze_raw": (intake.bronze_raw, intake.BRONZE_RAW_SQL),
+    "stream_ingest": (ingest.stream_ingest, loads.STREAM_INGEST_SQL),
+    "export_dead_letters_json": (operations.export_dead_letters_json, operations.EXPORT_DEAD_LETTERS_JSON_SQL),
+    "replay_dead_letters": (operations.replay_dead_letters, operations.REPLAY_DEAD_LETTERS_SQL),
+    "batch_validation_report": (checks.batch_validation_report, checks.BATCH_VALIDATION_REPORT_SQL),
+    "validate_contract": (checks.validate_contract, checks.VALIDATE_CONTRACT_SQL),
+    "daily_etl_run": (runs.daily_etl_run, runs.DAILY_ETL_RUN_SQL),
+    "publish_views": (runs.publish_views, runs.PUBLISH_VIEWS_SQL),
+    "raw_etl_run": (runs.raw_etl_run, runs.RAW_ETL_RUN_SQL),
     "scd2_customers": (gold.scd2_customers, gold.SCD2_CUSTOMERS_SQL),
     "customer_as_of": (gold.customer_as_of, gold.CUSTOMER_AS_OF_SQL),
     "typed_page_orders": (intake.typed_page_orders, intake.TYPED_PAGE_ORDERS_SQL),

@@ -284,3 +284,27 @@ WITH nulls AS (
 SELECT 'error' AS level, 'null_values' AS check_name, column_name, bad_rows FROM nulls WHERE bad_rows > 0
 UNION ALL SELECT 'warning', 'type_mismatch', 'created_at', CAST(NULL AS BIGINT)
 """
+
+# Floating columns of the landed tables, whose NaN values count as null cells.
+_FLOAT_COLUMNS = {"request_log": ("duration_seconds", "memory_mb"), "run_log": ("memory_mb",),
+                  "shop_products": ("weight",)}
+
+
+def _null_cells_sql(table: str) -> str:
+    nans = " + ".join(f"(SELECT count_if(isnan({c})) FROM {table})" for c in _FLOAT_COLUMNS.get(table, ()))
+    base = (f"(SELECT sum(n) FROM (UNPIVOT (SELECT count_if(COLUMNS(*) IS NULL) FROM {table}) "
+            f"ON COLUMNS(*) INTO NAME k VALUE n))")
+    return f"SELECT '{table}' AS table_name, CAST({base}{' + ' + nans if nans else ''} AS BIGINT) AS null_cells"
+
+
+NULL_CELLS_SQL = "\nUNION ALL\n".join(_null_cells_sql(t) for t in SOURCE_TABLES)
+
+QUALITY_SUITE_SQL = f"""
+WITH checks AS (
+    SELECT 'no_duplicate_rows' AS check_name,
+           (SELECT count(*) FROM shop_orders) - (SELECT count(*) FROM (SELECT DISTINCT * FROM shop_orders)) AS value
+    UNION ALL SELECT 'no_null_values', null_cells FROM ({_null_cells_sql('shop_orders')})
+)
+SELECT check_name, CAST(value AS BIGINT) AS value, value = 0 AS passed FROM checks
+UNION ALL SELECT 'overall', count_if(value <> 0), count_if(value <> 0) = 0 FROM checks
+"""

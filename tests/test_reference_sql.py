@@ -107,6 +107,8 @@ OPERATION_CASES = {
     "replay_dead_letters": (operations.replay_dead_letters, operations.REPLAY_DEAD_LETTERS_SQL),
     "batch_validation_report": (checks.batch_validation_report, checks.BATCH_VALIDATION_REPORT_SQL),
     "validate_contract": (checks.validate_contract, checks.VALIDATE_CONTRACT_SQL),
+    "null_cells": (checks.null_cells, checks.NULL_CELLS_SQL),
+    "quality_suite": (checks.quality_suite, checks.QUALITY_SUITE_SQL),
     "daily_etl_run": (runs.daily_etl_run, runs.DAILY_ETL_RUN_SQL),
     "publish_views": (runs.publish_views, runs.PUBLISH_VIEWS_SQL),
     "raw_etl_run": (runs.raw_etl_run, runs.RAW_ETL_RUN_SQL),

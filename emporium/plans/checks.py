@@ -308,3 +308,26 @@ WITH checks AS (
 SELECT check_name, CAST(value AS BIGINT) AS value, value = 0 AS passed FROM checks
 UNION ALL SELECT 'overall', count_if(value <> 0), count_if(value <> 0) = 0 FROM checks
 """
+
+SCHEMA_DRIFT_SQL = LANDED_RECORDS_SQL + """
+, orders AS (SELECT run_id, record FROM records WHERE entity = 'orders' AND json_type(record) = 'OBJECT')
+, bounds AS (SELECT min(run_id) AS run_a, max(run_id) AS run_b FROM orders)
+, fields AS (
+    SELECT run_id, k AS field,
+           CASE json_type(record, '$."' || k || '"')
+                WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'OBJECT' THEN 'object'
+                WHEN 'ARRAY' THEN 'array' WHEN 'NULL' THEN 'null' ELSE 'number' END AS kind
+    FROM (SELECT run_id, record, unnest(json_keys(record)) AS k FROM orders)
+), typed AS (
+    SELECT run_id, field,
+           coalesce(nullif(array_to_string(list_filter(['string', 'number', 'boolean', 'object', 'array'],
+                    lambda x: list_contains(list(kind), x)), '|'), ''), 'null') AS type
+    FROM fields GROUP BY run_id, field
+), a AS (SELECT field, type AS type_a FROM typed WHERE run_id = (SELECT run_a FROM bounds)),
+   b AS (SELECT field, type AS type_b FROM typed WHERE run_id = (SELECT run_b FROM bounds))
+SELECT coalesce(a.field, b.field) AS field,
+       CASE WHEN a.field IS NULL THEN 'added' WHEN b.field IS NULL THEN 'removed'
+            WHEN type_a <> type_b THEN 'type_changed' ELSE 'same' END AS status,
+       type_a, type_b
+FROM a FULL OUTER JOIN b ON a.field = b.field
+"""

@@ -312,3 +312,18 @@ SELECT letter_id, CASE WHEN coalesce(ok, false) THEN 'replayed' ELSE 'failed' EN
        CAST(attempts + 1 AS INTEGER) AS attempts, NOT coalesce(ok, false) AS remains
 FROM retried
 """
+
+LOAD_HEALTH_SQL = """
+WITH q AS (
+    SELECT * FROM run_log WHERE status = 'success' AND end_time IS NOT NULL AND records_processed > 0
+), p AS (SELECT CASE WHEN count(*) > 0 THEN 'healthy' ELSE 'no_data' END AS s, max(end_time) AS t FROM q),
+   l AS (SELECT CASE WHEN (SELECT count(*) FROM shop_orders WHERE id IS NOT NULL AND customer_id IS NOT NULL
+                                                         AND total_amount IS NOT NULL) > 0
+                      AND (SELECT count(*) FROM shop_customers WHERE id IS NOT NULL) > 0
+                      AND (SELECT count(*) FROM shop_products WHERE id IS NOT NULL) > 0
+                     THEN 'healthy' ELSE 'no_data' END AS s)
+SELECT 'etl_pipeline' AS component, p.s AS status, p.t AS latest_load FROM p
+UNION ALL SELECT 'data_layers', l.s, CAST(NULL AS TIMESTAMP) FROM l
+UNION ALL SELECT 'overall', CASE WHEN p.s = 'healthy' AND l.s = 'healthy' THEN 'healthy' ELSE 'warning' END, p.t
+FROM p, l
+"""

@@ -108,6 +108,8 @@ OPERATION_CASES = {
     "batch_validation_report": (checks.batch_validation_report, checks.BATCH_VALIDATION_REPORT_SQL),
     "validate_contract": (checks.validate_contract, checks.VALIDATE_CONTRACT_SQL),
     "null_cells": (checks.null_cells, checks.NULL_CELLS_SQL),
+    "schema_drift": (checks.schema_drift, checks.SCHEMA_DRIFT_SQL),
+    "load_health": (operations.load_health, operations.LOAD_HEALTH_SQL),
     "quality_suite": (checks.quality_suite, checks.QUALITY_SUITE_SQL),
     "daily_etl_run": (runs.daily_etl_run, runs.DAILY_ETL_RUN_SQL),
     "publish_views": (runs.publish_views, runs.PUBLISH_VIEWS_SQL),

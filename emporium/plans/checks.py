@@ -13,7 +13,7 @@ from emporium.plans.common import AS_OF_SQL, DEFAULT_AS_OF, SILVER_LAYER_SQL, La
 from emporium.plans.intake import LANDED_RECORDS_SQL
 from emporium.plans.star import build_star
 from emporium.sources import pages
-from emporium.sources.files import read_source
+from emporium.sources.files import new_warehouse, read_source
 
 # Landed source tables every table-level check covers.
 SOURCE_TABLES = (
@@ -66,7 +66,10 @@ def approx_profile(spark: SparkSession, source_dir: str, as_of: _dt.datetime = D
 
 
 def null_rate_metric(spark: SparkSession, source_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    return quality.null_rate_metric(read_source(spark, source_dir, "shop_orders"), as_of)
+    """The day's null-customer share as a quality metric, appended to data_quality_metrics."""
+    wh = new_warehouse(spark, "quality")
+    wh.append("data_quality_metrics", quality.null_rate_metric(read_source(spark, source_dir, "shop_orders"), as_of))
+    return wh.read("data_quality_metrics")
 
 
 def duplicate_keys(spark: SparkSession, source_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:

@@ -15,6 +15,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emporium.functions.commerce import error_category
 from emporium.functions.times import ts_literal
 from emporium.operators import bronze, facts, incremental, maintenance, quality, silver
 from emporium.operators.dedupe import new_rows
@@ -38,9 +39,17 @@ def advance_watermark(warehouse: Warehouse, entity: str, as_of: _dt.datetime, re
 
 
 def quarantine(warehouse: Warehouse, letters: DataFrame, as_of: _dt.datetime) -> int:
-    """Append dead letters not yet queued (identified by their arrival slot)."""
+    """Append dead letters not yet queued (identified by their arrival slot) and log each failure.
+
+    The error log keeps one row per failure with its category, severity and
+    message, for the error summaries.
+    """
     stored = warehouse.read("dead_letter_queue")
     fresh = new_rows(letters, stored, ["fetched_at", "page", "pos"])
+    warehouse.append("error_log", fresh.select(
+        ts_literal(as_of).alias("logged_at"), "source", "entity_type", "error_type",
+        error_category("error_message").alias("category"), "severity", "error_message",
+        "fetched_at", "page", "pos"))
     rows = fresh.select(
         ts_literal(as_of).alias("failed_at"), F.lit(None).cast("bigint").alias("run_id"),
         "source", "entity_type", "error_type", "error_message", "severity", "record",
@@ -146,8 +155,11 @@ def bronze_products_load(spark: SparkSession, source_dir: str, as_of: _dt.dateti
 
 
 def quarantine_orders(spark: SparkSession, source_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Order rows that fail the contract's non-null checks, as dead letters."""
-    return Layers(spark, source_dir, as_of).order_dead_letters
+    """Order rows that fail the contract's non-null checks, appended to the dead-letter queue."""
+    wh = new_warehouse(spark, "quarantine")
+    quarantine(wh, Layers(spark, source_dir, as_of).order_dead_letters, as_of)
+    return wh.read("dead_letter_queue").select(
+        "fetched_at", "page", "pos", "source", "entity_type", "error_type", "error_message", "severity", "record")
 
 
 def silver_orders(spark: SparkSession, source_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:

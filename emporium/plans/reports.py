@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.functions.times import date_key
-from emporium.operators import marts
+from emporium.operators import maintenance, marts
 from emporium.plans.common import AS_OF_SQL, DEFAULT_AS_OF, SILVER_LAYER_SQL, Layers
 from emporium.plans.star import STAR_LAYER_SQL, build_star
+from emporium.sources.files import Warehouse, new_warehouse
 
 
 def sales_overview(spark: SparkSession, source_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -38,24 +39,44 @@ def customer_analysis(spark: SparkSession, source_dir: str, as_of: _dt.datetime
     return marts.customer_analysis(layers.silver_customers, layers.silver_orders, as_of)
 
 
+def upsert_summary(warehouse: Warehouse, summary: DataFrame) -> int:
+    """Upsert daily summary rows into gold_sales_summary by day; returns the rows merged."""
+    staged, n = warehouse.stage(summary)
+    merged = maintenance.merge_upsert(warehouse.read("gold_sales_summary"), staged, "summary_date")
+    warehouse.replace("gold_sales_summary", merged)
+    return n
+
+
 def sales_summary(spark: SparkSession, source_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Gold daily summary as a first load computes it (see ``runs`` for the upsert)."""
-    return marts.sales_summary(Layers(spark, source_dir, as_of).silver_orders, as_of)
+    """Gold daily summary from silver orders, upserted by day into gold_sales_summary."""
+    wh = new_warehouse(spark, "gold-marts")
+    upsert_summary(wh, marts.sales_summary(Layers(spark, source_dir, as_of).silver_orders, as_of))
+    return wh.read("gold_sales_summary")
 
 
 def customer_metrics(spark: SparkSession, source_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Per-customer metrics, replacing gold_customer_metrics."""
     layers = Layers(spark, source_dir, as_of)
-    return marts.customer_metrics(layers.silver_customers, layers.silver_orders, as_of)
+    wh = new_warehouse(spark, "gold-marts")
+    wh.replace("gold_customer_metrics", marts.customer_metrics(layers.silver_customers, layers.silver_orders, as_of))
+    return wh.read("gold_customer_metrics")
 
 
 def daily_revenue(spark: SparkSession, source_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    return marts.daily_revenue(Layers(spark, source_dir, as_of).silver_orders, as_of)
+    """Revenue per order day and payment method, replacing gold_daily_revenue."""
+    wh = new_warehouse(spark, "gold-marts")
+    wh.replace("gold_daily_revenue", marts.daily_revenue(Layers(spark, source_dir, as_of).silver_orders, as_of))
+    return wh.read("gold_daily_revenue")
 
 
 def product_sales(spark: SparkSession, source_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Per-product sales through order items, replacing gold_product_performance."""
     star = build_star(spark, source_dir, as_of)
     layers = star.layers
-    return marts.product_sales(layers.silver_products, layers.bronze_products, star.item_lines, as_of)
+    wh = new_warehouse(spark, "gold-marts")
+    wh.replace("gold_product_performance",
+               marts.product_sales(layers.silver_products, layers.bronze_products, star.item_lines, as_of))
+    return wh.read("gold_product_performance")
 
 
 def top_products(spark: SparkSession, source_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:

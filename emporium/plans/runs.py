@@ -13,6 +13,7 @@ from emporium.operators import dimensions, facts, maintenance, marts, quality
 from emporium.operators.udf import map_records as apply_to_records
 from emporium.operators.udf import run_sql_steps
 from emporium.plans import loads
+from emporium.plans.reports import upsert_summary
 from emporium.plans.common import AS_OF_SQL, DEFAULT_AS_OF, SILVER_LAYER_SQL, Layers
 from emporium.plans.intake import SILVER_ORDERS_FROM_RAW_SQL, land_raw_orders, shred_raw_orders
 from emporium.plans.star import CALENDAR_YEARS, STAR_LAYER_SQL, read_fact_orders, write_fact_orders
@@ -42,10 +43,7 @@ DAILY_STAGES: Sequence[tuple[str, tuple[str, ...]]] = (
 
 def upsert_sales_summary(warehouse: Warehouse, as_of: _dt.datetime) -> int:
     """Rebuild the daily summary from silver and upsert it by day; returns rows written."""
-    summary, n = warehouse.stage(marts.sales_summary(loads.read_silver_orders(warehouse), as_of))
-    merged = maintenance.merge_upsert(warehouse.read("gold_sales_summary"), summary, "summary_date")
-    warehouse.replace("gold_sales_summary", merged)
-    return n
+    return upsert_summary(warehouse, marts.sales_summary(loads.read_silver_orders(warehouse), as_of))
 
 
 def _daily_stage(warehouse: Warehouse, spark: SparkSession, source_dir: str, stage: str,
@@ -140,8 +138,7 @@ def raw_etl_run(spark: SparkSession, source_dir: str, as_of: _dt.datetime = DEFA
     shredded = shred_raw_orders(wh.read("bronze_raw_orders"))
     wh.append("silver_orders_raw", new_rows(shredded, wh.read("silver_orders_raw"), "order_id"))
     silver = wh.read("silver_orders_raw")
-    summary = raw_daily_summary(silver, as_of)
-    wh.replace("gold_sales_summary", maintenance.merge_upsert(wh.read("gold_sales_summary"), summary, "summary_date"))
+    upsert_summary(wh, raw_daily_summary(silver, as_of))
     checks = quality.reconcile_frames(wh.read("bronze_raw_orders"), silver, silver)
     wh.replace("raw_run_retention", checks)
     return wh.read("gold_sales_summary")

@@ -158,3 +158,17 @@ def test_partitioned_upsert_in_batches_equals_once(spark, sf_dir):
     expected = rows_of(maintenance.upsert_orders(None, fetched, AS_OF), cols)
     assert rows_of(once.read("silver_orders_merged"), cols) == expected
     assert rows_of(steps.read("silver_orders_merged"), cols) == expected
+
+
+def test_daily_run_twice_writes_nothing_new(spark, sf_dir):
+    wh = fresh_warehouse(spark)
+    first = {stage: (n, status) for stage, n, status in runs.run_daily_load(wh, sf_dir, AS_OF, prefix="rerun_check")}
+    tables = {t: wh.read(t).count() for t in ("bronze_orders", "silver_orders", "dim_customers", "fact_orders",
+                                              "fact_order_items", "gold_sales_summary", "dead_letter_queue")}
+    second = {stage: (n, status) for stage, n, status in runs.run_daily_load(wh, sf_dir, AS_OF, prefix="rerun_check")}
+    assert all(status == "ok" for _, status in first.values())
+    assert all(n == 0 for stage, (n, _) in second.items() if stage != "sales_summary")
+    assert second["sales_summary"] == first["sales_summary"]
+    assert {t: wh.read(t).count() for t in tables} == tables
+    views = {r.viewName for r in spark.sql("SHOW VIEWS IN rerun_check_bi").collect()}
+    assert {"vw_sales_overview", "vw_order_details", "vw_product_performance", "vw_customer_analysis"} <= views

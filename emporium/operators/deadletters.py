@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from emporium.functions import json as J
 from emporium.functions.commerce import ERROR_CATEGORIES, SEVERITIES, error_category
+from emporium.functions.times import seconds_between, ts_literal
 
 # Keys a replayed order record must carry to be loadable again.
 REPLAY_ORDER_KEYS = ("id", "customer_id", "status", "total_amount", "created_at")
@@ -109,3 +110,20 @@ def queue_after_replay(dead_letters: DataFrame, outcomes: DataFrame) -> DataFram
     return remaining.join(failed, "letter_id", "left").withColumn(
         "attempts", F.coalesce(F.col("_a"), F.col("attempts")).cast("int")
     ).drop("_a")
+
+
+# Age bands of queued letters: (upper bound in days, label), checked in order.
+AGE_BANDS = ((1, "under 1 day"), (7, "1 to 7 days"), (30, "7 to 30 days"))
+
+
+def age_profile(dead_letters: DataFrame, as_of, max_attempts: int = 3) -> DataFrame:
+    """Letters per source, entity type and age band, and how many can still be replayed."""
+    age_days = seconds_between(F.col("failed_at"), ts_literal(as_of)) / 86400.0
+    band = F.when(age_days.isNull(), "unknown")
+    for upper, label in AGE_BANDS:
+        band = band.when(age_days < upper, label)
+    band = band.otherwise("over 30 days")
+    return dead_letters.groupBy("source", "entity_type", band.alias("age_band")).agg(
+        F.count(F.lit(1)).alias("letters"),
+        F.count_if(F.col("attempts") < max_attempts).alias("replayable"),
+    )

@@ -116,3 +116,20 @@ def rows_after(df: DataFrame, ts: F.Column, last_timestamp: _dt.datetime) -> Dat
 def rows_in_window(df: DataFrame, ts: F.Column, start: _dt.datetime, end: _dt.datetime) -> DataFrame:
     """Rows whose time lies in the inclusive window; pushed down to the scan when ``ts`` is stored."""
     return df.filter(ts.between(ts_literal(start), ts_literal(end)))
+
+
+def late_arrivals(first_arrivals: DataFrame, late_after: _dt.timedelta = _dt.timedelta(days=7)) -> DataFrame:
+    """Per fetch month: orders first fetched, how many came later than ``late_after`` after their
+    order time, their share, and the longest delay in whole days.
+
+    ``first_arrivals`` holds one row per order with ``fetched_at`` and a typed ``created_at``;
+    orders without an order time count as fetched but never as late.
+    """
+    delay = seconds_between(F.col("created_at"), F.col("fetched_at"))
+    late = F.coalesce(delay > F.lit(late_after.total_seconds()), F.lit(False))
+    return first_arrivals.groupBy(F.trunc(F.to_date("fetched_at"), "month").alias("fetch_month")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if(late).alias("late_orders"),
+        (F.count_if(late) / F.count(F.lit(1))).alias("late_share"),
+        F.max(F.floor(delay / 86400)).cast("int").alias("max_delay_days"),
+    )

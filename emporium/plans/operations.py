@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.operators import deadletters, incremental, maintenance, monitoring
-from emporium.operators.bronze import bronze_orders
+from emporium.functions.times import parse_api_timestamp
+from emporium.operators.bronze import bronze_orders, split_valid_orders
+from emporium.operators.dedupe import keep_first
 from emporium.plans.checks import warehouse_stats
 from emporium.plans.common import DEFAULT_AS_OF, api_time_sql
 from emporium.sources.files import new_warehouse, read_source, shared_work_dir
@@ -327,3 +329,48 @@ UNION ALL SELECT 'data_layers', l.s, CAST(NULL AS TIMESTAMP) FROM l
 UNION ALL SELECT 'overall', CASE WHEN p.s = 'healthy' AND l.s = 'healthy' THEN 'healthy' ELSE 'warning' END, p.t
 FROM p, l
 """
+
+
+def late_arrivals(spark: SparkSession, source_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Orders fetched more than a week after their order time, per fetch month (first fetch of each order)."""
+    fetched = read_source(spark, source_dir, "shop_orders")
+    good, _ = split_valid_orders(fetched)
+    first = keep_first(good.select("id", "fetched_at", "page", "pos", "created_at"), ["id"],
+                       ["fetched_at", "page", "pos"], order_is_unique=True)
+    return incremental.late_arrivals(first.withColumn("created_at", parse_api_timestamp("created_at")))
+
+
+def dead_letter_age(spark: SparkSession, source_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Dead letters per source, entity type and age band, with how many can still be replayed."""
+    return deadletters.age_profile(read_source(spark, source_dir, "dead_letters"), as_of)
+
+
+LATE_ARRIVALS_SQL = f"""
+WITH first AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at, page, pos) AS rn
+                   FROM shop_orders WHERE id IS NOT NULL AND customer_id IS NOT NULL AND total_amount IS NOT NULL)
+    WHERE rn = 1
+), timed AS (
+    SELECT fetched_at, date_diff('microsecond', {api_time_sql('created_at')}, fetched_at) / 1000000.0 AS delay
+    FROM first
+)
+SELECT CAST(date_trunc('month', fetched_at) AS DATE) AS fetch_month, count(*) AS orders,
+       count_if(coalesce(delay > 604800, false)) AS late_orders,
+       count_if(coalesce(delay > 604800, false)) / count(*) AS late_share,
+       CAST(max(floor(delay / 86400)) AS INTEGER) AS max_delay_days
+FROM timed GROUP BY 1
+"""
+
+DEAD_LETTER_AGE_SQL = """
+WITH aged AS (
+    SELECT source, entity_type, attempts,
+           date_diff('microsecond', failed_at, TIMESTAMP '2026-07-01 00:00:00') / 86400000000.0 AS age_days
+    FROM dead_letters
+)
+SELECT source, entity_type,
+       CASE WHEN age_days IS NULL THEN 'unknown' WHEN age_days < 1 THEN 'under 1 day'
+            WHEN age_days < 7 THEN '1 to 7 days' WHEN age_days < 30 THEN '7 to 30 days'
+            ELSE 'over 30 days' END AS age_band,
+       count(*) AS letters, count_if(attempts < 3) AS replayable
+FROM aged GROUP BY ALL
+"""

@@ -110,6 +110,8 @@ OPERATION_CASES = {
     "null_cells": (checks.null_cells, checks.NULL_CELLS_SQL),
     "schema_drift": (checks.schema_drift, checks.SCHEMA_DRIFT_SQL),
     "load_health": (operations.load_health, operations.LOAD_HEALTH_SQL),
+    "late_arrivals": (operations.late_arrivals, operations.LATE_ARRIVALS_SQL),
+    "dead_letter_age": (operations.dead_letter_age, operations.DEAD_LETTER_AGE_SQL),
     "quality_suite": (checks.quality_suite, checks.QUALITY_SUITE_SQL),
     "daily_etl_run": (runs.daily_etl_run, runs.DAILY_ETL_RUN_SQL),
     "publish_views": (runs.publish_views, runs.PUBLISH_VIEWS_SQL),

@@ -115,7 +115,7 @@ def run_daily_load(warehouse: Warehouse, source_dir: str, as_of: _dt.datetime,
             report.append((stage, None, "failed"))
     if all(s == "ok" for s in status.values()):
         catalog.create_layers(warehouse, prefix)
-        catalog.publish_views(spark, as_of.date().isoformat(), prefix)
+        catalog.publish_views(spark, as_of.date().isoformat(), prefix, count_rows=False)
         checks = quality.reconcile_frames(warehouse.read("bronze_orders"), loads.read_silver_orders(warehouse),
                                           read_fact_orders(warehouse))
         failed = checks.filter(~F.col("passed")).select("check_name").collect()

@@ -34,8 +34,3 @@ def full_name(first, last) -> Column:
     first, last = _col(first), _col(last)
     joined = strip_ws(F.concat_ws(" ", first, last))
     return F.when(first.isNull() & last.isNull(), F.lit(None).cast("string")).otherwise(joined)
-
-
-def equals_ignoring_case(c, value: str) -> Column:
-    """Stripped, case-insensitive comparison with a literal; NULL gives NULL."""
-    return lower_stripped(c) == F.lit(value.lower())

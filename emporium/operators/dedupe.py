@@ -67,8 +67,3 @@ def new_rows(candidates: DataFrame, target: DataFrame | None, key: str | Sequenc
     tkeys = keys if target_key is None else ([target_key] if isinstance(target_key, str) else list(target_key))
     stored = target.select(*[F.col(t).alias(k) for t, k in zip(tkeys, keys)])
     return candidates.join(stored, on=keys, how="left_anti")
-
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Whole-row distinct; NULLs compare equal, lists and structs by value."""
-    return df.dropDuplicates()

@@ -175,7 +175,8 @@ def fact_order_items(bronze_orders: DataFrame, fact_orders_table: DataFrame, dim
         "unit_price", "discount_amount", "tax_amount", "total_amount",
         ts_literal(as_of).alias("loaded_at"),
     )
-    return assign_keys(rows, "order_item_key", ["order_id", "line_number"], max_key(stored, "order_item_key"))
+    keyed = assign_keys(rows, "order_item_key", ["order_id", "line_number"], max_key(stored, "order_item_key"))
+    return keyed.select(*FACT_ITEM_COLUMNS)
 
 
 def fact_orders_flat(silver_passthrough_orders: DataFrame, as_of: _dt.datetime,

@@ -16,11 +16,6 @@ from pyspark.sql import functions as F
 
 from emporium.functions.times import seconds_between, ts_literal
 
-WATERMARK_SCHEMA = (
-    "entity_name string, last_load_timestamp timestamp_ntz, records_loaded bigint, "
-    "load_duration_seconds double, load_rate_records_per_sec double, created_at timestamp_ntz, "
-    "updated_at timestamp_ntz"
-)
 EXTRACT_ENTITIES = ("orders", "customers", "products", "erp_orders")
 
 
@@ -113,11 +108,6 @@ def rows_after(df: DataFrame, ts: F.Column, last_timestamp: _dt.datetime) -> Dat
     return df.filter(ts > ts_literal(last_timestamp))
 
 
-def rows_in_window(df: DataFrame, ts: F.Column, start: _dt.datetime, end: _dt.datetime) -> DataFrame:
-    """Rows whose time lies in the inclusive window; pushed down to the scan when ``ts`` is stored."""
-    return df.filter(ts.between(ts_literal(start), ts_literal(end)))
-
-
 def late_arrivals(first_arrivals: DataFrame, late_after: _dt.timedelta = _dt.timedelta(days=7)) -> DataFrame:
     """Per fetch month: orders first fetched, how many came later than ``late_after`` after their
     order time, their share, and the longest delay in whole days.

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from emporium.functions.times import parse_api_timestamp, ts_literal
 from emporium.operators.bronze import ARRIVAL_ORDER, project_orders, split_valid_orders
 from emporium.operators.dedupe import keep_last
+from emporium.operators.incremental import rows_after
 from emporium.operators.silver import clean_orders
 
 UPSERT_ORDER_COLUMNS = (
@@ -125,6 +126,6 @@ def cap_batch(orders: DataFrame, n: int = 1000, offset: int = 0) -> DataFrame:
 def rows_updated_after(orders: DataFrame, last_timestamp: _dt.datetime) -> DataFrame:
     """Distinct fetched rows whose parsed updated_at is strictly after the mark."""
     parsed = orders.dropDuplicates().withColumn("_updated", parse_api_timestamp("updated_at"))
-    return parsed.filter(F.col("_updated") > ts_literal(last_timestamp)).select(
+    return rows_after(parsed, F.col("_updated"), last_timestamp).select(
         "id", "status", F.col("_updated").alias("updated_at"), "fetched_at", "page", "pos"
     )

@@ -23,12 +23,6 @@ from emporium.operators.keys import assign_keys, max_key
 from emporium.plans.common import AS_OF_SQL, DEFAULT_AS_OF, SILVER_LAYER_SQL, Layers, api_time_sql, strip_sql
 from emporium.sources.files import Warehouse, new_warehouse, read_source
 
-DEAD_LETTER_COLUMNS = (
-    "letter_id", "failed_at", "run_id", "source", "entity_type", "error_type", "error_message",
-    "severity", "record", "traceback", "attempts",
-)
-
-
 def advance_watermark(warehouse: Warehouse, entity: str, as_of: _dt.datetime, records: int,
                       seconds: float) -> None:
     """Upsert the entity's load watermark; an empty load leaves it untouched."""

@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.operators import dimensions, facts, maintenance, marts, quality
+from emporium.operators import dimensions, facts, marts, quality
 from emporium.operators.udf import map_records as apply_to_records
 from emporium.operators.udf import run_sql_steps
 from emporium.plans import loads

@@ -19,10 +19,6 @@ from emporium.operators import dimensions, facts
 from emporium.plans.common import AS_OF_SQL, DEFAULT_AS_OF, SILVER_LAYER_SQL, Layers
 from emporium.sources.files import Warehouse
 
-GOLD_TABLES = (
-    "dim_date", "dim_customers", "dim_products", "dim_payment_method", "dim_shipping_method",
-    "fact_orders", "fact_order_items",
-)
 CALENDAR_YEARS = (2020, 2030)
 
 

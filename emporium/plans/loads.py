@@ -88,9 +88,10 @@ def by_order_month(rows: DataFrame) -> DataFrame:
             .repartitionByRange(n, "order_date", "order_id"))
 
 
-def load_silver_orders(warehouse: Warehouse, as_of: _dt.datetime) -> int:
-    """Append new bronze orders to silver, laid out in monthly order-date partitions."""
-    rows = silver.silver_orders(warehouse.read("bronze_orders"), as_of, warehouse.read("silver_orders"))
+def load_silver_orders(warehouse: Warehouse, as_of: _dt.datetime, bronze_rows: DataFrame | None = None) -> int:
+    """Append new bronze orders (the stored bronze table by default) to silver, in monthly partitions."""
+    source = warehouse.read("bronze_orders") if bronze_rows is None else bronze_rows
+    rows = silver.silver_orders(source, as_of, warehouse.read("silver_orders"))
     return warehouse.append("silver_orders", by_order_month(rows), partition_by=["order_month"])
 
 
@@ -110,16 +111,16 @@ def upsert_silver_orders(warehouse: Warehouse, batch: DataFrame, as_of: _dt.date
     return warehouse.overwrite_partitions(table, merged, ["order_month"])
 
 
-def load_silver_customers(warehouse: Warehouse, as_of: _dt.datetime) -> int:
-    return warehouse.append(
-        "silver_customers",
-        silver.silver_customers(warehouse.read("bronze_customers"), as_of, warehouse.read("silver_customers")))
+def load_silver_customers(warehouse: Warehouse, as_of: _dt.datetime, bronze_rows: DataFrame | None = None) -> int:
+    source = warehouse.read("bronze_customers") if bronze_rows is None else bronze_rows
+    return warehouse.append("silver_customers",
+                            silver.silver_customers(source, as_of, warehouse.read("silver_customers")))
 
 
-def load_silver_products(warehouse: Warehouse, as_of: _dt.datetime) -> int:
-    return warehouse.append(
-        "silver_products",
-        silver.silver_products(warehouse.read("bronze_products"), as_of, warehouse.read("silver_products")))
+def load_silver_products(warehouse: Warehouse, as_of: _dt.datetime, bronze_rows: DataFrame | None = None) -> int:
+    source = warehouse.read("bronze_products") if bronze_rows is None else bronze_rows
+    return warehouse.append("silver_products",
+                            silver.silver_products(source, as_of, warehouse.read("silver_products")))
 
 
 def read_silver_orders(warehouse: Warehouse) -> DataFrame | None:
@@ -157,24 +158,21 @@ def quarantine_orders(spark: SparkSession, source_dir: str, as_of: _dt.datetime
 
 
 def silver_orders(spark: SparkSession, source_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Bronze then silver orders into empty tables; returns the silver table."""
+    """New silver orders from a first bronze load of the extract, appended to an empty silver table."""
     wh = new_warehouse(spark, "silver")
-    load_bronze_orders(wh, read_source(spark, source_dir, "shop_orders"), as_of)
-    load_silver_orders(wh, as_of)
+    load_silver_orders(wh, as_of, Layers(spark, source_dir, as_of).bronze_orders)
     return read_silver_orders(wh)
 
 
 def silver_customers(spark: SparkSession, source_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     wh = new_warehouse(spark, "silver")
-    load_bronze_customers(wh, read_source(spark, source_dir, "shop_customers"), as_of)
-    load_silver_customers(wh, as_of)
+    load_silver_customers(wh, as_of, Layers(spark, source_dir, as_of).bronze_customers)
     return wh.read("silver_customers")
 
 
 def silver_products(spark: SparkSession, source_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     wh = new_warehouse(spark, "silver")
-    load_bronze_products(wh, read_source(spark, source_dir, "shop_products"), as_of)
-    load_silver_products(wh, as_of)
+    load_silver_products(wh, as_of, Layers(spark, source_dir, as_of).bronze_products)
     return wh.read("silver_products")
 
 

@@ -334,3 +334,32 @@ SELECT coalesce(a.field, b.field) AS field,
        type_a, type_b
 FROM a FULL OUTER JOIN b ON a.field = b.field
 """
+
+# shop_products columns with their Spark type names, in table order.
+_PRODUCT_TYPES = (
+    ("id", "bigint"), ("name", "string"), ("description", "string"), ("sku", "string"),
+    ("price", "decimal(18,2)"), ("sale_price", "decimal(18,2)"), ("cost_price", "decimal(18,2)"),
+    ("quantity", "int"), ("status", "string"), ("type", "string"), ("weight", "double"),
+    ("weight_unit", "string"), ("unlimited_quantity", "boolean"), ("with_tax", "boolean"),
+    ("is_taxable", "boolean"), ("require_shipping", "boolean"), ("images", "array<string>"),
+    ("categories", "array<struct<id:bigint,name:string>>"), ("options", "string"), ("metadata_title", "string"),
+    ("metadata_description", "string"), ("created_at", "string"), ("updated_at", "string"),
+    ("fetched_at", "timestamp_ntz"),
+)
+_NUMERIC_TYPE_NAMES = ("bigint", "int", "double", "decimal(18,2)", "boolean")
+
+
+def _profile_column_sql(column: str, type_name: str) -> str:
+    value = f"CAST(CAST({column} AS INTEGER) AS DOUBLE)" if type_name == "boolean" else f"CAST({column} AS DOUBLE)"
+    numeric = type_name in _NUMERIC_TYPE_NAMES
+    stats = (f"avg({value}) AS mean, stddev_samp({value}) AS std, min({value}) AS min, max({value}) AS max"
+             if numeric else
+             "CAST(NULL AS DOUBLE) AS mean, CAST(NULL AS DOUBLE) AS std, CAST(NULL AS DOUBLE) AS min, "
+             "CAST(NULL AS DOUBLE) AS max")
+    return (f"SELECT '{column}' AS column_name, '{type_name}' AS data_type, count(*) AS row_count, "
+            f"count(*) - count({column}) AS null_count, "
+            f"CASE WHEN count(*) > 0 THEN (count(*) - count({column})) * 100.0 / count(*) END AS null_pct, "
+            f"count(DISTINCT {column}) AS distinct_count, {stats} FROM shop_products")
+
+
+PROFILE_SQL = "\nUNION ALL\n".join(_profile_column_sql(c, t) for c, t in _PRODUCT_TYPES)

@@ -108,6 +108,7 @@ OPERATION_CASES = {
     "batch_validation_report": (checks.batch_validation_report, checks.BATCH_VALIDATION_REPORT_SQL),
     "validate_contract": (checks.validate_contract, checks.VALIDATE_CONTRACT_SQL),
     "null_cells": (checks.null_cells, checks.NULL_CELLS_SQL),
+    "profile": (checks.profile, checks.PROFILE_SQL),
     "schema_drift": (checks.schema_drift, checks.SCHEMA_DRIFT_SQL),
     "load_health": (operations.load_health, operations.LOAD_HEALTH_SQL),
     "late_arrivals": (operations.late_arrivals, operations.LATE_ARRIVALS_SQL),

@@ -41,8 +41,10 @@ def assign_keys(df: DataFrame, key: str, order_by: Sequence[str], start_after: i
     """
     spark = df.sparkSession
     shared_work_dir(spark)
-    n_parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
-    ordered = df.repartitionByRange(n_parts, *order_by).sortWithinPartitions(*order_by).checkpoint(eager=True)
+    # No fixed partition count: adaptive execution sizes the range partitions
+    # to the data (a handful of rows makes one partition), and the checkpoint
+    # then fixes them.
+    ordered = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by).checkpoint(eager=True)
     positioned = ordered.select(
         "*",
         F.spark_partition_id().alias("_part"),

@@ -83,9 +83,8 @@ def by_order_month(rows: DataFrame) -> DataFrame:
     Each task then writes a few contiguous month folders instead of one file
     per month, and a busy month is still spread over many tasks.
     """
-    n = max(1, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
     return (rows.withColumn("order_month", maintenance.order_day_partition(F.col("order_date")))
-            .repartitionByRange(n, "order_date", "order_id"))
+            .repartitionByRange("order_date", "order_id"))
 
 
 def load_silver_orders(warehouse: Warehouse, as_of: _dt.datetime, bronze_rows: DataFrame | None = None) -> int:

@@ -99,10 +99,9 @@ def write_fact_orders(warehouse: Warehouse, rows: DataFrame) -> int:
     Range partitioning on (date key, customer key) spreads a busy month over
     many tasks, and each task writes a few contiguous month folders.
     """
-    n = max(1, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
     laid_out = (
         rows.withColumn("order_month", facts.order_month(F.col("order_date_key")))
-        .repartitionByRange(n, "order_date_key", "customer_key")
+        .repartitionByRange("order_date_key", "customer_key")
         .sortWithinPartitions("order_date_key", "customer_key")
     )
     return warehouse.append("fact_orders", laid_out, partition_by=["order_month"])

@@ -45,6 +45,21 @@ def new_warehouse(spark: SparkSession, label: str = "warehouse") -> "Warehouse":
     return Warehouse(spark, f"{shared_work_dir(spark)}/{label}-{uuid.uuid4().hex}")
 
 
+def scratch_table(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once to a new folder under the shared work folder, and read back.
+
+    Cuts lineage: later steps read finished files, which survive the loss of
+    any executor and give every retry the same rows. The folder is deleted
+    when the application ends.
+    """
+    spark = df.sparkSession
+    path = f"{shared_work_dir(spark)}/scratch/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 class Warehouse:
     """Tables stored as Parquet folders under one root."""
 

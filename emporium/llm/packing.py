@@ -16,17 +16,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emporium.llm.ranks import total_before
 from emporium.llm.tokens import encoder, shipped_tokenizer, tokenizer_path
 from emporium.sources.files import read_source, scratch_table
 
 WINDOW = 2048
 END_ID = 1
-# Slices in which the pieces of one length are numbered, so that a length
-# shared by a large part of the corpus is spread over many tasks.
-SLICES = 256
 
 
 def pieces(docs: DataFrame, tokenizer: str, window: int = WINDOW, end_id: int = END_ID) -> DataFrame:
@@ -111,27 +109,6 @@ def plan_sequences(counts: np.ndarray) -> np.ndarray:
     return np.array(sorted(rows), dtype=np.int64).reshape(-1, 5)
 
 
-def numbered(found: DataFrame) -> DataFrame:
-    """Adds ``number``: 0, 1, 2 ... within each length.
-
-    Pieces are numbered inside hashed slices, and each slice starts where the
-    ones before it end, so no task holds all pieces of a common length.
-    """
-    order = ["doc_id", "start", "ids_crc32"]
-    sliced = found.withColumn("slice", F.pmod(F.xxhash64(*order), F.lit(SLICES)))
-    before = Window.partitionBy("length").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (
-        sliced.groupBy("length", "slice").count()
-        .select("length", "slice", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("slice_start"))
-    )
-    inside = F.row_number().over(Window.partitionBy("length", "slice").orderBy(*order))
-    return (
-        sliced.withColumn("inside", inside).join(starts, ["length", "slice"])
-        .withColumn("number", F.col("slice_start") + F.col("inside") - 1)
-        .drop("slice", "slice_start", "inside")
-    )
-
-
 def pack(docs: DataFrame, tokenizer: str, window: int = WINDOW, end_id: int = END_ID) -> DataFrame:
     """Packs all documents into sequences of at most ``window`` tokens.
 
@@ -159,7 +136,8 @@ def pack(docs: DataFrame, tokenizer: str, window: int = WINDOW, end_id: int = EN
             columns += [pa.array(sequence[row] + turn), pa.array(offset[row] + slot * length)]
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    return numbered(found).mapInArrow(place, ", ".join(f"{n} long" for n in names))
+    numbered = total_before(found, ["length"], ["doc_id", "start", "ids_crc32"], F.lit(1), "number")
+    return numbered.mapInArrow(place, ", ".join(f"{n} long" for n in names))
 
 
 def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:

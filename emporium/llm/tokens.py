@@ -10,13 +10,17 @@ every text anew.
 from __future__ import annotations
 
 import os
+from array import array
+from collections.abc import Callable
 from functools import lru_cache
 
+import pandas as pd
 from pyspark import Broadcast
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
-# Words whose ids a worker keeps; it starts anew beyond that.
-CACHED_WORDS = 500_000
+# Words whose ids a worker keeps, in about 0.5 GB; it starts anew beyond that.
+CACHED_WORDS = 1_500_000
 
 
 def tokenizer_path(name: str = "word_bpe_49k.json") -> str:
@@ -30,6 +34,18 @@ def shipped_tokenizer(spark: SparkSession, path: str) -> Broadcast:
         return spark.sparkContext.broadcast(file.read())
 
 
+def token_counts(spark: SparkSession, path: str) -> Callable[[str], Column]:
+    """A column function: number of tokens of a text, 0 for a null one."""
+    definition = shipped_tokenizer(spark, path)
+
+    @F.pandas_udf("long")
+    def count(texts: pd.Series) -> pd.Series:
+        encode = encoder(definition.value).encode
+        return pd.Series([len(encode(text)) // 4 for text in texts], dtype="int64")
+
+    return count
+
+
 @lru_cache(maxsize=1)
 def encoder(definition: str) -> "Encoder":
     """This worker's encoder; a reused worker keeps the words it knows."""
@@ -70,7 +86,7 @@ class Encoder:
         new = list(words.difference(self.known))
         found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
         for word, encoding in zip(new, found):
-            self.known[word] = b"".join([i.to_bytes(4, "little") for i in encoding.ids])
+            self.known[word] = array("I", encoding.ids).tobytes()
 
 
 def _folded(text: str) -> bytes:

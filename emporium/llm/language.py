@@ -9,14 +9,14 @@ finds much harder than the texts it was calibrated on is marked as rejected.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emporium.sources.files import read_source
@@ -219,27 +219,25 @@ def calibrate(model: LanguageModel, held_back: DataFrame) -> LanguageModel:
     return model
 
 
-def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Adds lang_pred, score (0 to 1) and rejected to documents, from their whole text alone.
+def predictor(spark: SparkSession, model: LanguageModel) -> Callable[[str], Column]:
+    """A column function: lang_pred, score (0 to 1) and rejected of a whole text.
 
     A null text or one without a letter is ``und`` with score 0 and rejected.
-    Columns of ``docs`` with one of the new names are replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang_pred string, score double, rejected boolean")
     def predict(texts: pd.Series) -> pd.DataFrame:
         found = [shared.value.predict(text) for text in texts]
         return pd.DataFrame(found, columns=["lang_pred", "score", "rejected"])
 
-    kept = [c for c in docs.columns if c not in ("lang_pred", "score", "rejected")]
-    return docs.withColumn("_found", predict("text")).select(*kept, "_found.*")
+    return predict
 
 
 def in_known_language(docs: DataFrame) -> DataFrame:
-    """The documents that a model learned from their own labels does not reject."""
-    found = identify(docs.withColumn("_text", F.col("text")), learn_languages(docs))
-    return found.where(~F.col("rejected")).select(*docs.columns)
+    """The documents in a language that the table's own labels teach; the others are rejected."""
+    predict = predictor(docs.sparkSession, learn_languages(docs))
+    return docs.where(~predict("text")["rejected"])
 
 
 def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -247,6 +245,5 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = read_source(spark, source_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     model = learn_languages(docs.where(~held_out))
-    return identify(docs.select("doc_id", "text"), model).select(
-        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected"
-    )
+    found = docs.select("doc_id", held_out.alias("held_out"), predictor(spark, model)("text").alias("found"))
+    return found.select("doc_id", "held_out", "found.*")

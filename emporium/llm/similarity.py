@@ -10,9 +10,10 @@ pass all of them before sets are compared:
 2. By frequency, rarest first, among the documents left. Only documents that
    share one of their rarest tokens are candidates.
 
-In a large group of near copies almost every pair would be a candidate. So the
-documents are first compared with the most typical one that they share a token with, which links nearly all
-of them; further pairs are only formed between documents not yet connected.
+In a large group of near copies almost every pair would be a candidate. So each
+document is first compared with the most typical one that it shares a rare token with;
+the documents of one typical one are a family. Links within a family are then
+found in blocks, and pairs are only formed between documents that are neither connected nor of one family.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,6 +32,8 @@ from emporium.sources.files import read_source, scratch_table
 WORDS = 5
 # Similarity of linked sets, as a percentage.
 LEAST_PERCENT = 80
+# Sets of a family that a task holds at a time.
+FAMILY_BLOCK = 2048
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 # A random number for each byte (none for white space) and for each place in a word.
@@ -71,9 +75,9 @@ def prefix_length(n: int) -> int:
 def _first_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The first tokens of each document under both hash orders, each token once a batch.
 
-    Rows with a token: doc_id is the only document of the batch that has it, else null.
-    Rows of documents: n_shingles, shared (first tokens that another document of the batch has).
-    A token that many documents have thus makes one row a batch.
+    Rows of tokens: doc_id is the only document of the batch that has it, else null. A token
+    that many documents have thus makes one row a batch. Rows of documents: n_shingles, shared
+    (first tokens that another document of the batch has) and a hash in place of the token.
     """
     for batch in batches:
         sets = [shingles(text.as_py()) for text in batch["text"]]
@@ -89,7 +93,8 @@ def _first_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         none = pa.nulls(len(tokens), pa.int64())
         yield pa.RecordBatch.from_arrays([pa.array(tokens.view(np.int64)), alone, none, none], names=FIRST_NAMES)
         sizes = pa.array([len(s) for s in sets], pa.int64())
-        yield pa.RecordBatch.from_arrays([pa.nulls(len(sets), pa.int64()), ids, sizes, pa.array(shared)], names=FIRST_NAMES)
+        spread = _mixed(ids.fill_null(0).to_numpy().astype(np.uint64)).view(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(spread), ids, sizes, pa.array(shared)], names=FIRST_NAMES)
 
 
 FIRST_NAMES = ["token", "doc_id", "n_shingles", "shared"]
@@ -102,9 +107,7 @@ def profiles(docs: DataFrame) -> DataFrame:
     0.8p among its own first ones, whichever of the two sets is larger.
     """
     first = docs.mapInArrow(_first_tokens, ", ".join(f"{n} long" for n in FIRST_NAMES))
-    # Rows of documents have no token; their id spreads them over tasks.
-    key = F.coalesce("token", F.xxhash64("doc_id"))
-    others = F.count("token").over(Window.partitionBy(key)) > 1
+    others = F.count("*").over(Window.partitionBy("token")) > 1
     counted = first.withColumn("shared", F.coalesce("shared", others.cast("long"))).where("doc_id IS NOT NULL")
     totals = counted.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"), F.sum("shared").alias("shared"))
     length = _prefix_column("n_shingles")
@@ -177,19 +180,69 @@ def links_between(sets: DataFrame) -> DataFrame:
     hubs = rare.groupBy("token").agg(F.min(typical).alias("hub")).select("token", "hub.*")
     meets = rare.alias("x").join(hubs.alias("y"), "token").where((F.col("x.doc_id") != F.col("y.doc_id")) & _possible("x", "y"))
     offers = meets.groupBy(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).agg(F.min("share").alias("share"))
-    nearest = offers.groupBy("a").agg(F.min_by("b", F.struct("share", "b")).alias("b"))
+    nearest = scratch_table(offers.groupBy("a").agg(F.min_by("b", F.struct("share", "b")).alias("b")), "nearest")
     found = scratch_table(verified(nearest, sets), "found")
 
     groups = connected_components(found).withColumnRenamed("node", "doc_id")
-    named = rare.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    sizes = named.groupBy("token", "component").count()
-    main = sizes.groupBy("token").agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("parts"))
-    split = scratch_table(named.join(main.where("parts > 1"), "token"), "split")
+    family = nearest.select(F.col("a").alias("doc_id"), F.col("b").alias("family"))
+    placed = sets.join(family, "doc_id", "left").join(groups, "doc_id", "left").select(
+        "doc_id", F.coalesce("family", "doc_id").alias("family"), F.coalesce("component", "doc_id").alias("component"), "tokens")
+    placed = scratch_table(placed, "placed")
+    return found.union(links_within_families(placed)).union(verified(pairs_across_families(rare, placed.drop("tokens")), sets))
+
+
+def _main_component(rows: DataFrame, group: str) -> DataFrame:
+    """The largest component of each group that has several: group, main."""
+    sizes = rows.groupBy(group, "component").count()
+    main = F.max_by("component", F.struct("count", "component")).alias("main")
+    return sizes.groupBy(group).agg(main, F.count("*").alias("parts")).where("parts > 1").drop("parts")
+
+
+def pairs_across_families(rare: DataFrame, placed: DataFrame) -> DataFrame:
+    """Candidates (a, b): they share a rare token, but neither a family nor a component."""
+    named = rare.join(placed, "doc_id")
+    split = scratch_table(named.join(_main_component(named, "token"), "token"), "split")
     x, y = split.where("component <> main").alias("x"), split.alias("y")
-    apart = (F.col("x.token") == F.col("y.token")) & (F.col("x.component") != F.col("y.component"))
+    apart = (F.col("x.component") != F.col("y.component")) & (F.col("x.family") != F.col("y.family"))
     once = (F.col("y.component") == F.col("y.main")) | (F.col("x.doc_id") < F.col("y.doc_id"))
-    rest = x.join(y, apart & once & _possible("x", "y")).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
-    return found.union(verified(rest, sets))
+    pairs = x.join(y, (F.col("x.token") == F.col("y.token")) & apart & once & _possible("x", "y"))
+    return pairs.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
+
+
+def links_within_families(placed: DataFrame) -> DataFrame:
+    """Links (a, b) between the components of each family: sets compared with the same typical one.
+
+    Whatever is not in the family's main component meets all its sets, block by
+    block; only links leave a task.
+    """
+    main = _main_component(placed, "family")
+    rows = placed.join(main, "family")
+    blocks = F.ceil(F.count("*") / FAMILY_BLOCK).cast("int").alias("blocks")
+    parts = rows.groupBy("family").agg(blocks)
+    rows = rows.join(parts, "family")
+    stored = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
+    asking = rows.where("component <> main").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+
+    def compare(members: pd.DataFrame, askers: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        if len(members):
+            sizes = members["tokens"].map(len).to_numpy()
+            tokens, owner = np.concatenate(members["tokens"].to_list()), np.repeat(np.arange(len(members)), sizes)
+            order = np.argsort(tokens, kind="stable")
+            tokens, owner = tokens[order], owner[order]
+            ids, components = members["doc_id"].to_numpy(), members["component"].to_numpy()
+            for doc_id, component, own in zip(askers["doc_id"], askers["component"], askers["tokens"]):
+                begin, end = np.searchsorted(tokens, own), np.searchsorted(tokens, own, side="right")
+                met = np.repeat(begin - np.concatenate(([0], np.cumsum(end - begin)[:-1])), end - begin) + np.arange((end - begin).sum())
+                common = np.bincount(owner[met], minlength=len(members))
+                near = (100 * common >= LEAST_PERCENT * (sizes + len(own) - common)) & (components != component)
+                _, one = np.unique(components[near], return_index=True)  # one link to each component is enough
+                found += [(doc_id, b) for b in ids[near][one]]
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    keys, columns = ["family", "block"], ["family", "block", "doc_id", "component", "tokens"]
+    asking = asking.select(*[F.col(c).alias(c) for c in columns])  # new columns, apart from the stored ones
+    return stored.select(*columns).groupBy(*keys).cogroup(asking.groupBy(*keys)).applyInPandas(compare, "a long, b long")
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emporium.sources.files import read_source
+from emporium.sources.files import read_source, scratch_table
 
 UNKNOWN = "und"
 ORDER = 4
@@ -175,7 +175,8 @@ def learn_languages(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMENT
     pick = F.xxhash64(F.lit("sample"), "doc_id")
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(pick, "doc_id"))
     usable = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang")
-    chosen = usable.withColumn("rank", rank).where(F.col("rank") <= sample_documents)
+    # Stored, so that its small size is known and the texts are not shuffled to meet it.
+    chosen = scratch_table(usable.withColumn("rank", rank).where(F.col("rank") <= sample_documents), "sample")
     sample = labelled.select("doc_id", "text").join(chosen, "doc_id")
     counts = (
         sample.where("rank % 5 != 0").select("lang", "text").mapInArrow(_gram_counts, "lang string, gram string, n long")

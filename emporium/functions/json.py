@@ -55,10 +55,15 @@ def is_json_integer(value) -> Column:
     return t.isin(*_INTEGER_TYPES) | t.rlike(r"^DECIMAL\(\d+,0\)$")
 
 
-def integer_at(v, path: str) -> Column:
-    """bigint at ``path`` when the value is a JSON integer, else NULL."""
+def integer_at(v, path: str, text) -> Column:
+    """bigint at ``path`` when the value is a JSON integer, else NULL.
+
+    ``text`` is the text that ``v`` was parsed from: a variant drops trailing
+    zeros, so only the text tells 5.0 from 5.
+    """
     value = field(v, path)
-    return F.when(is_json_integer(value), F.try_variant_get(value, "$", "bigint"))
+    written = F.get_json_object(_col(text), path).rlike(r"\A-?\d+\z")
+    return F.when(is_json_integer(value) & written, F.try_variant_get(value, "$", "bigint"))
 
 
 def string_at(v, path: str) -> Column:

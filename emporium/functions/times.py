@@ -15,13 +15,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # 'YYYY-MM-DD HH:MM:SS' with a space or 'T', optional fraction, optional 'Z'.
-API_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z?$"
+API_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z?\z"
 # 'YYYY-MM-DD HH:MM:SS' with a space or 'T', no fraction or zone.
-PLAIN_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}$"
+PLAIN_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}\z"
 # Exact 'YYYY-MM-DD'.
-ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
-# 'YYYY-MM-DD' optionally followed by 'T' or a space and anything after it.
-DATE_PREFIX_PATTERN = r"^(\d{4}-\d{2}-\d{2})([T ].*)?$"
+ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
+# 'YYYY-MM-DD' optionally followed by 'T' or a space and a time of day.
+DATE_PREFIX_PATTERN = r"^(\d{4}-\d{2}-\d{2})([T ]\d{1,2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})?)?\z"
 
 # Expiration sentinel of open dimension versions.
 END_OF_TIME = _dt.datetime(9999, 12, 31, 0, 0, 0)

@@ -89,17 +89,28 @@ def replay(dead_letters: DataFrame, source: str, entity_type: str, max_attempts:
     )
 
 
+# Fields of an order record besides those that a replay checks.
+ORDER_RECORD_FIELDS = """
+    reference_id string, customer_name string, customer_email string, customer_mobile string,
+    amount decimal(18,2), discount_amount decimal(18,2), tax_amount decimal(18,2), shipping_cost decimal(18,2),
+    currency string, payment_method string, shipping_method string,
+    shipping_address struct<address:string,city:string,country:string,postal_code:string>,
+    items array<struct<product_id:bigint,quantity:int,price:decimal(18,2),total:decimal(18,2)>>,
+    coupon_code string, notes string, updated_at string
+"""
+
+
 def replayed_orders(outcomes: DataFrame) -> DataFrame:
-    """Order rows rebuilt from replayed letters, typed like the fetched order records."""
+    """Order rows rebuilt from every field of replayed letters, typed like the fetched order records."""
     v = J.parse(F.col("record"))
     return outcomes.filter(F.col("outcome") == "replayed").select(
-        J.integer_at(v, "$.id").alias("id"),
-        J.integer_at(v, "$.customer_id").alias("customer_id"),
+        J.integer_at(v, "$.id", "record").alias("id"),
+        J.integer_at(v, "$.customer_id", "record").alias("customer_id"),
         J.string_at(v, "$.status").alias("status"),
         J.money_at(v, "$.total_amount").alias("total_amount"),
         J.scalar_text_at(v, "$.created_at").alias("created_at"),
-        "letter_id",
-    )
+        "letter_id", F.from_json("record", ORDER_RECORD_FIELDS).alias("rest"),
+    ).select("*", "rest.*").drop("rest")
 
 
 def queue_after_replay(dead_letters: DataFrame, outcomes: DataFrame) -> DataFrame:

@@ -1,18 +1,16 @@
 """Keeping one row per key, and selecting rows not yet loaded.
 
-"First per key" is an aggregation, not a window: ``min_by`` per column with
-one shared ordering. The aggregation combines map-side, so a key that holds a
-large share of all rows is reduced inside every input partition before the
-shuffle instead of landing whole in one task; and because every column is
-its own aggregate, Catalyst drops the ones a query never reads, so the scan
-below reads only the needed columns.
+"First per key" is ``row_number() = 1`` over one shared ordering. Spark recognises
+that filter and keeps only the first row of each key in every input partition
+before the shuffle, so a key that holds a large share of all rows does not land
+whole in one task, and columns that a query never reads are not shuffled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -24,23 +22,11 @@ def nulls_last(c) -> list[Column]:
 
 def _pick(df: DataFrame, keys: Sequence[str], order: Sequence, first: bool, order_is_unique: bool) -> DataFrame:
     terms = [F.col(c) if isinstance(c, str) else c for c in order]
-    others = [c for c in df.columns if c not in keys]
-    if order_is_unique:
-        # One small ordering struct shared by per-column aggregates: columns a
-        # query never reads are pruned, down to the scan.
-        ordering = F.struct(*terms)
-        chooser = F.min_by if first else F.max_by
-        picked = df.groupBy(*keys).agg(*[chooser(F.col(c), ordering).alias(c) for c in others])
-        return picked.select(*df.columns)
-    # Ties on the ordering are broken by the remaining columns in table order,
-    # NULLs last, so the winner is one whole row: the extreme of one struct
-    # holding the ordering and the row.
-    fields = [t.alias(f"_o{i}") for i, t in enumerate(terms)]
-    for i, c in enumerate(others):
-        fields += [F.col(c).isNull().alias(f"_n{i}"), F.col(c).alias(c)]
-    extreme = F.min if first else F.max
-    picked = df.groupBy(*keys).agg(extreme(F.struct(*fields)).alias("_w"))
-    return picked.select(*[F.col(c) if c in keys else F.col(f"_w.{c}").alias(c) for c in df.columns])
+    if not order_is_unique:
+        # Ties are broken by the remaining columns in table order, NULLs after every value.
+        terms += [term for c in df.columns if c not in keys for term in nulls_last(c)]
+    ranked = Window.partitionBy(*keys).orderBy(*[t.asc() if first else t.desc() for t in terms])
+    return df.withColumn("_rank", F.row_number().over(ranked)).where("_rank = 1").drop("_rank")
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence, order_is_unique: bool = False) -> DataFrame:

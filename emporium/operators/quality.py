@@ -202,6 +202,13 @@ def profile(df: DataFrame) -> DataFrame:
     )
 
 
+def _hashable(field) -> F.Column:
+    """The column itself, or the JSON text of a nested one: a hash of the values alone would skip NULLs inside it."""
+    if isinstance(field.dataType, (T.StructType, T.ArrayType, T.MapType)):
+        return F.to_json(F.col(field.name), {"ignoreNullFields": "false"})
+    return F.col(field.name)
+
+
 def approx_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per column: exact NULL count and a HyperLogLog distinct estimate (no sampling).
 
@@ -212,7 +219,7 @@ def approx_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     """
     fields = list(df.schema.fields)
     pairs = df.select(F.explode(F.array(*[
-        F.struct(F.lit(i).alias("i"), F.when(F.col(f.name).isNotNull(), F.xxhash64(F.col(f.name))).alias("h"))
+        F.struct(F.lit(i).alias("i"), F.when(F.col(f.name).isNotNull(), F.xxhash64(_hashable(f))).alias("h"))
         for i, f in enumerate(fields)
     ])).alias("p")).select("p.i", "p.h")
     estimates = pairs.groupBy("i").agg(F.approx_count_distinct("h", rsd).cast("double").alias("approx_distinct"))

@@ -2,7 +2,7 @@
 
 Column expressions cover every built-in transformation; these hooks exist
 for code a user brings. A Python record function runs in Arrow batches via
-``mapInPandas`` with per-record error capture, so one bad record becomes an
+``mapInArrow`` with per-record error capture, so one bad record becomes an
 error row instead of failing the task.
 """
 
@@ -11,10 +11,11 @@ from __future__ import annotations
 import sys
 from collections.abc import Callable, Iterator, Mapping, Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 
 def map_records(df: DataFrame, fn: Callable[[dict], dict], output_schema: str,
@@ -29,20 +30,21 @@ def map_records(df: DataFrame, fn: Callable[[dict], dict], output_schema: str,
     schema = T.StructType([*key_fields, *out_struct.fields, T.StructField("error", T.StringType())])
     out_names = [f.name for f in out_struct.fields]
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    arrow_schema = to_arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for record in batch.to_dict("records"):
-                clean = {k: (None if _is_missing(v) else v) for k, v in record.items()}
+            for record in batch.to_pylist():
                 base = {k: record[k] for k in key}
                 try:
-                    result = fn(clean)
+                    result = fn(dict(record))
                     rows.append({**base, **{n: result.get(n) for n in out_names}, "error": None})
                 except Exception as exc:
                     rows.append({**base, **{n: None for n in out_names}, "error": f"{type(exc).__name__}: {exc}"})
-            yield pd.DataFrame(rows, columns=[f.name for f in schema.fields])
+            yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
 
-    return df.mapInPandas(run, schema)
+    return df.mapInArrow(run, schema)
 
 
 def ship_by_value(*functions) -> None:
@@ -53,13 +55,6 @@ def ship_by_value(*functions) -> None:
             cloudpickle.register_pickle_by_value(module)
 
 
-def _is_missing(v) -> bool:
-    try:
-        return bool(pd.isna(v))
-    except (TypeError, ValueError):
-        return False
-
-
 def run_sql_steps(spark: SparkSession, steps: Sequence[tuple[str, str, Mapping]],
                   views: Mapping[str, DataFrame]) -> DataFrame:
     """Run named, parameterised SQL steps in order; stop at the first failure.
@@ -81,5 +76,5 @@ def run_sql_steps(spark: SparkSession, steps: Sequence[tuple[str, str, Mapping]]
             report.append((name, "ok", result.count(), None))
         except Exception as exc:
             failed = True
-            report.append((name, "failed", None, str(exc).splitlines()[0][:500]))
+            report.append((name, "failed", None, str(exc)))
     return spark.createDataFrame(report, "step string, status string, rows bigint, error string")

@@ -62,7 +62,7 @@ def shred_raw_orders(raw: DataFrame) -> DataFrame:
     v = J.parse(F.col("raw_data"))
     return first.select(
         "order_id",
-        J.integer_at(v, "$.customer.id").alias("customer_id"),
+        J.integer_at(v, "$.customer.id", "raw_data").alias("customer_id"),
         parse_date_prefix(J.string_at(v, "$.created_at")).alias("order_date"),
         J.money_at(v, "$.total.amount").alias("total_amount"),
         J.string_at(v, "$.status").alias("status"),

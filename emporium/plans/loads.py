@@ -107,7 +107,8 @@ def upsert_silver_orders(warehouse: Warehouse, batch: DataFrame, as_of: _dt.date
     if stored is None:
         return warehouse.append(table, updates, partition_by=["order_month"])
     merged = maintenance.merged_partitions(stored, updates, "order_id", "order_month")
-    return warehouse.overwrite_partitions(table, merged, ["order_month"])
+    touched = maintenance.touched_partitions(stored, updates, "order_id", "order_month")
+    return warehouse.overwrite_partitions(table, merged, "order_month", touched)
 
 
 def load_silver_customers(warehouse: Warehouse, as_of: _dt.datetime, bronze_rows: DataFrame | None = None) -> int:
@@ -211,7 +212,8 @@ def reload_day(warehouse: Warehouse, day: _dt.date, as_of: _dt.datetime) -> int:
     day_col = F.lit(day.isoformat()).cast("date")
     rebuilt = silver.clean_orders(bronze_rows.filter(F.to_date("created_at") == day_col), as_of)
     month = maintenance.reload_partition_rows(warehouse.read("silver_orders"), rebuilt, day)
-    return warehouse.overwrite_partitions("silver_orders", month, ["order_month"])
+    touched = warehouse.spark.range(1).select(F.lit(day.year * 100 + day.month).alias("order_month"))
+    return warehouse.overwrite_partitions("silver_orders", month, "order_month", touched)
 
 
 def fact_orders_flat(spark: SparkSession, source_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:

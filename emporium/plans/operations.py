@@ -95,20 +95,8 @@ def replay_dead_letters(spark: SparkSession, source_dir: str, as_of: _dt.datetim
     outcomes = wh.stage(deadletters.replay(letters, source, entity_type, max_attempts))[0]
     replayed = deadletters.replayed_orders(outcomes)
     rows = replayed.select(
-        "id", F.lit(None).cast("string").alias("reference_id"), "status", "customer_id",
-        *[F.lit(None).cast(t).alias(c) for c, t in (
-            ("customer_name", "string"), ("customer_email", "string"), ("customer_mobile", "string"),
-            ("amount", "decimal(18,2)"), ("discount_amount", "decimal(18,2)"), ("tax_amount", "decimal(18,2)"),
-            ("shipping_cost", "decimal(18,2)"))],
-        "total_amount",
-        *[F.lit(None).cast(t).alias(c) for c, t in (
-            ("currency", "string"), ("payment_method", "string"), ("shipping_method", "string"),
-            ("shipping_address", "struct<address:string,city:string,country:string,postal_code:string>"),
-            ("items", "array<struct<product_id:bigint,quantity:int,price:decimal(18,2),total:decimal(18,2)>>"),
-            ("coupon_code", "string"), ("notes", "string"))],
-        "created_at", F.lit(None).cast("string").alias("updated_at"),
-        F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz").alias("fetched_at"),
-        F.lit(0).alias("page"), F.lit(0).alias("pos"), "letter_id",
+        "*", F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz").alias("fetched_at"),
+        F.lit(0).alias("page"), F.lit(0).alias("pos"),
     )
     new_bronze, _ = bronze_orders(rows, as_of, wh.read("bronze_orders"), arrival=("fetched_at", "letter_id"))
     wh.append("bronze_orders", new_bronze)
@@ -120,8 +108,9 @@ def export_dead_letters_json(spark: SparkSession, source_dir: str, as_of: _dt.da
     """Write the dead letters as JSON lines (nulls kept) and read them back with the table schema."""
     folder = f"{shared_work_dir(spark)}/dead-letters-json-{uuid.uuid4().hex}"
     letters = read_source(spark, source_dir, "dead_letters")
-    letters.write.option("ignoreNullFields", "false").json(folder)
-    return spark.read.schema(DEAD_LETTER_SCHEMA).json(folder)
+    exact = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    letters.write.options(ignoreNullFields="false", **exact).json(folder)
+    return spark.read.schema(DEAD_LETTER_SCHEMA).options(**exact).json(folder)
 
 
 def request_stats(spark: SparkSession, source_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:

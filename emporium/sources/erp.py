@@ -52,7 +52,7 @@ def bronze_lines(erp_order_lines: DataFrame) -> DataFrame:
 def silver_orders(headers: DataFrame) -> DataFrame:
     """One row per ERP order from its latest read, with short names and typed values."""
     latest = keep_last(headers.drop("raw_data"), ["order_id"], ["extracted_at"])
-    store_id = F.when(F.col("store_order_id").rlike(r"^[+-]?\d+$"), F.col("store_order_id").try_cast("bigint"))
+    store_id = F.when(F.col("store_order_id").rlike(r"^[+-]?\d+\z"), F.col("store_order_id").try_cast("bigint"))
     return latest.select(
         "order_id", "order_name",
         F.to_date("date_order").alias("order_date"),

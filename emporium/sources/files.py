@@ -108,15 +108,23 @@ class Warehouse:
         writer.parquet(self.path(name))
         return n
 
-    def overwrite_partitions(self, name: str, df: DataFrame, partition_by: list[str]) -> int:
-        """Overwrite only the partitions present in ``df``; other partitions stay."""
+    def overwrite_partitions(self, name: str, df: DataFrame, column: str, touched: DataFrame) -> int:
+        """Overwrite the partitions in ``touched`` (values of ``column``) with ``df``; other partitions stay.
+
+        A touched partition without rows in ``df`` is left empty.
+        """
         staged, n = self.stage(df)
+        held = staged.select(F.col(column).alias("_held")).distinct()
+        emptied = touched.select(column).distinct().join(held, F.col(column).eqNullSafe(F.col("_held")), "left_anti").collect()
         (
             staged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partition_by)
+            .partitionBy(column)
             .parquet(self.path(name))
         )
+        for (value,) in emptied:
+            folder = f"{column}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
+            staged.drop(column).limit(0).write.mode("overwrite").parquet(f"{self.path(name)}/{folder}")
         return n
 
     def stage(self, df: DataFrame) -> tuple[DataFrame, int]:

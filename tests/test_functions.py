@@ -111,7 +111,7 @@ def test_json_types_and_absent_keys(spark):
             '{bad']
     v = J.parse(F.col("v"))
     df = one_col(spark, rows).select(
-        J.integer_at(v, "$.id"), J.money_at(v, "$.total.amount"), J.is_absent(v, "$.total.currency"),
+        J.integer_at(v, "$.id", "v"), J.money_at(v, "$.total.amount"), J.is_absent(v, "$.total.currency"),
         J.array_length_at(v, "$.items"))
     got = [tuple(r) for r in df.collect()]
     assert got[0][0] == 12 and float(got[0][1]) == 12.35 and got[0][2] is False and got[0][3] == 2

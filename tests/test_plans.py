@@ -51,4 +51,4 @@ def test_sales_overview_scan_is_pruned_and_filtered(spark, sf_dir):
 
 def test_record_hook_is_the_only_python(spark, sf_dir):
     plan = physical_plan(runs.map_records(spark, sf_dir))
-    assert "MapInPandas" in plan
+    assert "MapInArrow" in plan

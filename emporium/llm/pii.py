@@ -54,6 +54,10 @@ KINDS = (
 NOT_PERSONAL = "version|order|invoice|isbn|serial|example"
 
 
+# A decimal number up to 255; leading zeros do not count.
+_BYTE = "0*+(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9][0-9]?)?"
+
+
 def _digits(hit: Column) -> Column:
     return F.regexp_replace(hit, "[^0-9]", "")
 
@@ -74,8 +78,7 @@ def _confirmed(kind: str, hit: Column) -> Column:
     """Whether a proposed span passes the checks of its kind."""
     length = F.length(_digits(hit))
     if kind == "ip":
-        return hit.rlike(r"\A0*+(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(\.0*+(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])){3}\z") | (
-            hit.rlike(r"\A[0.]*\z"))
+        return hit.rlike(rf"\A{_BYTE}(\.{_BYTE}){{3}}\z")
     if kind == "card":
         return length.between(16, 19) & F.call_function("luhn_check", _digits(hit))
     if kind == "short_card":

@@ -109,23 +109,30 @@ def spans_of(kind: Kind, text: Column) -> Column:
     """
     between = F.split(text, kind.pattern, -1)
     hits = F.regexp_extract_all(text, F.lit(kind.pattern), 0)
-    parts = F.transform(hits, lambda hit, i: F.struct(
-        hit.alias("hit"), F.get(between, i).alias("before"), F.get(between, i + 1).alias("after")))
+    # Zipped, so that each array is made once and not anew for every match.
+    following = F.slice(between, F.lit(2), F.length(text) + 1)
+    parts = F.arrays_zip(between.alias("before"), hits.alias("hit"), following.alias("after"))
 
     def add(state: Column, part: Column) -> Column:
         start = state["end"] + F.length(part["before"])
         end = start + F.length(part["hit"])
         score = _score(kind, part["before"], part["after"])
-        fits = _confirmed(kind.name, part["hit"])
+        fits = F.coalesce(_confirmed(kind.name, part["hit"]), F.lit(False)) & part["hit"].isNotNull()
         if not kind.always:
             fits = fits & (score >= LEAST_SCORE)
-        span = F.struct(F.lit(kind.name).alias("kind"), start.alias("start"), end.alias("end"), score.alias("score"))
-        spans = F.when(fits, F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
-        return F.struct(end.cast("int").alias("end"), spans.cast(SPANS).alias("spans"))
-
+        span = F.when(fits, F.concat_ws(":", start, end, score, F.lit(","))).otherwise("")
+        return F.struct(end.alias("end"), F.concat(state["spans"], span).alias("spans"))
+
+    def read(span: Column) -> Column:
+        number = F.split(span, ":")
+        return F.struct(F.lit(kind.name).alias("kind"), number[0].cast("int").alias("start"),
+                        number[1].cast("int").alias("end"), number[2].cast("double").alias("score"))
+
+    # Spark copies the state at each step, so the spans are gathered as text.
+    start = F.struct(F.lit(0).alias("end"), F.lit("").alias("spans"))
+    gathered = F.split(F.aggregate(parts, start, add, lambda state: state["spans"]), ",")
+    found = F.transform(F.filter(gathered, lambda span: span != ""), read).cast(SPANS)
     none = F.array().cast(SPANS)
-    start = F.struct(F.lit(0).alias("end"), none.alias("spans"))
-    found = F.aggregate(parts, start, add, lambda state: state["spans"])
     return F.when(text.rlike(kind.hint), found).otherwise(none)
 
 

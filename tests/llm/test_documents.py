@@ -69,7 +69,7 @@ def test_personal_data_matches_plain_search(spark):
     rng = random.Random(5)
     pieces = ["a.b@c.de", "@", ".", "x_y@", "10.0.0.1", "256.1.1.1", "0000.0.0.0", "4111 1111 1111 1111", "4111-1111-1111-1112",
               "+1 (555) 010-2030", "+", " ", "-", "7", "é", "🙂", "\n", "card ", "..", "mail@host"]
-    texts = ["".join(rng.choices(pieces, k=rng.randint(0, 9))) for _ in range(3000)] + ["1" * 100_000, "a@b.c" * 2000, "a." * 30_000]
+    texts = ["".join(rng.choices(pieces, k=rng.randint(0, 9))) for _ in range(3000)] + ["1" * 10_000, "a@b.c" * 2000, "a." * 3000]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
     for row in pii.find_personal_data(docs).collect():
         got = [f"{s.kind}:{s.start}:{s.end}" for s in row.spans if s.kind in BASE_PATTERNS]

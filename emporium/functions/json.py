@@ -9,7 +9,7 @@ absent key from an explicit ``null``, and a number from numeric text.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,8 +21,14 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _accept_repeated_keys() -> None:
+    """Repeated keys are valid JSON; by default Spark's variant readers reject the whole text."""
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse(c) -> Column:
-    """Text -> variant; malformed or NULL text -> NULL."""
+    """Text -> variant; malformed or NULL text -> NULL. Of repeated keys the last one counts."""
+    _accept_repeated_keys()
     return F.try_parse_json(_col(c))
 
 
@@ -96,6 +102,7 @@ def array_length_at(v, path: str) -> Column:
 
 def top_level(c) -> Column:
     """map<key, variant> of a JSON object's top-level members; NULL when not an object."""
+    _accept_repeated_keys()
     return F.from_json(_col(c), "map<string,variant>")
 
 

@@ -235,20 +235,6 @@ def approx_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def reconcile(spark: SparkSession, bronze: int, silver: int, gold: int, ratio_floor: float = 0.9) -> DataFrame:
-    """Retention checks between layer row counts."""
-    rows = [
-        ("bronze_not_empty", bronze, bronze, None if bronze == 0 else 1.0, bronze > 0),
-        ("silver_retention", bronze, silver, None if bronze == 0 else silver / bronze,
-         bronze > 0 and silver >= ratio_floor * bronze),
-        ("gold_retention", silver, gold, None if silver == 0 else gold / silver,
-         silver > 0 and gold >= ratio_floor * silver),
-    ]
-    return spark.createDataFrame(
-        rows, "check_name string, left_count bigint, right_count bigint, ratio double, passed boolean"
-    )
-
-
 def reconcile_frames(bronze: DataFrame, silver: DataFrame, gold: DataFrame, ratio_floor: float = 0.9) -> DataFrame:
     """Retention checks computed from three tables without collecting (one row per check)."""
     counts = one_row(

@@ -11,7 +11,8 @@ from emporium.operators import quality
 from emporium.operators.marts import one_row
 from emporium.plans.common import AS_OF_SQL, DEFAULT_AS_OF, SILVER_LAYER_SQL, Layers, api_time_sql
 from emporium.plans.intake import LANDED_RECORDS_SQL
-from emporium.plans.star import build_star
+from emporium.plans.runs import layer_retention, load_stages
+from emporium.plans.star import STAR_LAYER_SQL
 from emporium.sources import pages
 from emporium.sources.files import new_warehouse, read_source
 
@@ -95,10 +96,8 @@ def check_constraints(spark: SparkSession, source_dir: str, as_of: _dt.datetime
 
 
 def reconcile_layers(spark: SparkSession, source_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Order retention from bronze to silver to the gold fact."""
-    star = build_star(spark, source_dir, as_of)
-    layers = star.layers
-    return quality.reconcile_frames(layers.bronze_orders, layers.silver_orders, star.fact_order_rows)
+    """Order retention from bronze to silver to the gold fact, counted in the tables that a load stored."""
+    return layer_retention(load_stages(spark, source_dir, as_of, ["fact_orders"]))
 
 
 def validate_payloads(spark: SparkSession, source_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -120,39 +119,37 @@ def schema_drift(spark: SparkSession, source_dir: str, as_of: _dt.datetime = DEF
 
 
 def warehouse_stats(spark: SparkSession, source_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """One row of layer row counts and the silver order amount total and mean."""
-    star = build_star(spark, source_dir, as_of)
-    layers = star.layers
+    """One row of stored row counts per layer, and the silver order amount total and mean."""
+    warehouse = load_stages(spark, source_dir, as_of, ["fact_orders", "dim_products"])
 
-    def rows(df: DataFrame, name: str) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias(name))
+    def rows(table: str, name: str) -> DataFrame:
+        return warehouse.read(table).agg(F.count(F.lit(1)).alias(name))
 
-    amounts = layers.silver_orders.agg(
+    amounts = warehouse.read("silver_orders").agg(
         F.coalesce(F.sum("subtotal_amount"), F.lit(0)).cast("decimal(28,2)").alias("total_sales"),
         F.coalesce(F.try_divide(F.sum("subtotal_amount").cast("double"), F.count("subtotal_amount")), F.lit(0.0)).alias("avg_order_value"),
     )
     return one_row(
-        rows(layers.bronze_orders, "bronze_orders"), rows(layers.bronze_customers, "bronze_customers"),
-        rows(layers.bronze_products, "bronze_products"), rows(layers.silver_orders, "silver_orders"),
-        rows(layers.silver_customers, "silver_customers"), rows(layers.silver_products, "silver_products"),
-        rows(star.dim_customers, "gold_dim_customers"), rows(star.dim_products, "gold_dim_products"),
-        rows(star.fact_order_rows, "gold_fact_orders"), amounts,
+        rows("bronze_orders", "bronze_orders"), rows("bronze_customers", "bronze_customers"),
+        rows("bronze_products", "bronze_products"), rows("silver_orders", "silver_orders"),
+        rows("silver_customers", "silver_customers"), rows("silver_products", "silver_products"),
+        rows("dim_customers", "gold_dim_customers"), rows("dim_products", "gold_dim_products"),
+        rows("fact_orders", "gold_fact_orders"), amounts,
     )
 
 
 def layer_freshness(spark: SparkSession, source_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Row count and latest load time of the order table of each layer."""
-    star = build_star(spark, source_dir, as_of)
-    layers = star.layers
+    """Row count and latest load time of the stored order table of each layer."""
+    warehouse = load_stages(spark, source_dir, as_of, ["fact_orders"])
 
-    def layer(df: DataFrame, label: str, ts: str) -> DataFrame:
-        return df.agg(F.max(ts).alias("last_load"), F.count(F.lit(1)).alias("record_count")).select(
+    def layer(table: str, label: str, ts: str) -> DataFrame:
+        return warehouse.read(table).agg(F.max(ts).alias("last_load"), F.count(F.lit(1)).alias("record_count")).select(
             F.lit(label).alias("layer"), "last_load", "record_count")
 
     return (
-        layer(layers.bronze_orders, "Bronze Orders", "loaded_at")
-        .unionByName(layer(layers.silver_orders, "Silver Orders", "processed_at"))
-        .unionByName(layer(star.fact_order_rows, "Gold Fact Orders", "loaded_at"))
+        layer("bronze_orders", "Bronze Orders", "loaded_at")
+        .unionByName(layer("silver_orders", "Silver Orders", "processed_at"))
+        .unionByName(layer("fact_orders", "Gold Fact Orders", "loaded_at"))
     )
 
 
@@ -226,25 +223,25 @@ SELECT (SELECT max(loaded_at) FROM bronze_orders) AS latest_bronze_load,
        (SELECT max(processed_at) FROM silver_orders) AS latest_silver_load
 """
 
-LAYER_FRESHNESS_SQL = SILVER_LAYER_SQL + f"""
+LAYER_FRESHNESS_SQL = STAR_LAYER_SQL + """
 SELECT 'Bronze Orders' AS layer, max(loaded_at) AS last_load, count(*) AS record_count FROM bronze_orders
 UNION ALL SELECT 'Silver Orders', max(processed_at), count(*) FROM silver_orders
-UNION ALL SELECT 'Gold Fact Orders', CASE WHEN count(*) > 0 THEN {AS_OF_SQL} END, count(*) FROM silver_orders
+UNION ALL SELECT 'Gold Fact Orders', max(loaded_at), count(*) FROM fact_orders
 """
 
-WAREHOUSE_STATS_SQL = SILVER_LAYER_SQL + """
+WAREHOUSE_STATS_SQL = STAR_LAYER_SQL + """
 SELECT (SELECT count(*) FROM bronze_orders) AS bronze_orders, (SELECT count(*) FROM bronze_customers) AS bronze_customers,
        (SELECT count(*) FROM bronze_products) AS bronze_products, (SELECT count(*) FROM silver_orders) AS silver_orders,
        (SELECT count(*) FROM silver_customers) AS silver_customers, (SELECT count(*) FROM silver_products) AS silver_products,
-       (SELECT count(*) FROM silver_customers) AS gold_dim_customers, (SELECT count(*) FROM silver_products) AS gold_dim_products,
-       (SELECT count(*) FROM silver_orders) AS gold_fact_orders,
+       (SELECT count(*) FROM dim_customers) AS gold_dim_customers, (SELECT count(*) FROM dim_products) AS gold_dim_products,
+       (SELECT count(*) FROM fact_orders) AS gold_fact_orders,
        (SELECT coalesce(sum(subtotal_amount), 0) FROM silver_orders) AS total_sales,
        (SELECT coalesce(avg(subtotal_amount), 0) FROM silver_orders) AS avg_order_value
 """
 
-RECONCILE_LAYERS_SQL = SILVER_LAYER_SQL + """
+RECONCILE_LAYERS_SQL = STAR_LAYER_SQL + """
 , c AS (SELECT (SELECT count(*) FROM bronze_orders) AS b, (SELECT count(*) FROM silver_orders) AS s,
-               (SELECT count(*) FROM silver_orders) AS g)
+               (SELECT count(*) FROM fact_orders) AS g)
 SELECT 'bronze_not_empty' AS check_name, b AS left_count, b AS right_count,
        CASE WHEN b > 0 THEN 1.0 END AS ratio, b > 0 AS passed FROM c
 UNION ALL SELECT 'silver_retention', b, s, CASE WHEN b > 0 THEN s / b END, b > 0 AND s >= 0.9 * b FROM c

@@ -7,9 +7,12 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.operators import dimensions, facts, history
+from emporium.operators import dimensions, history
 from emporium.plans.common import DEFAULT_AS_OF, Layers, strip_sql
-from emporium.plans.star import CALENDAR_YEARS, STAR_LAYER_SQL, build_star, load_star, rows_written_report
+from emporium.plans.runs import load_stages
+from emporium.plans.star import (
+    CALENDAR_YEARS, STAR_LAYER_SQL, build_star, load_star, read_fact_orders, rows_written_report,
+)
 from emporium.sources.files import new_warehouse, read_source
 
 
@@ -25,9 +28,7 @@ def dim_date(spark: SparkSession, source_dir: str, as_of: _dt.datetime = DEFAULT
     The calendar uses no extract rows; it is written first by the gold load
     and skipped once populated.
     """
-    wh = new_warehouse(spark, "gold")
-    load_star(wh, Layers(spark, source_dir, as_of), as_of)
-    return wh.read("dim_date")
+    return load_stages(spark, source_dir, as_of, ["dim_date"]).read("dim_date")
 
 
 def dim_customers(spark: SparkSession, source_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -48,10 +49,7 @@ def dim_shipping_method(spark: SparkSession, source_dir: str, as_of: _dt.datetim
 
 def fact_orders(spark: SparkSession, source_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Order facts written partitioned by order month into an empty gold table, read back."""
-    wh = new_warehouse(spark, "gold")
-    layers = Layers(spark, source_dir, as_of)
-    load_star(wh, layers, as_of)
-    return wh.read("fact_orders").select(*facts.FACT_ORDER_COLUMNS)
+    return read_fact_orders(load_stages(spark, source_dir, as_of, ["fact_orders"]))
 
 
 def fact_order_items(spark: SparkSession, source_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:

@@ -91,6 +91,25 @@ def _daily_stage(warehouse: Warehouse, spark: SparkSession, source_dir: str, sta
     raise ValueError(f"unknown stage: {stage!r}")
 
 
+def load_stages(spark: SparkSession, source_dir: str, as_of: _dt.datetime, wanted: Sequence[str]) -> Warehouse:
+    """A new warehouse holding the tables of the ``wanted`` stages and of all stages they read from."""
+    needed = set(wanted)
+    for stage, reads in reversed(DAILY_STAGES):
+        if stage in needed:
+            needed.update(reads)
+    warehouse = new_warehouse(spark, "layers")
+    for stage, _ in DAILY_STAGES:
+        if stage in needed:
+            _daily_stage(warehouse, spark, source_dir, stage, as_of)
+    return warehouse
+
+
+def layer_retention(warehouse: Warehouse) -> DataFrame:
+    """Retention checks over the order tables that a warehouse holds."""
+    return quality.reconcile_frames(warehouse.read("bronze_orders"), loads.read_silver_orders(warehouse),
+                                    read_fact_orders(warehouse))
+
+
 def run_daily_load(warehouse: Warehouse, source_dir: str, as_of: _dt.datetime,
                    prefix: str = "emporium") -> list[tuple[str, int | None, str]]:
     """Run every stage in order; a failed stage stops only the stages that read from it.
@@ -116,9 +135,7 @@ def run_daily_load(warehouse: Warehouse, source_dir: str, as_of: _dt.datetime,
     if all(s == "ok" for s in status.values()):
         catalog.create_layers(warehouse, prefix)
         catalog.publish_views(spark, as_of.date().isoformat(), prefix, count_rows=False)
-        checks = quality.reconcile_frames(warehouse.read("bronze_orders"), loads.read_silver_orders(warehouse),
-                                          read_fact_orders(warehouse))
-        failed = checks.filter(~F.col("passed")).select("check_name").collect()
+        failed = layer_retention(warehouse).filter(~F.col("passed")).select("check_name").collect()
         if failed:
             raise RuntimeError(f"layer reconciliation failed: {[r.check_name for r in failed]}")
     return report
@@ -158,20 +175,13 @@ def raw_daily_summary(silver_raw: DataFrame, as_of: _dt.datetime) -> DataFrame:
 
 
 def create_layers(spark: SparkSession, source_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Create the layer databases over a freshly loaded warehouse and report required tables."""
-    wh = new_warehouse(spark, "layers")
-    layers = Layers(spark, source_dir, as_of)
-    loads.load_bronze_orders(wh, layers.source("shop_orders"), as_of)
-    loads.load_silver_orders(wh, as_of)
-    return catalog.create_layers(wh)
+    """Load every required table, name them in the layer databases, and report which exist."""
+    return catalog.create_layers(load_stages(spark, source_dir, as_of, ["fact_orders", "dim_products"]))
 
 
 def publish_views(spark: SparkSession, source_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Load silver, register it, and (re)define the four BI views; row count per view."""
-    wh = new_warehouse(spark, "views")
-    for stage in ("bronze_orders", "bronze_customers", "bronze_products",
-                  "silver_orders", "silver_customers", "silver_products"):
-        _daily_stage(wh, spark, source_dir, stage, as_of)
+    wh = load_stages(spark, source_dir, as_of, ["silver_orders", "silver_customers", "silver_products"])
     catalog.create_layers(wh)
     return catalog.publish_views(spark, as_of.date().isoformat())
 

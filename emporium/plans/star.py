@@ -14,7 +14,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.functions.times import ts_literal
 from emporium.operators import dimensions, facts
 from emporium.plans.common import AS_OF_SQL, DEFAULT_AS_OF, SILVER_LAYER_SQL, Layers
 from emporium.sources.files import Warehouse
@@ -76,11 +75,6 @@ class Star:
     def item_lines_with_product_keys(self) -> DataFrame:
         return facts.with_product_keys(self.item_lines, self.dim_products)
 
-    @cached_property
-    def fact_order_rows(self) -> DataFrame:
-        """The order fact's rows before any key is resolved: one per new silver order."""
-        return self.layers.silver_orders.withColumn("loaded_at", ts_literal(self.as_of))
-
     @cached_property
     def orders_with_customer_keys(self) -> DataFrame:
         """Silver orders with customer_key and order_date_key as the order fact resolves them."""

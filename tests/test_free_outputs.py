@@ -34,5 +34,4 @@ def test_split_documents_match_brute_force(spark, odd_dir):
 
 def test_create_layers_reports_required_tables(spark, sf_dir):
     report = {(r.layer, r.table_name): r.exists for r in runs.create_layers(spark, sf_dir).collect()}
-    assert report[("bronze", "bronze_orders")] and report[("silver", "silver_orders")]
-    assert not report[("gold", "fact_orders")]
+    assert len(report) == 9 and all(report.values())

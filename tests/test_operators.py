@@ -166,9 +166,12 @@ def test_profile_of_small_frame(spark):
 
 
 def test_reconcile_thresholds(spark):
-    ok = {r.check_name: r.passed for r in quality.reconcile(spark, 100, 90, 90).collect()}
-    low = {r.check_name: r.passed for r in quality.reconcile(spark, 100, 89, 89).collect()}
-    assert ok["silver_retention"] and not low["silver_retention"]
+    def passed(*rows: int) -> dict[str, bool]:
+        return {r.check_name: r.passed for r in quality.reconcile_frames(*map(spark.range, rows)).collect()}
+
+    assert all(passed(100, 90, 81).values())
+    assert passed(100, 89, 80) == {"bronze_not_empty": True, "silver_retention": False, "gold_retention": False}
+    assert not any(passed(0, 0, 0).values())
 
 
 def test_watermark_rate_and_windows(spark):

@@ -12,7 +12,9 @@ from emporium.operators import deadletters
 from emporium.operators.dedupe import keep_first, keep_last
 from emporium.operators.quality import approx_profile
 from emporium.operators.udf import map_records, run_sql_steps
+from emporium.plans.runs import layer_retention, load_stages
 from emporium.sources.files import new_warehouse
+from emporium.sources.pages import ingest_pages
 
 AS_OF = dt.datetime(2026, 7, 1)
 
@@ -65,3 +67,26 @@ def test_failed_sql_step_keeps_its_whole_error(spark):
 def test_profile_tells_nested_nulls_apart(spark):
     rows = spark.createDataFrame([(["a", None],), (["a"],)], "tags array<string>")
     assert approx_profile(rows).first().approx_distinct == 2.0
+
+
+def test_page_with_repeated_keys_keeps_its_records(spark):
+    more = '"pagination": {"hasMorePages": true}'
+    bodies = [
+        '{"data": [{"id": 1, "note": "old", "note": "new"}, {"id": 2}], ' + more + "}",
+        '{"data": [{"id": 3}',
+        '{"data": [{"id": 4}], "data": [{"id": 5}], "pagination": {"hasMorePages": false}}',
+        '{"data": [{"id": 6}], ' + more + "}",
+    ]
+    rows = [("shop", "orders", 1, page, AS_OF, 200, body) for page, body in enumerate(bodies)]
+    pages = spark.createDataFrame(
+        rows, "source string, entity string, run_id bigint, page int, fetched_at timestamp_ntz, http_status int, body string")
+    found = ingest_pages(pages).orderBy("page", "pos").select("page", "pos", "record").collect()
+    assert [tuple(r) for r in found] == [(0, 0, '{"id":1,"note":"new"}'), (0, 1, '{"id":2}'), (2, 0, '{"id":5}')]
+
+
+def test_lost_gold_rows_fail_the_layer_check(spark, sf_dir):
+    warehouse = load_stages(spark, sf_dir, AS_OF, ["fact_orders"])
+    assert all(r.passed for r in layer_retention(warehouse).collect())
+    warehouse.replace("fact_orders", warehouse.read("fact_orders").where("order_id % 2 = 0"), ["order_month"])
+    assert {r.check_name: r.passed for r in layer_retention(warehouse).collect()} == {
+        "bronze_not_empty": True, "silver_retention": True, "gold_retention": False}

@@ -33,6 +33,15 @@ def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.concatenate(parts) if parts else np.empty((0, len(b)))
 
 
+def possibly_nearer(queries: np.ndarray, vectors: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """Which vectors may be within each query's limit; one matrix product rules out most of the others.
+
+    The product rounds differently than :func:`distances`, so close calls stay in.
+    """
+    size = (queries**2).sum(axis=1)[:, None] + (vectors**2).sum(axis=1)[None]
+    return ~(size * (1 - 1e-9) - 2 * queries @ vectors.T > limits[:, None] ** 2)
+
+
 class VantageTree:
     """A tree over vectors; ``nearest`` searches it for many queries at once."""
 
@@ -73,8 +82,14 @@ class VantageTree:
             self._visit(outer, active[inside & open_], ids, queries, best, relax)
             self._visit(inner, active[~inside & open_], ids, queries, best, relax)
             return
-        found = distances(queries[active], self.vectors[node])
-        found[ids[active, None] == self.ids[node][None]] = np.inf
+        near = possibly_nearer(queries[active], self.vectors[node], best[0][active, -1])
+        near &= ids[active, None] != self.ids[node][None]
+        active, near = active[near.any(axis=1)], near[near.any(axis=1)]
+        if not len(active):
+            return
+        found = np.full(near.shape, np.inf)
+        query, vector = np.nonzero(near)
+        found[near] = np.sqrt(((queries[active[query]] - self.vectors[node[vector]]) ** 2).sum(axis=1))
         away = np.concatenate((best[0][active], found), axis=1)
         names = np.concatenate((best[1][active], np.broadcast_to(self.ids[node], found.shape)), axis=1)
         order = np.lexsort((names, away), axis=1)[:, : best[0].shape[1]]
@@ -89,7 +104,8 @@ def usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(numbers, lambda x: x != 0), F.lit(False))
 
 
-def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS, relax: float = 1.0) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS, relax: float = 1.0,
+                       shard_vectors: int = SHARD_VECTORS) -> DataFrame:
     """The ``k`` nearest rows of each row that ``is_query`` selects: query_id, rank, vec_id, score.
 
     ``vectors`` has vec_id and embedding. ``score`` is the Euclidean distance in
@@ -100,10 +116,11 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS
         F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"),
         F.size("embedding").alias("width"), F.coalesce(is_query, F.lit(False)).alias("is_query"))
     n, asked = rows.agg(F.count("*"), F.count_if("is_query")).first()
-    shards, blocks = -(-max(1, n) // SHARD_VECTORS), -(-max(1, asked) // QUERY_BLOCK)
+    shards, blocks = -(-max(1, n) // shard_vectors), -(-max(1, asked) // QUERY_BLOCK)
 
     def dealt(own: str, parts: int, other: str, copies: int) -> list[Column]:
-        part = F.pmod(F.xxhash64("vec_id"), F.lit(parts))
+        # An int like the exploded number: keys of different types would not meet in one task.
+        part = F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
         return [part.alias(own), F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias(other)]
 
     # Every block of queries meets every shard.

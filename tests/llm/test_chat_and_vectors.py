@@ -38,3 +38,15 @@ def test_neighbours_match_brute_force(spark):
         got = [r for r in found if r.query_id == q]
         assert [r.vec_id for r in got] == want.tolist() and np.allclose([r.score for r in got], away[want])
     assert vectors.nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_all_shards_are_searched_when_they_lie_in_different_tasks(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(600)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = vectors.nearest_neighbours(table, F.col("vec_id") % 100 == 50, k=4, shard_vectors=50).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    got = {(r.query_id, r["rank"]): r.vec_id for r in found}
+    assert got == {(q, n): q + step for q in range(50, 600, 100) for n, step in enumerate((-1, 1, -2, 2), 1)}

@@ -121,7 +121,8 @@ def read_documents(blocks: DataFrame) -> DataFrame:
                            pa.array(block["lengths"], pa.int64()), pa.array(texts, pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "start", "n_tokens", "ids"])
 
-    placed = blocks.join(shards, "shard").withColumn("start", F.col("start") + F.col("shard_start"))
+    # One row per written file: small enough to send to every task, so that the blocks stay where they are.
+    placed = blocks.join(F.broadcast(shards), "shard").withColumn("start", F.col("start") + F.col("shard_start"))
     return placed.select("start", "n_ids", "bits", "doc_ids", "lengths", "packed").mapInArrow(unpack, schema)
 
 

@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 # Words whose ids a worker keeps, in about 0.5 GB; it starts anew beyond that.
 CACHED_WORDS = 1_500_000
+# A word of one token, rare in texts.
+MARK = "~"
 
 
 def tokenizer_path(name: str = "word_bpe_49k.json") -> str:
@@ -61,6 +63,7 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[bytes, bytes] = {}
+        (self.mark,) = self._ids(MARK)
 
     def encode(self, text: str | None) -> bytes:
         """Ids of the whole text; a null or empty text has none."""
@@ -71,8 +74,8 @@ class Encoder:
         if None in ids:
             if len(self.known) > CACHED_WORDS:
                 self.known = {}
-            self._learn(set(words).difference(self.known))
-            ids = map(self.known.__getitem__, words)
+            self._learn({word for word, found in zip(words, ids) if found is None})
+            ids = [self.known[word] if found is None else found for word, found in zip(words, ids)]
         return b"".join(ids)
 
     def _learn(self, words: set[bytes]) -> None:
@@ -83,10 +86,20 @@ class Encoder:
             self.known[w] = self.known[w[:-1]] + self.known[w[-1:]]
 
     def _ask(self, words: set[bytes]) -> None:
+        # One text with a mark after each word takes half the time of a text per word.
         new = list(words.difference(self.known))
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        for word, encoding in zip(new, found):
-            self.known[word] = array("I", encoding.ids).tobytes()
+        ids = self._ids("".join(f"{w.decode()} {MARK} " for w in new))
+        ends = [i for i, found in enumerate(ids) if found == self.mark]
+        if len(ends) != len(new):  # some word holds the mark itself
+            self.known |= {w: self._ids(w.decode()).tobytes() for w in new}
+            return
+        begin = 0
+        for word, end in zip(new, ends):
+            self.known[word] = ids[begin:end].tobytes()
+            begin = end + 1
+
+    def _ids(self, text: str) -> array:
+        return array("I", self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
 
 
 def _folded(text: str) -> bytes:

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from emporium.llm import exact_dedup, language, mixing, packing, pii, quality, similarity, token_files
+from emporium.llm import exact_dedup, language, mixing, packing, pii, quality, similarity, token_files, tokens
 from emporium.sources.files import read_source, scratch_table
 
 
@@ -116,6 +116,14 @@ def test_fillings_are_as_close_as_any_choice():
         assert sum(n * k for n, k in chosen.items()) == max(sums) and all(k <= counts[n] for n, k in chosen.items())
 
 
+def test_words_are_encoded_as_in_their_text(tokenizer):
+    # Made-up texts with the mark between words, combining marks and words met before.
+    texts = ["a ~ b~c ~~ d", "~", "x\u0303~ \u0338~ \u212a", "a~ new1 new2 don't 12,5% \u0327c é.", "new1 b~c d. new3"]
+    with open(tokenizer, encoding="utf-8") as file:
+        known = tokens.Encoder(file.read())
+    assert [known.encode(t) for t in texts] == [encoded(tokenizer, t, 0)[:-4] for t in texts]
+
+
 def test_token_table_round_trip(odd_documents, tokenizer):
     blocks = scratch_table(token_files.token_blocks(odd_documents, tokenizer), "tokens")
     rows = sorted(token_files.read_documents(blocks).collect(), key=lambda r: r.start)

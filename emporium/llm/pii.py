@@ -1,8 +1,8 @@
 """Personal data in texts: where it is, and how sure that is.
 
 Patterns propose spans, checksums confirm the kinds that have one, and the words around a
-span raise or lower its score. E-mail addresses, IP addresses, payment cards and
-phone numbers that pass their checks are always reported; bank accounts and
+span raise or lower its score. E-mail addresses, IP addresses, payment cards,
+phone numbers and bank accounts that pass their checks are always reported;
 short card numbers only when their score is high enough.
 
 Every pattern is written so that it scans a text once: quantifiers never give
@@ -27,7 +27,9 @@ CONTEXT_CHARACTERS = 40
 class Kind:
     """A kind of personal data: its pattern, a text that rules it out if absent, and its scoring.
 
-    ``always`` spans are reported whatever their score is.
+    ``always`` spans are reported whatever their score is. A ``basic`` kind is counted on its
+    own, and its spans are what the pattern matches. The patterns of other kinds have the
+    span in a group that looks ahead, so it can end before or after the match.
     """
 
     name: str
@@ -36,8 +38,19 @@ class Kind:
     score: float
     context: str
     always: bool = True
-
-
+    basic: bool = True
+
+
+# Length of the bank account numbers (IBAN) of each country, the country code included.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+_ACCOUNT = "|".join(
+    rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?+[A-Z0-9]){{{length - 4}}}" for length, countries in ACCOUNT_LENGTHS.items())
 _MAIL = "A-Za-z0-9._%+-"
 KINDS = (
     Kind("email", rf"(?:\G|(?<![{_MAIL}]))[{_MAIL}]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "@", 0.9,
@@ -45,10 +58,10 @@ KINDS = (
     Kind("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}+", r"[0-9]\.[0-9]", 0.6, "ip|address|adresse|host|server|login"),
     Kind("card", r"[0-9](?:[ -]?+[0-9])++", "[0-9]", 0.8, "card|visa|karte|carte|tarjeta|payment"),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", r"\+[0-9]", 0.7, "phone|call|tel|mobile|mobil|fax"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?+[A-Z0-9]){11,30}+(?![A-Za-z0-9])", "[A-Z]{2}[0-9]{2}", 0.7,
-         "iban|account|bank|konto|compte|cuenta", False),
-    Kind("short_card", r"(?<![0-9])[0-9](?:[ -]?+[0-9])++", "[0-9]{3}", 0.3,
-         "card|visa|amex|karte|carte|tarjeta|payment", False),
+    Kind("iban", rf"(?<![A-Za-z0-9])(?=({_ACCOUNT})(?![A-Za-z0-9]))[A-Z]{{2}}[0-9]{{2}}", "[A-Z]{2}[0-9]{2}", 0.7,
+         "iban|account|bank|konto|compte|cuenta", basic=False),
+    Kind("short_card", r"(?<![0-9])(?=([0-9](?:[ -]?+[0-9]){12,14}(?![0-9]))?)[0-9](?:[ -]?+[0-9])++", "[0-9]{3}", 0.3,
+         "card|visa|amex|karte|carte|tarjeta|payment", always=False, basic=False),
 )
 # Words that make a number look like something else.
 NOT_PERSONAL = "version|order|invoice|isbn|serial|example"
@@ -74,6 +87,12 @@ def _bank_checksum(hit: Column) -> Column:
     return F.aggregate(moved, F.lit(0), add)
 
 
+def _short_card(digits: Column) -> Column:
+    """The longest card number of 13 to 15 digits that a run of digits starts with, else null; it ends where a group of digits does."""
+    starts = [F.regexp_extract(digits, rf"\A[0-9](?:[ -]?+[0-9]){{{n - 1}}}(?![0-9])", 0) for n in (15, 14, 13)]
+    return F.coalesce(*[F.when((start != "") & F.call_function("luhn_check", _digits(start)), start) for start in starts])
+
+
 def _confirmed(kind: str, hit: Column) -> Column:
     """Whether a proposed span passes the checks of its kind."""
     length = F.length(_digits(hit))
@@ -81,13 +100,11 @@ def _confirmed(kind: str, hit: Column) -> Column:
         return hit.rlike(rf"\A{_BYTE}(\.{_BYTE}){{3}}\z")
     if kind == "card":
         return length.between(16, 19) & F.call_function("luhn_check", _digits(hit))
-    if kind == "short_card":
-        return length.between(13, 15) & F.call_function("luhn_check", _digits(hit))
     if kind == "phone":
         return length.between(8, 15)
     if kind == "iban":
         return _bank_checksum(hit) == 1
-    return F.lit(True)
+    return hit.isNotNull()
 
 
 def _score(kind: Kind, before: Column, after: Column) -> Column:
@@ -111,17 +128,26 @@ def spans_of(kind: Kind, text: Column) -> Column:
     hits = F.regexp_extract_all(text, F.lit(kind.pattern), 0)
     # Zipped, so that each array is made once and not anew for every match.
     following = F.slice(between, F.lit(2), F.length(text) + 1)
-    parts = F.arrays_zip(between.alias("before"), hits.alias("hit"), following.alias("after"))
+    arrays = [between.alias("before"), hits.alias("hit"), following.alias("after")]
+    if not kind.basic:
+        ahead = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(1))
+        arrays.append((F.transform(ahead, _short_card) if kind.name == "short_card" else ahead).alias("ahead"))
+    parts = F.arrays_zip(*arrays)
 
     def add(state: Column, part: Column) -> Column:
         start = state["end"] + F.length(part["before"])
-        end = start + F.length(part["hit"])
-        score = _score(kind, part["before"], part["after"])
-        fits = F.coalesce(_confirmed(kind.name, part["hit"]), F.lit(False)) & part["hit"].isNotNull()
+        passed = start + F.length(part["hit"])
+        hit, end, after = part["hit"], passed, part["after"]
+        if not kind.basic:
+            hit = part["ahead"]
+            end = start + F.length(hit)
+            after = F.substring(after, F.greatest(end - passed, F.lit(0)) + 1, F.lit(CONTEXT_CHARACTERS))
+        score = _score(kind, part["before"], after)
+        fits = F.coalesce(_confirmed(kind.name, hit), F.lit(False)) & hit.isNotNull()
         if not kind.always:
             fits = fits & (score >= LEAST_SCORE)
         span = F.when(fits, F.concat_ws(":", start, end, score, F.lit(","))).otherwise("")
-        return F.struct(end.alias("end"), F.concat(state["spans"], span).alias("spans"))
+        return F.struct(passed.alias("end"), F.concat(state["spans"], span).alias("spans"))
 
     def read(span: Column) -> Column:
         number = F.split(span, ":")
@@ -162,7 +188,7 @@ def redacted(text: Column, spans: Column) -> Column:
 def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
     """Personal data of every document: counts per kind, and all spans as kind:start:end."""
     found = find_personal_data(read_source(spark, source_dir, "documents").select("doc_id", "text"))
-    base = [kind.name for kind in KINDS if kind.always]
+    base = [kind.name for kind in KINDS if kind.basic]
 
     def joined(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")

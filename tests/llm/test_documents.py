@@ -85,6 +85,25 @@ def test_added_kinds_need_their_checksum_and_context(spark):
     assert clean[0].text == "IBAN <iban>"
 
 
+def test_added_kinds_end_where_their_number_ends(spark):
+    # Published example numbers in made-up sentences, not real accounts.
+    texts = {
+        "Send it to DE89 3704 0044 0532 0130 00 Please": ["DE89 3704 0044 0532 0130 00"],
+        "IBAN DE89 3704 0044 0532 0130 00 BIC COBADEFFXXX": ["DE89 3704 0044 0532 0130 00"],
+        "invoice 7: GB29NWBK60161331926819 12 days": ["GB29NWBK60161331926819"],
+        "AT12 ABCD GB29 NWBK 6016 1331 9268 19, NO9386011117947": ["GB29 NWBK 6016 1331 9268 19", "NO9386011117947"],
+        "MT84MALT011000012345MTLCAST001S BE68 5390 0754 7034 7 A": ["MT84MALT011000012345MTLCAST001S", "BE68 5390 0754 7034"],
+        "DE89 3704 0044 0532 0130 01 BIC": [],
+        "amex 378282246310005 12/27": ["378282246310005"],
+        "card 3782-822463-10005 1 and visa 4222222222222 99 1": ["3782-822463-10005", "4222222222222"],
+        "order 41, card 30569309025904": ["30569309025904"],
+        "card 378282246310006 12/27, card 37828224631000512": [],
+    }
+    rows = pii.find_personal_data(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    found = {r.text: [r.text[s.start : s.end] for s in r.spans if s.kind in ("iban", "short_card")] for r in rows}
+    assert found == texts
+
+
 def test_packed_pieces_cover_every_id_once(odd_documents, tokenizer):
     rows = packing.pack(odd_documents, tokenizer, window=64).collect()
     texts = {r.doc_id: encoded(tokenizer, r.text, packing.END_ID) for r in odd_documents.collect()}

@@ -32,8 +32,9 @@ from emporium.sources.files import read_source, scratch_table
 WORDS = 5
 # Similarity of linked sets, as a percentage.
 LEAST_PERCENT = 80
-# Sets of a family that a task holds at a time.
+# Sets of a family that a task holds at a time on each side of a comparison, and the tokens in them.
 FAMILY_BLOCK = 2048
+FAMILY_BLOCK_TOKENS = 1 << 22
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 # A random number for each byte (none for white space) and for each place in a word.
@@ -209,19 +210,43 @@ def pairs_across_families(rare: DataFrame, placed: DataFrame) -> DataFrame:
     return pairs.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
 
 
+MEETING = ["family", "block", "asking_block"]
+
+
+def family_meetings(placed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All sets of the families with several components, and those outside the main component, which ask for links.
+
+    Both are split into blocks of bounded size, and each block of one side has a
+    copy for each block of the other: sets with equal ``MEETING`` columns meet, every pair once.
+    """
+    rows = placed.join(_main_component(placed, "family"), "family").withColumn("asks", F.col("component") != F.col("main"))
+
+    def blocks(chosen: Column) -> Column:
+        sets, tokens = F.count_if(chosen), F.sum(F.when(chosen, F.size("tokens")).otherwise(0))
+        return F.ceil(F.greatest(sets / FAMILY_BLOCK, tokens / FAMILY_BLOCK_TOKENS)).cast("int")
+
+    parts = rows.groupBy("family").agg(blocks(F.lit(True)).alias("blocks"), blocks(F.col("asks")).alias("asking_blocks"))
+    rows = rows.join(parts, "family")
+
+    def own(count: str) -> Column:
+        return F.pmod(F.xxhash64("doc_id"), F.col(count)).cast("int")
+
+    def each(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+    columns = [*MEETING, "doc_id", "component", "tokens"]
+    stored = rows.withColumn("block", own("blocks")).withColumn("asking_block", each("asking_blocks"))
+    asking = rows.where("asks").withColumn("block", each("blocks")).withColumn("asking_block", own("asking_blocks"))
+    return stored.select(*columns), asking.select(*[F.col(c).alias(c) for c in columns])  # new columns, apart from the stored ones
+
+
 def links_within_families(placed: DataFrame) -> DataFrame:
     """Links (a, b) between the components of each family: sets compared with the same typical one.
 
     Whatever is not in the family's main component meets all its sets, block by
     block; only links leave a task.
     """
-    main = _main_component(placed, "family")
-    rows = placed.join(main, "family")
-    blocks = F.ceil(F.count("*") / FAMILY_BLOCK).cast("int").alias("blocks")
-    parts = rows.groupBy("family").agg(blocks)
-    rows = rows.join(parts, "family")
-    stored = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
-    asking = rows.where("component <> main").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    stored, asking = family_meetings(placed)
 
     def compare(members: pd.DataFrame, askers: pd.DataFrame) -> pd.DataFrame:
         found = []
@@ -240,9 +265,7 @@ def links_within_families(placed: DataFrame) -> DataFrame:
                 found += [(doc_id, b) for b in ids[near][one]]
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    keys, columns = ["family", "block"], ["family", "block", "doc_id", "component", "tokens"]
-    asking = asking.select(*[F.col(c).alias(c) for c in columns])  # new columns, apart from the stored ones
-    return stored.select(*columns).groupBy(*keys).cogroup(asking.groupBy(*keys)).applyInPandas(compare, "a long, b long")
+    return stored.groupBy(*MEETING).cogroup(asking.groupBy(*MEETING)).applyInPandas(compare, "a long, b long")
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:

@@ -179,7 +179,21 @@ def plain_groups(docs: dict[int, str | None]) -> dict[int, tuple[int, int]]:
     return {i: (len(sets[i]), group[i]) for i in docs}
 
 
-def test_similar_groups_match_all_pairs(spark, odd_documents):
+@pytest.mark.parametrize("limit, value", [("FAMILY_BLOCK", 50), ("FAMILY_BLOCK_TOKENS", 150)])
+def test_large_families_meet_in_small_blocks(spark, monkeypatch, limit, value):
+    # A family of 600 sets of three tokens, none of them linked yet.
+    monkeypatch.setattr(similarity, limit, value)
+    placed = spark.range(600).selectExpr("id AS doc_id", "0L AS family", "id AS component", "array(id, id + 1, id + 2) AS tokens")
+    stored, asking = similarity.family_meetings(placed)
+    for side in (stored, asking):
+        assert max(r["count"] for r in side.groupBy(*similarity.MEETING).count().collect()) <= 100
+    pairs = stored.withColumnRenamed("doc_id", "met").join(asking, similarity.MEETING).select("met", "doc_id")
+    assert pairs.count() == pairs.distinct().count() == 600 * 599
+
+
+@pytest.mark.parametrize("block", [similarity.FAMILY_BLOCK, 9])
+def test_similar_groups_match_all_pairs(spark, odd_documents, monkeypatch, block):
+    monkeypatch.setattr(similarity, "FAMILY_BLOCK", block)
     # Random edits of a few made-up texts: many near copies, some just above or below the limit.
     rng = random.Random(9)
     docs = {r.doc_id: r.text for r in odd_documents.collect()}

@@ -72,6 +72,13 @@ def date_coverage(spark: SparkSession, source_dir: str, as_of: _dt.datetime = DE
     )
 
 
+def orders_outside_calendar(spark: SparkSession, source_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Order dates that the calendar dimension lacks, with their orders; a null date stands for orders without one."""
+    orders = Layers(spark, source_dir, as_of).silver_orders.groupBy(F.to_date("order_date").alias("full_date")).agg(
+        F.count(F.lit(1)).alias("orders"))
+    return orders.join(calendar(spark).select("full_date"), "full_date", "left_anti")
+
+
 def customer_history(spark: SparkSession, source_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     rows = history.cleaned_customer_rows(read_source(spark, source_dir, "shop_customers"), as_of)
     return history.scd2_history(rows)
@@ -114,6 +121,12 @@ SELECT DATE '2020-01-01' AS first_date, DATE '2030-12-31' AS last_date,
        datediff('day', DATE '2020-01-01', DATE '2030-12-31') + 1 AS days
 """
 
+ORDERS_OUTSIDE_CALENDAR_SQL = STAR_LAYER_SQL + """
+SELECT CAST(order_date AS DATE) AS full_date, count(*) AS orders FROM silver_orders
+WHERE order_date IS NULL OR CAST(order_date AS DATE) NOT BETWEEN DATE '2020-01-01' AND DATE '2030-12-31'
+GROUP BY 1
+"""
+
 GOLD_STAR_LOAD_SQL = STAR_LAYER_SQL + """
 SELECT 'dim_date' AS table_name, CAST(4018 AS BIGINT) AS rows_written
 UNION ALL SELECT 'dim_customers', count(*) FROM dim_customers

@@ -53,6 +53,7 @@ STAR_CASES = {
     "dim_shipping_method": (gold.dim_shipping_method, gold.DIM_SHIPPING_METHOD_SQL),
     "dim_date": (gold.dim_date, gold.DIM_DATE_SQL),
     "date_coverage": (gold.date_coverage, gold.DATE_COVERAGE_SQL),
+    "orders_outside_calendar": (gold.orders_outside_calendar, gold.ORDERS_OUTSIDE_CALENDAR_SQL),
     "fact_orders": (gold.fact_orders, gold.FACT_ORDERS_SQL),
     "fact_order_items": (gold.fact_order_items, gold.FACT_ORDER_ITEMS_SQL),
     "gold_star_load": (gold.gold_star_load, gold.GOLD_STAR_LOAD_SQL),

@@ -15,6 +15,9 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+# Deletes the shuffle files of a query as soon as it ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """One landed source table, ``<source_dir>/<name>.parquet``."""
@@ -49,12 +52,18 @@ def scratch_table(df: DataFrame, label: str) -> DataFrame:
     """``df`` written once to a new folder under the shared work folder, and read back.
 
     Cuts lineage: later steps read finished files, which survive the loss of
-    any executor and give every retry the same rows. The folder is deleted
-    when the application ends.
+    any executor and give every retry the same rows. The shuffle files of the
+    write are of no use afterwards and are deleted at once, the folder when
+    the application ends.
     """
     spark = df.sparkSession
     path = f"{shared_work_dir(spark)}/scratch/{label}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return spark.read.schema(df.schema).parquet(path)

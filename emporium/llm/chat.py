@@ -22,9 +22,15 @@ def _segment() -> Column:
     return F.floor(F.coalesce("turn", F.lit(-1)) / SEGMENT_TURNS)
 
 
+def _said(turns: DataFrame) -> DataFrame:
+    """The turns as they are rendered: a null role is "unknown", a null text empty; equal ones once."""
+    role, text = F.coalesce("role", F.lit("unknown")), F.coalesce("text", F.lit(""))
+    return turns.select("conv_id", "turn", role.alias("role"), text.alias("text")).distinct()
+
+
 def turn_prefixes(turns: DataFrame) -> DataFrame:
     """Every beginning of every conversation: conv_id, n (its turns), one, two (its hashes)."""
-    said = [F.coalesce("turn", F.lit(-1)), F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))]
+    said = [F.coalesce("turn", F.lit(-1)), F.col("role"), F.col("text")]
     hashed = turns.select(
         "conv_id", "turn", _segment().alias("segment"), F.lit(1).alias("n"),
         F.xxhash64(F.lit(1), *said).alias("one"), F.xxhash64(F.lit(2), *said).alias("two"),
@@ -60,24 +66,26 @@ def longest_conversations(turns: DataFrame) -> DataFrame:
 
 def render_turn(role: Column, text: Column) -> Column:
     """One turn between role and end marks; marks inside a text are broken up, so that it cannot pose as a turn."""
-    plain = F.replace(F.coalesce(text, F.lit("")), F.lit("<|"), F.lit("< |"))
-    return F.concat(F.lit("<|"), F.coalesce(role, F.lit("unknown")), F.lit("|>\n"), plain, F.lit("<|end|>\n"))
+    plain = F.replace(text, F.lit("<|"), F.lit("< |"))
+    return F.concat(F.lit("<|"), role, F.lit("|>\n"), plain, F.lit("<|end|>\n"))
 
 
 def format_conversations(turns: DataFrame) -> DataFrame:
-    """Renders the conversations that are no part of another: conv_id, segment, n_turns, copies, text.
+    """Renders the conversations that are no part of another: conv_id, n_turns, copies, text.
 
     Turns are ordered by number, then role and text; one logged twice counts
-    once, and a null number comes first. A conversation makes one row for
-    each range of 1,024 turn numbers, in the order of ``segment``. Rows without conv_id form
-    one conversation. A null text is empty, a null role "unknown"; other columns are ignored.
+    once, and a null number comes first. Rows without conv_id form one conversation. A null
+    text is empty, a null role "unknown"; other columns are ignored.
     """
+    turns = _said(turns)
     kept = longest_conversations(turns).select(F.col("conv_id").alias("owner"), "copies")
     said = turns.select("conv_id", _segment().alias("segment"), F.struct("turn", "role", "text").alias("said"))
     rows = said.join(kept, F.col("conv_id").eqNullSafe(F.col("owner")))
-    spoken = rows.groupBy("conv_id", "segment", "copies").agg(F.array_sort(F.collect_set("said")).alias("said"))
+    spoken = rows.groupBy("conv_id", "copies", "segment").agg(F.array_sort(F.collect_list("said")).alias("said"))
     text = F.array_join(F.transform("said", lambda turn: render_turn(turn["role"], turn["text"])), "")
-    return spoken.select("conv_id", "segment", F.size("said").alias("n_turns"), "copies", text.alias("text"))
+    parts = spoken.select("conv_id", "copies", F.size("said").alias("n"), F.struct("segment", text.alias("text")).alias("part"))
+    whole = F.array_join(F.array_sort(F.collect_list("part"))["text"], "").alias("text")
+    return parts.groupBy("conv_id", "copies").agg(F.sum("n").alias("n_turns"), whole).select("conv_id", "n_turns", "copies", "text")
 
 
 def formatted_conversations(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -91,8 +91,12 @@ def output_pieces(docs: DataFrame, seed: int = 1) -> DataFrame:
 
 
 def _join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["doc_id", "form", "text"]
     document, facts, parts = None, (), []
+
+    def rows(done: list[tuple]) -> pa.RecordBatch:
+        types = [pa.int64(), pa.string(), pa.string()]
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*done), types)], names=["doc_id", "form", "text"])
+
     for batch in batches:
         done = []
         for owner, doc_id, form, piece in zip(*(batch[c].to_pylist() for c in ("document", "doc_id", "form", "piece"))):
@@ -102,9 +106,9 @@ def _join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 document, facts, parts = owner, (doc_id, form), []
             parts.append(piece)
         if done:
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*done)], names=names)
+            yield rows(done)
     if parts:
-        yield pa.RecordBatch.from_arrays([pa.array([v]) for v in (*facts, "".join(parts))], names=names)
+        yield rows([(*facts, "".join(parts))])
 
 
 def infill_texts(docs: DataFrame, seed: int = 1) -> DataFrame:

@@ -4,8 +4,8 @@ The corpus is a tree: domains, their languages, the sources of each language.
 A token budget flows from the root to the leaves by weight. Where a branch
 cannot use its share, even by repeating its documents, its siblings take the rest first; only
 what the whole family cannot use goes to the relatives of its ancestors. A leaf then
-takes whole passes over its documents, and of one more pass, in a seeded order, as
-many documents as fit.
+takes whole passes over its documents, and of one more pass, in a seeded order, the
+documents before the first that does not fit.
 """
 
 from __future__ import annotations
@@ -56,7 +56,7 @@ def share_budget(budget: float, supply: Mapping[Path, float], weights: Mapping[P
 
 def mix(docs: DataFrame, levels: Sequence[str], budget_share: float, weights: Mapping[Path, float] = WEIGHTS,
         epochs: int = 1, seed: int = 0) -> DataFrame:
-    """How often each document enters the mixture: ``docs`` with a column ``copies``, 0 for those left out.
+    """How often each document enters the mixture: ``docs`` with a column ``copies`` (replaced if there is one), 0 for those left out.
 
     ``docs`` has doc_id, n_tokens and the columns of ``levels`` (null is a value
     of its own) and must give the same rows each time it is read. The budget is
@@ -76,7 +76,8 @@ def mix(docs: DataFrame, levels: Sequence[str], budget_share: float, weights: Ma
     planned = docs.join(plan, same).withColumn("_leaf", leaf)
     placed = total_before(planned, ["_leaf"], ["doc_id"], F.col("n_tokens"), "_before", seed)
     extra = F.col("_before") + F.col("n_tokens") <= F.col("_rest")
-    return placed.select(*docs.columns, (F.col("_passes") + extra.cast("long")).alias("copies"))
+    copies = F.least(F.col("_passes") + extra.cast("long"), F.lit(epochs))  # documents without tokens always fit
+    return placed.select(*[c for c in docs.columns if c != "copies"], copies.alias("copies"))
 
 
 def with_domains(docs: DataFrame) -> DataFrame:

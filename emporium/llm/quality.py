@@ -10,7 +10,7 @@ equals the share of bad documents among the labelled ones.
 from __future__ import annotations
 
 import string
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from emporium.sources.files import read_source
+from emporium.sources.files import read_source, scratch_table
 
 # Labelled documents that the model learns from, and opponents for each good one.
 SAMPLE_DOCUMENTS = 10_000
@@ -53,17 +53,12 @@ class QualityModel:
     center: np.ndarray
     scale: np.ndarray
     weights: np.ndarray
-    cut: float
-    spread: float
+    cut: float = 0.0
+    spread: float = 1.0
 
     def strength(self, found: np.ndarray) -> np.ndarray:
         return np.clip((found - self.center) / self.scale, -8, 8) @ self.weights
 
-    def score(self, found: np.ndarray) -> np.ndarray:
-        """0 to 1, ``GOOD_SCORE`` on the cut."""
-        odds = (self.strength(found) - self.cut) / self.spread + np.log(GOOD_SCORE / (1 - GOOD_SCORE))
-        return 1 / (1 + np.exp(-np.clip(odds, -40, 40)))
-
 
 def fit_preferences(found: np.ndarray, good: np.ndarray, seed: int = 0) -> QualityModel:
     """Weights under which good rows beat bad ones, by Newton steps on the pairs' logistic loss.
@@ -71,7 +66,7 @@ def fit_preferences(found: np.ndarray, good: np.ndarray, seed: int = 0) -> Quali
     Without rows of both kinds there is nothing to compare, and every document scores ``GOOD_SCORE``.
     """
     width = found.shape[1]
-    model = QualityModel(np.zeros(width), np.ones(width), np.zeros(width), 0.0, 1.0)
+    model = QualityModel(np.zeros(width), np.ones(width), np.zeros(width))
     if good.all() or not good.any():
         return model
     model.center, model.scale = found.mean(axis=0), found.std(axis=0) + 1e-6
@@ -88,21 +83,37 @@ def fit_preferences(found: np.ndarray, good: np.ndarray, seed: int = 0) -> Quali
         model.weights = model.weights - step
         if np.abs(step).max() < 1e-6:
             break
-    strength = rows @ model.weights
-    model.cut = float(np.quantile(strength, (~good).mean()))
-    model.spread = max(1e-6, float(strength[good].mean() - strength[~good].mean()) / 8)
     return model
 
 
-def learn_quality(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> QualityModel:
-    """Learns from (doc_id, text, quality) rows with quality 0 or 1; others are left out.
+def learn_quality(docs: DataFrame, labels: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> QualityModel:
+    """Weights learned from documents (doc_id, text) with labels (doc_id, quality 0 or 1); other labels are left out.
+
+    ``sample_documents`` labels, picked by a hash of their id, bound what reaches the driver. They
+    are chosen before any text is read. The cut is still open, see :func:`with_cut`. Without usable labels of both
+    kinds every document scores ``GOOD_SCORE``.
+    """
+    picked = labels.where("quality IN (0, 1) AND doc_id IS NOT NULL").orderBy(F.xxhash64(F.lit("sample"), "doc_id"), "doc_id")
+    # Stored, so that its small size is known and the texts are not shuffled to meet it.
+    chosen = scratch_table(picked.limit(sample_documents).select("doc_id", "quality"), "sample")
+    sample = docs.join(chosen, "doc_id").select("quality", _features("text").alias("found")).toPandas()
+    found = np.array(sample["found"].tolist(), dtype=float).reshape(len(sample), len(features("")))
+    return fit_preferences(found, sample["quality"].to_numpy() == 1)
+
+
+def with_cut(model: QualityModel, strengths: DataFrame, labels: DataFrame) -> QualityModel:
+    """The model with its cut among the strengths (doc_id, strength) of all labelled documents.
 
-    ``sample_documents`` rows, picked by a hash of their id, bound what reaches the driver.
+    As many of them lie below the cut as are labelled bad.
     """
-    chosen = labelled.where("quality IN (0, 1)").orderBy(F.xxhash64(F.lit("sample"), "doc_id"), "doc_id")
-    sample = chosen.limit(sample_documents).select("quality", _features("text").alias("found")).toPandas()
-    found = np.array(sample["found"].tolist(), dtype=float).reshape(len(sample), -1)
-    return fit_preferences(found if len(sample) else np.zeros((0, 1)), sample["quality"].to_numpy() == 1)
+    rated = strengths.join(labels.where("quality IN (0, 1)").select("doc_id", "quality"), "doc_id")
+    good = F.col("quality") == 1
+    bad, upper, lower = rated.agg(
+        F.avg((~good).cast("int")), F.avg(F.when(good, F.col("strength"))), F.avg(F.when(~good, F.col("strength")))).first()
+    if upper is None or lower is None:
+        return model
+    cut = rated.agg(F.percentile_approx("strength", bad, 100_000)).first()[0]
+    return replace(model, cut=cut, spread=max(1e-6, (upper - lower) / 8))
 
 
 @F.pandas_udf(T.ArrayType(T.DoubleType()))
@@ -110,23 +121,38 @@ def _features(texts: pd.Series) -> pd.Series:
     return texts.map(features)
 
 
-def score_documents(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """Adds score and predicted (1 from ``GOOD_SCORE`` on); a column with one of these names is replaced."""
+def document_strengths(docs: DataFrame, model: QualityModel) -> DataFrame:
+    """Adds strength, the model's ranking of each whole text; a column of that name is replaced."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
+    def strength(texts: pd.Series) -> pd.Series:
         if not len(texts):
             return pd.Series([], dtype=float)
-        return pd.Series(shared.value.score(np.stack([features(text) for text in texts])))
+        return pd.Series(shared.value.strength(np.stack([features(text) for text in texts])))
+
+    return docs.withColumn("strength", strength("text"))
+
 
-    return docs.withColumn("score", score("text")).withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int"))
+def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Quality of every row of ``docs``: doc_id, score (0 to 1) and predicted (1 from ``GOOD_SCORE`` on).
+
+    Learns from ``labels`` (doc_id, quality). A null text counts as empty, rows that repeat
+    are scored alike, and other columns are ignored.
+    """
+    docs = docs.select("doc_id", "text")
+    model = learn_quality(docs, labels)
+    strengths = scratch_table(document_strengths(docs, model).drop("text"), "strengths")
+    model = with_cut(model, strengths, labels)
+    odds = (F.col("strength") - model.cut) / model.spread + float(np.log(GOOD_SCORE / (1 - GOOD_SCORE)))
+    # Rounded, so that a document on the cut counts as good.
+    score = F.round(1 / (1 + F.exp(-F.greatest(F.lit(-40.0), F.least(F.lit(40.0), odds)))), 12)
+    return strengths.select("doc_id", score.alias("score"), (score >= GOOD_SCORE).cast("int").alias("predicted"))
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quality of every document; three quarters of the labels teach the model, the rest are held out."""
-    docs = read_source(spark, source_dir, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    labels = read_source(spark, source_dir, "labels").where(~held_out).select("doc_id", "quality")
-    model = learn_quality(docs.join(labels, "doc_id"))
-    return score_documents(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+    labels = read_source(spark, source_dir, "labels").where(~held_out)
+    found = score_documents(read_source(spark, source_dir, "documents"), labels)
+    return found.select("doc_id", held_out.alias("held_out"), "score", "predicted")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -15,13 +17,26 @@ def test_only_the_longest_conversations_are_rendered(spark):
     rows = [(c, t, *said, "x") for c, turns in logged.items() for t, said in enumerate(turns)]
     rows += [rows[1], (None, None, None, None, "x"), *[(7, t, "user", str(t), "x") for t in range(1500)]]
     turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, copies string")
-    found = {(r.conv_id, r.segment): r for r in chat.format_conversations(turns).collect()}
-    assert set(found) == {(3, 0), (5, 0), (6, 0), (7, 0), (7, 1), (None, -1)}
-    assert (found[3, 0].copies, found[3, 0].n_turns, found[7, 0].n_turns, found[7, 1].n_turns) == (2, 3, 1024, 476)
-    assert found[3, 0].text == "<|user|>\nhello<|end|>\n<|assistant|>\nhi < |end|><|end|>\n<|user|>\n<|end|>\n"
+    found = {r.conv_id: r for r in chat.format_conversations(turns).collect()}
+    assert set(found) == {3, 5, 6, 7, None}
+    assert (found[3].copies, found[3].n_turns, found[7].n_turns) == (2, 3, 1500)
+    assert found[7].text == "".join(f"<|user|>\n{i}<|end|>\n" for i in range(1500))
+    assert found[3].text == "<|user|>\nhello<|end|>\n<|assistant|>\nhi < |end|><|end|>\n<|user|>\n<|end|>\n"
     assert chat.format_conversations(turns.limit(0)).count() == 0
 
 
+def test_kept_conversations_match_plain_comparison(spark):
+    # Made-up chat turns, many of them beginnings of others; a null role is not an empty one.
+    rng = random.Random(2)
+    logged = {c: [(rng.choice(["user", "", None]), rng.choice("ab")) for _ in range(rng.randint(1, 4))] for c in range(300)}
+    turns = spark.createDataFrame([(c, t, *said) for c, said_in in logged.items() for t, said in enumerate(said_in)],
+                                  "conv_id long, turn long, role string, text string")
+    texts = {c: "".join(f"<|{'unknown' if role is None else role}|>\n{text}<|end|>\n" for role, text in said) for c, said in logged.items()}
+    first = {text: c for c, text in reversed(texts.items())}
+    kept = {c: text for text, c in first.items() if not any(other != text and other.startswith(text) for other in first)}
+    assert {r.conv_id: r.text for r in chat.format_conversations(turns).collect()} == kept
+
+
 def test_neighbours_match_brute_force(spark):
     rng = np.random.default_rng(4)
     points = np.round(rng.normal(size=(700, 4)), 1)  # rounded, so that distances tie

@@ -222,8 +222,14 @@ def test_models_take_odd_documents(spark, odd_documents):
     rows = odd_documents.select("doc_id", language.predictor(spark, model)("text").alias("f")).collect()
     assert all((r.f.lang_pred == "und") == (r.doc_id in (0, 1, 2)) for r in rows)
     assert language.learn_languages(odd_documents.limit(0)).predict("text") == ("und", 0.0, True)
-    scored = quality.score_documents(odd_documents, quality.fit_preferences(np.zeros((0, 41)), np.zeros(0, bool))).collect()
-    assert len(scored) == 13 and all(0 <= r.score <= 1 for r in scored)
+
+
+@pytest.mark.parametrize("labels", [[], [(3, 1), (4, 1)], [(3, None), (None, 0), (5, 7)], [(3, 1), (4, 0), (5, 0)]])
+def test_quality_scores_every_document_whatever_the_labels(spark, odd_documents, labels):
+    scored = quality.score_documents(odd_documents, spark.createDataFrame(labels, "doc_id long, quality int")).collect()
+    assert len(scored) == 13 and all(0 <= r.score <= 1 and r.predicted == (r.score >= 0.7) for r in scored)
+    if {q for _, q in labels} != {0, 1}:
+        assert {r.score for r in scored} == {0.7}
 
 
 def test_shortages_go_to_siblings_before_other_branches():
@@ -241,6 +247,18 @@ def test_mixture_meets_its_budget(spark):
     assert taken == {"a": 7500, None: 7500} and len(rows) == 3000
 
 
+def test_documents_without_tokens_keep_to_the_epochs(spark):
+    docs = spark.range(40).selectExpr("id AS doc_id", "id % 2 AS source", "if(id < 8, 0, 5) AS n_tokens", "'x' AS copies")
+    rows = mixing.mix(docs, ["source"], 5.0, {}, epochs=2).collect()
+    assert len(rows) == 40 and {r.copies for r in rows} == {2}
+
+
+def test_a_source_with_much_of_all_tokens_is_a_domain(spark):
+    docs = spark.createDataFrame([("a", 30), ("b", 20), ("c", 21), (None, 29)], "source string, n_tokens long")
+    assert {r.source: r.domain for r in mixing.with_domains(docs).collect()} == {
+        "a": "dominant", "b": "regular", "c": "dominant", None: "regular"}
+
+
 def test_empty_tables(odd_documents, tokenizer):
     none = odd_documents.limit(0)
     for result in (exact_dedup.duplicate_report(none), exact_dedup.without_copies(none), packing.pack(none, tokenizer),

@@ -35,6 +35,8 @@ LEAST_PERCENT = 80
 # Sets of a family that a task holds at a time on each side of a comparison, and the tokens in them.
 FAMILY_BLOCK = 2048
 FAMILY_BLOCK_TOKENS = 1 << 22
+# Size of the table that tells which texts are worth moving: 8 MB.
+FILTER_BITS = 1 << 26
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 # A random number for each byte (none for white space) and for each place in a word.
@@ -268,6 +270,19 @@ def links_within_families(placed: DataFrame) -> DataFrame:
     return stored.groupBy(*MEETING).cogroup(asking.groupBy(*MEETING)).applyInPandas(compare, "a long, b long")
 
 
+def likely_among(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``docs`` without most of those whose doc_id is not in ``wanted``, so that fewer texts are shuffled to join it.
+
+    A bit for each hash of a wanted doc_id is set in a table of at most ``FILTER_BITS`` bits, whatever the number of documents.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)) + 1
+    bucket, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    bits = wanted.groupBy(bucket.alias("_bucket")).agg(F.bitmap_construct_agg(bit).alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
+    met = docs.join(F.broadcast(bits), bucket == F.col("_bucket"))
+    return met.where(F.floor(byte / F.pow(F.lit(2), bit % 8)) % 2 == 1).select(*docs.columns)
+
+
 def similar_groups(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id (smallest doc_id that links lead to, its own included).
 
@@ -277,7 +292,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     known = scratch_table(profiles(docs), "profiles")
     wanted = known.where("open").select("doc_id")
-    whole = docs.join(wanted, "doc_id", "left_semi").mapInArrow(_whole_sets, "doc_id long, tokens array<long>")
+    whole = likely_among(docs, wanted).join(wanted, "doc_id", "left_semi").mapInArrow(_whole_sets, "doc_id long, tokens array<long>")
     sets = scratch_table(whole.withColumn("signature", F.sha2(F.to_json("tokens"), 256)), "sets")
     # Equal sets are one set from here on, named by its smallest doc_id.
     copies = sets.groupBy("signature").agg(F.min("doc_id").alias("first"))

@@ -191,6 +191,12 @@ def test_large_families_meet_in_small_blocks(spark, monkeypatch, limit, value):
     assert pairs.count() == pairs.distinct().count() == 600 * 599
 
 
+def test_filter_keeps_all_wanted_and_few_others(spark):
+    docs = spark.range(-3000, 3000).selectExpr("id AS doc_id", "'x' AS text")
+    kept = {r.doc_id for r in similarity.likely_among(docs, docs.where("doc_id % 7 = 0")).collect()}
+    assert {i for i in range(-3000, 3000) if i % 7 == 0} <= kept and len(kept) < 900
+
+
 @pytest.mark.parametrize("block", [similarity.FAMILY_BLOCK, 9])
 def test_similar_groups_match_all_pairs(spark, odd_documents, monkeypatch, block):
     monkeypatch.setattr(similarity, "FAMILY_BLOCK", block)

@@ -22,6 +22,17 @@ from emporium.plans.loads import load_bronze_orders
 from emporium.sources.files import Warehouse, new_warehouse, shared_work_dir
 
 
+def order_stream(spark: SparkSession, landing_dir: str, file_glob: str = "*.parquet",
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """The landing folder's order files as a stream."""
+    files = f"{landing_dir.rstrip('/')}/{file_glob}"
+    schema = spark.read.parquet(files).schema
+    reader = spark.readStream.schema(schema).format("parquet").option("pathGlobFilter", file_glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.load(landing_dir)
+
+
 def start_order_ingest(spark: SparkSession, landing_dir: str, warehouse: Warehouse, checkpoint: str,
                        as_of: _dt.datetime = DEFAULT_AS_OF, file_glob: str = "*.parquet",
                        max_files_per_trigger: int | None = None):
@@ -29,12 +40,7 @@ def start_order_ingest(spark: SparkSession, landing_dir: str, warehouse: Warehou
 
     Returns the StreamingQuery; it stops once the files present are drained.
     """
-    files = f"{landing_dir.rstrip('/')}/{file_glob}"
-    schema = spark.read.parquet(files).schema
-    reader = spark.readStream.schema(schema).format("parquet").option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.load(landing_dir)
+    stream = order_stream(spark, landing_dir, file_glob, max_files_per_trigger)
 
     def load_batch(batch: DataFrame, epoch_id: int) -> None:
         load_bronze_orders(warehouse, batch, as_of)

@@ -292,7 +292,8 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     known = scratch_table(profiles(docs), "profiles")
     wanted = known.where("open").select("doc_id")
-    whole = likely_among(docs, wanted).join(wanted, "doc_id", "left_semi").mapInArrow(_whole_sets, "doc_id long, tokens array<long>")
+    # An inner join, as Spark would move a semi join to before the filter.
+    whole = likely_among(docs, wanted).join(wanted, "doc_id").select("doc_id", "text").mapInArrow(_whole_sets, "doc_id long, tokens array<long>")
     sets = scratch_table(whole.withColumn("signature", F.sha2(F.to_json("tokens"), 256)), "sets")
     # Equal sets are one set from here on, named by its smallest doc_id.
     copies = sets.groupBy("signature").agg(F.min("doc_id").alias("first"))

@@ -78,6 +78,12 @@ def string_at(v, path: str) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))
 
 
+def boolean_at(v, path: str) -> Column:
+    """Boolean at ``path`` when the value is a JSON boolean, else NULL."""
+    value = field(v, path)
+    return F.when(F.schema_of_variant(value) == "BOOLEAN", F.variant_get(value, "$", "boolean"))
+
+
 def scalar_text_at(v, path: str) -> Column:
     """Text of a JSON string or number at ``path`` (966 -> '966'); NULL otherwise."""
     value = field(v, path)

@@ -10,6 +10,7 @@ never loaded again, so rerunning a load adds nothing.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,9 +32,9 @@ BRONZE_ORDER_COLUMNS = (
 )
 
 
-def order_failure_message(df: DataFrame) -> F.Column:
-    """'null: <fields>' naming the null non-nullable fields; NULL when the row passes."""
-    parts = [F.when(F.col(c).isNull(), F.lit(c)) for c in ORDER_REQUIRED_NON_NULL]
+def null_fields_message(fields: Sequence[str]) -> F.Column:
+    """'null: <fields>' naming those of the non-nullable ``fields`` that are null; NULL when the row passes."""
+    parts = [F.when(F.col(c).isNull(), F.lit(c)) for c in fields]
     names = F.concat_ws(",", *parts)
     return F.when(names != "", F.concat(F.lit("null: "), names))
 
@@ -48,7 +49,7 @@ def split_valid_orders(orders: DataFrame) -> tuple[DataFrame, DataFrame]:
     for c in ORDER_REQUIRED_NON_NULL:
         passes = passes & F.col(c).isNotNull()
     good = orders.filter(passes)
-    bad = orders.filter(~passes).withColumn("error_message", order_failure_message(orders))
+    bad = orders.filter(~passes).withColumn("error_message", null_fields_message(ORDER_REQUIRED_NON_NULL))
     return good, bad
 
 
@@ -60,6 +61,7 @@ def order_dead_letters(failing: DataFrame) -> DataFrame:
         "fetched_at", "page", "pos",
         F.lit(STOREFRONT).alias("source"),
         F.lit("orders").alias("entity_type"),
+        F.col("id").alias("record_id"),
         F.lit("validation_error").alias("error_type"),
         "error_message",
         F.lit("medium").alias("severity"),

@@ -8,17 +8,45 @@ letters: successes leave the queue, failures stay with one more attempt.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emporium.functions import json as J
 from emporium.functions.commerce import ERROR_CATEGORIES, SEVERITIES, error_category
 from emporium.functions.times import seconds_between, ts_literal
+from emporium.operators.bronze import null_fields_message
 
 # Keys a replayed order record must carry to be loadable again.
 REPLAY_ORDER_KEYS = ("id", "customer_id", "status", "total_amount", "created_at")
 
 
+# Source system, entity and non-nullable fields (the record's id first) of the records in each landed table.
+RECORD_CONTRACTS = {
+    "shop_customers": ("storefront", "customers", ("id", "email")),
+    "shop_products": ("storefront", "products", ("id", "name", "price")),
+    "erp_orders": ("erp", "erp_orders", ("order_id", "order_name", "order_amount_total")),
+    "erp_order_lines": ("erp", "erp_order_lines", ("order_line_id", "order_id", "qty")),
+}
+
+
+def rejected_records(records: DataFrame, source: str, entity_type: str, required: Sequence[str]) -> DataFrame:
+    """A dead letter for each distinct record that is null in a ``required`` field; the first one is its id.
+
+    Only failing records are shuffled to remove repeats.
+    """
+    message = null_fields_message(required)
+    failing = records.filter(" OR ".join(f"`{field}` IS NULL" for field in required)).distinct()
+    return failing.select(
+        "fetched_at", F.lit(None).cast("int").alias("page"), F.lit(None).cast("int").alias("pos"),
+        F.lit(source).alias("source"), F.lit(entity_type).alias("entity_type"),
+        F.col(required[0]).cast("bigint").alias("record_id"),
+        F.lit("validation_error").alias("error_type"), message.alias("error_message"),
+        F.lit("medium").alias("severity"), J.row_json(failing).alias("record"),
+    )
+
+
 def categorize(dead_letters: DataFrame) -> DataFrame:
     return dead_letters.select("letter_id", error_category("error_message").alias("category"))
 
@@ -65,13 +93,17 @@ def recent(dead_letters: DataFrame, n: int = 10) -> DataFrame:
 
 
 def order_record_is_loadable(record) -> F.Column:
-    """A replayed order record is a JSON object with the order keys, integer ids and a numeric total."""
+    """A replayed order record is a JSON object with the order keys, and ids and a total that bronze can store.
+
+    Values are judged as typed for the load, so that no letter leaves the queue while its order is rejected.
+    """
     v = J.parse(record)
     has_keys = F.lit(True)
     for k in REPLAY_ORDER_KEYS:
         has_keys = has_keys & ~J.is_absent(v, f"$.{k}")
-    ids_ok = J.is_json_integer(J.field(v, "$.id")) & J.is_json_integer(J.field(v, "$.customer_id"))
-    total_ok = J.json_type(J.field(v, "$.total_amount")) == "number"
+    ids_ok = J.integer_at(v, "$.id", record).isNotNull() & J.integer_at(v, "$.customer_id", record).isNotNull()
+    total = J.field(v, "$.total_amount")
+    total_ok = (J.json_type(total) == "number") & J.money_at(v, "$.total_amount").isNotNull()
     is_object = J.json_type(v) == "object"
     return F.coalesce(is_object & has_keys & ids_ok & total_ok, F.lit(False))
 

@@ -237,11 +237,12 @@ def approx_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def reconcile_frames(bronze: DataFrame, silver: DataFrame, gold: DataFrame, ratio_floor: float = 0.9) -> DataFrame:
     """Retention checks computed from three tables without collecting (one row per check)."""
-    counts = one_row(
-        bronze.agg(F.count(F.lit(1)).alias("b")),
-        silver.agg(F.count(F.lit(1)).alias("s")),
-        gold.agg(F.count(F.lit(1)).alias("g")),
-    )
+    return reconcile_counts(*[table.agg(F.count(F.lit(1))) for table in (bronze, silver, gold)], ratio_floor)
+
+
+def reconcile_counts(bronze: DataFrame, silver: DataFrame, gold: DataFrame, ratio_floor: float = 0.9) -> DataFrame:
+    """Retention checks from each layer's number of orders, given as tables of one row and column."""
+    counts = one_row(bronze.toDF("b"), silver.toDF("s"), gold.toDF("g"))
     b, s, g = F.col("b"), F.col("s"), F.col("g")
     def check(name: str, left: F.Column, right: F.Column, passed: F.Column) -> F.Column:
         return F.struct(

@@ -55,6 +55,11 @@ def typed_page_customers(spark: SparkSession, source_dir: str, as_of: _dt.dateti
     return pages.typed_customers(_records(spark, source_dir))
 
 
+def typed_page_products(spark: SparkSession, source_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Landed product records with typed values, and the storefront's defaults for absent keys."""
+    return pages.typed_products(_records(spark, source_dir))
+
+
 def shred_raw_orders(raw: DataFrame) -> DataFrame:
     """Raw order JSON -> silver columns, one row per order id from its earliest record."""
     first = keep_first(raw.filter(F.col("order_id").isNotNull()), ["order_id"],
@@ -284,6 +289,29 @@ SELECT run_id, page, CAST(pos AS INTEGER) AS pos, {_json_int('$.id')} AS id, {_j
 FROM records WHERE entity = 'customers'
 """
 
+def _json_bool(key: str, default: str) -> str:
+    return (f"CASE json_type(record, '$.{key}') WHEN 'BOOLEAN' THEN CAST(json_extract_string(record, '$.{key}') AS BOOLEAN) "
+            f"ELSE CASE WHEN json_type(record, '$.{key}') IS NULL THEN {default} END END AS {key}")
+
+
+def _json_money(path: str) -> str:
+    return (f"CASE WHEN json_type(record, '{path}') IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'VARCHAR') THEN "
+            f"CAST(round(TRY_CAST(trim(json_extract_string(record, '{path}')) AS DECIMAL(38,10)), 2) AS DECIMAL(18,2)) END")
+
+
+TYPED_PAGE_PRODUCTS_SQL = LANDED_RECORDS_SQL + f"""
+SELECT run_id, page, CAST(pos AS INTEGER) AS pos, {_json_int('$.id')} AS id, {_json_str('$.name')} AS name,
+       {_json_str('$.sku')} AS sku,
+       CASE WHEN json_type(record, '$.price') = 'OBJECT' THEN {_json_money('$.price.amount')}
+            ELSE {_json_money('$.price')} END AS price,
+       {_json_int('$.quantity')} AS quantity, {_json_str('$.status')} AS status,
+       CASE WHEN json_type(record, '$.weight_unit') IS NULL THEN 'kg' ELSE {_json_str('$.weight_unit')} END AS weight_unit,
+       {_json_bool('unlimited_quantity', 'false')}, {_json_bool('with_tax', 'true')}, {_json_bool('is_taxable', 'true')},
+       {_json_bool('require_shipping', 'true')},
+       {_JSON_TIME.format(v=_json_str('$.created_at'))} AS created_at
+FROM records WHERE entity = 'products'
+"""
+
 SILVER_ORDERS_FROM_RAW_SQL = LANDED_RECORDS_SQL + f"""
 , raw AS (SELECT run_id, page, pos, fetched_at, record, {_json_int('$.id')} AS order_id FROM records WHERE entity = 'orders')
 , firsts AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY fetched_at, run_id, page, pos) AS rn

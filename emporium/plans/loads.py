@@ -11,14 +11,17 @@ from __future__ import annotations
 
 import datetime as _dt
 import time
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.functions.commerce import error_category
 from emporium.functions.times import ts_literal
-from emporium.operators import bronze, facts, incremental, maintenance, quality, silver
+from emporium.operators import bronze, deadletters, facts, incremental, maintenance, quality, silver
 from emporium.operators.dedupe import new_rows
+from emporium.operators.extracts import stack_extracts
 from emporium.operators.keys import assign_keys, max_key
 from emporium.plans.common import AS_OF_SQL, DEFAULT_AS_OF, SILVER_LAYER_SQL, Layers, api_time_sql, strip_sql
 from emporium.sources.files import Warehouse, new_warehouse, read_source
@@ -32,26 +35,30 @@ def advance_watermark(warehouse: Warehouse, entity: str, as_of: _dt.datetime, re
     warehouse.replace("load_watermarks", incremental.merge_watermarks(warehouse.read("load_watermarks"), update))
 
 
-def quarantine(warehouse: Warehouse, letters: DataFrame, as_of: _dt.datetime) -> int:
-    """Append dead letters not yet queued (identified by their arrival slot) and log each failure.
+def quarantine(warehouse: Warehouse, letters: DataFrame, as_of: _dt.datetime,
+               identity: Sequence[str] = bronze.ARRIVAL_ORDER) -> int:
+    """Append dead letters not yet queued and log each failure; returns the letters queued.
 
-    The error log keeps one row per failure with its category, severity and
-    message, for the error summaries.
+    ``identity`` names the non-null columns that tell letters apart, by default
+    the arrival slot. The error log keeps one row per letter with its category,
+    severity and message, for the error summaries. It is filled from the queue,
+    so a load repeated after a crash logs no failure twice and misses none.
     """
     stored = warehouse.read("dead_letter_queue")
-    fresh = new_rows(letters, stored, ["fetched_at", "page", "pos"])
-    warehouse.append("error_log", fresh.select(
-        ts_literal(as_of).alias("logged_at"), "source", "entity_type", "error_type",
-        error_category("error_message").alias("category"), "severity", "error_message",
-        "fetched_at", "page", "pos"))
-    rows = fresh.select(
+    rows = new_rows(letters, stored, identity).select(
         ts_literal(as_of).alias("failed_at"), F.lit(None).cast("bigint").alias("run_id"),
-        "source", "entity_type", "error_type", "error_message", "severity", "record",
+        "source", "entity_type", "record_id", "error_type", "error_message", "severity", "record",
         F.lit(None).cast("string").alias("traceback"), F.lit(0).alias("attempts"),
         "fetched_at", "page", "pos",
     )
-    keyed = assign_keys(rows, "letter_id", ["fetched_at", "page", "pos"], max_key(stored, "letter_id"))
-    return warehouse.append("dead_letter_queue", keyed)
+    queued = warehouse.append("dead_letter_queue",
+                              assign_keys(rows, "letter_id", identity, max_key(stored, "letter_id")))
+    unlogged = new_rows(warehouse.read("dead_letter_queue"), warehouse.read("error_log"), "letter_id")
+    warehouse.append("error_log", unlogged.select(
+        "letter_id", ts_literal(as_of).alias("logged_at"), "source", "entity_type", "error_type",
+        error_category("error_message").alias("category"), "severity", "error_message",
+        "fetched_at", "page", "pos"))
+    return queued
 
 
 def load_bronze_orders(warehouse: Warehouse, fetched: DataFrame, as_of: _dt.datetime) -> int:
@@ -111,6 +118,16 @@ def upsert_silver_orders(warehouse: Warehouse, batch: DataFrame, as_of: _dt.date
     return warehouse.overwrite_partitions(table, merged, "order_month", touched)
 
 
+def load_order_extracts(warehouse: Warehouse, extracts: Sequence[DataFrame], as_of: _dt.datetime) -> int:
+    """Load order extracts of differing schema versions as one load, through bronze into silver.
+
+    An extract without a required column is refused before anything is written.
+    Returns the silver rows added.
+    """
+    load_bronze_orders(warehouse, stack_extracts(extracts), as_of)
+    return load_silver_orders(warehouse, as_of)
+
+
 def load_silver_customers(warehouse: Warehouse, as_of: _dt.datetime, bronze_rows: DataFrame | None = None) -> int:
     source = warehouse.read("bronze_customers") if bronze_rows is None else bronze_rows
     return warehouse.append("silver_customers",
@@ -157,6 +174,16 @@ def quarantine_orders(spark: SparkSession, source_dir: str, as_of: _dt.datetime
         "fetched_at", "page", "pos", "source", "entity_type", "error_type", "error_message", "severity", "record")
 
 
+def quarantine_records(spark: SparkSession, source_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Customer, product and ERP records that miss a required value, appended to the dead-letter queue."""
+    wh = new_warehouse(spark, "quarantine")
+    letters = [deadletters.rejected_records(read_source(spark, source_dir, table), *contract)
+               for table, contract in deadletters.RECORD_CONTRACTS.items()]
+    quarantine(wh, reduce(DataFrame.unionByName, letters), as_of, identity=("entity_type", "record"))
+    return wh.read("dead_letter_queue").select(
+        "source", "entity_type", "record_id", "fetched_at", "error_type", "error_message", "severity", "record")
+
+
 def silver_orders(spark: SparkSession, source_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """New silver orders from a first bronze load of the extract, appended to an empty silver table."""
     wh = new_warehouse(spark, "silver")
@@ -318,6 +345,20 @@ SELECT f.fetched_at, f.page, f.pos, 'storefront' AS source, 'orders' AS entity_t
 FROM failing f
 """
 
+def _rejected_sql(table: str, source: str, entity_type: str, required: Sequence[str]) -> str:
+    named = ", ".join(f"CASE WHEN f.{field} IS NULL THEN '{field}' END" for field in required)
+    failing = " OR ".join(f"{field} IS NULL" for field in required)
+    return f"""
+SELECT '{source}' AS source, '{entity_type}' AS entity_type, f.{required[0]} AS record_id, f.fetched_at,
+       'validation_error' AS error_type, 'null: ' || concat_ws(',', {named}) AS error_message,
+       'medium' AS severity, to_json(f) AS record
+FROM (SELECT DISTINCT * FROM {table} WHERE {failing}) f
+"""
+
+
+QUARANTINE_RECORDS_SQL = "UNION ALL".join(
+    _rejected_sql(table, *contract) for table, contract in deadletters.RECORD_CONTRACTS.items())
+
 # The streaming ingest ends with exactly the rows of the batch bronze load.
 STREAM_INGEST_SQL = SILVER_LAYER_SQL + """
 SELECT id, customer_id, status, total_amount, created_at, loaded_at FROM bronze_orders

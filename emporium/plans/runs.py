@@ -156,11 +156,19 @@ def raw_etl_run(spark: SparkSession, source_dir: str, as_of: _dt.datetime = DEFA
     wh.append("silver_orders_raw", new_rows(shredded, wh.read("silver_orders_raw"), "order_id"))
     silver = wh.read("silver_orders_raw")
     upsert_summary(wh, raw_daily_summary(silver, as_of))
-    checks = quality.reconcile_frames(wh.read("bronze_raw_orders"), silver, silver)
-    wh.replace("raw_run_retention", checks)
+    wh.replace("raw_run_retention", raw_retention(wh))
     return wh.read("gold_sales_summary")
 
 
+def raw_retention(warehouse: Warehouse) -> DataFrame:
+    """Retention of the raw path: orders landed (repeats once), shredded, and counted in the daily summary."""
+    return quality.reconcile_counts(
+        warehouse.read("bronze_raw_orders").agg(F.count_distinct("order_id")),
+        warehouse.read("silver_orders_raw").agg(F.count(F.lit(1))),
+        warehouse.read("gold_sales_summary").agg(F.coalesce(F.sum("total_orders"), F.lit(0))),
+    )
+
+
 def raw_daily_summary(silver_raw: DataFrame, as_of: _dt.datetime) -> DataFrame:
     """Per order day of the raw path: orders, revenue, customers, mean and completed count."""
     renamed = silver_raw.select(

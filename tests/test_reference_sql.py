@@ -39,6 +39,7 @@ STAR_CASES = {
     "bronze_customers_load": (loads.bronze_customers_load, loads.BRONZE_CUSTOMERS_LOAD_SQL),
     "bronze_products_load": (loads.bronze_products_load, loads.BRONZE_PRODUCTS_LOAD_SQL),
     "quarantine_orders": (loads.quarantine_orders, loads.QUARANTINE_ORDERS_SQL),
+    "quarantine_records": (loads.quarantine_records, loads.QUARANTINE_RECORDS_SQL),
     "silver_orders": (loads.silver_orders, loads.SILVER_ORDERS_SQL),
     "silver_customers": (loads.silver_customers, loads.SILVER_CUSTOMERS_SQL),
     "silver_products": (loads.silver_products, loads.SILVER_PRODUCTS_SQL),
@@ -121,6 +122,7 @@ OPERATION_CASES = {
     "scd2_customers": (gold.scd2_customers, gold.SCD2_CUSTOMERS_SQL),
     "customer_as_of": (gold.customer_as_of, gold.CUSTOMER_AS_OF_SQL),
     "typed_page_orders": (intake.typed_page_orders, intake.TYPED_PAGE_ORDERS_SQL),
+    "typed_page_products": (intake.typed_page_products, intake.TYPED_PAGE_PRODUCTS_SQL),
     "typed_page_customers": (intake.typed_page_customers, intake.TYPED_PAGE_CUSTOMERS_SQL),
     "validate_payloads": (checks.validate_payloads, checks.VALIDATE_PAYLOADS_SQL),
     "silver_orders_from_raw": (intake.silver_orders_from_raw, intake.SILVER_ORDERS_FROM_RAW_SQL),

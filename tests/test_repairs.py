@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import functions as F
 
@@ -81,7 +82,8 @@ def test_page_with_repeated_keys_keeps_its_records(spark):
     pages = spark.createDataFrame(
         rows, "source string, entity string, run_id bigint, page int, fetched_at timestamp_ntz, http_status int, body string")
     found = ingest_pages(pages).orderBy("page", "pos").select("page", "pos", "record").collect()
-    assert [tuple(r) for r in found] == [(0, 0, '{"id":1,"note":"new"}'), (0, 1, '{"id":2}'), (2, 0, '{"id":5}')]
+    assert [(r.page, r.pos, json.loads(r.record)) for r in found] == [
+        (0, 0, {"id": 1, "note": "new"}), (0, 1, {"id": 2}), (2, 0, {"id": 5})]
 
 
 def test_lost_gold_rows_fail_the_layer_check(spark, sf_dir):

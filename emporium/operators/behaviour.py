@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from emporium.functions.text import upper_stripped
 from emporium.functions.times import seconds_between
 from emporium.operators.bronze import ARRIVAL_ORDER
+from emporium.operators.dedupe import keep_last
 
 
 def product_pairs(orders: DataFrame) -> DataFrame:
@@ -43,6 +44,30 @@ def status_moves(shop_orders: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("moves"), F.count_distinct("id").alias("orders"), (F.avg("_stay") / 86400).alias("mean_days"))
 
 
+def daily_backlog(shop_orders: DataFrame) -> DataFrame:
+    """Orders and their amount in each status at the end of every day, from the first fetch to the last.
+
+    Each order counts where its latest fetched row so far puts it. Its moves are added up per day and status
+    first; running sums over these give the totals, and a total stands until the day before the next change.
+    """
+    known = shop_orders.where("id IS NOT NULL AND status IS NOT NULL").select(
+        "id", F.to_date("fetched_at").alias("day"), *ARRIVAL_ORDER, upper_stripped("status").alias("status"),
+        F.coalesce("total_amount", F.lit(0)).cast("decimal(18,2)").alias("amount"))
+    last_day = known.agg(F.max("day")).first()[0]
+    ends = keep_last(known, ["id", "day"], list(ARRIVAL_ORDER), order_is_unique=True)
+    before = F.lag(F.struct("status", "amount")).over(Window.partitionBy("id").orderBy("day"))
+    entered = F.struct(F.col("status").alias("order_status"), F.lit(1).alias("n"), F.col("amount").alias("a"))
+    left = F.struct(F.col("_before.status").alias("order_status"), F.lit(-1).alias("n"), (-F.col("_before.amount")).alias("a"))
+    moves = ends.withColumn("_before", before).select("day", F.inline(F.array(entered, left))).where("order_status IS NOT NULL")
+    changes = moves.groupBy("order_status", "day").agg(F.sum("n").alias("n"), F.sum("a").alias("a"))
+    in_time = Window.partitionBy("order_status").orderBy("day")
+    totals = changes.select(
+        "order_status", "day", F.sum("n").over(in_time).alias("orders"), F.sum("a").over(in_time).cast("decimal(28,2)").alias("amount"),
+        F.coalesce(F.date_sub(F.lead("day").over(in_time), 1), F.lit(last_day).cast("date")).alias("_until"))
+    return totals.where("orders > 0").select(
+        F.explode(F.sequence("day", "_until")).alias("backlog_date"), "order_status", "orders", "amount")
+
+
 def cohorts(silver_orders: DataFrame) -> DataFrame:
     """Per month of first order and month since: customers who ordered, their orders, revenue and share of the cohort.
 

@@ -124,8 +124,9 @@ def cap_batch(orders: DataFrame, n: int = 1000, offset: int = 0) -> DataFrame:
 
 
 def rows_updated_after(orders: DataFrame, last_timestamp: _dt.datetime) -> DataFrame:
-    """Distinct fetched rows whose parsed updated_at is strictly after the mark."""
-    parsed = orders.dropDuplicates().withColumn("_updated", parse_api_timestamp("updated_at"))
-    return rows_after(parsed, F.col("_updated"), last_timestamp).select(
-        "id", "status", F.col("_updated").alias("updated_at"), "fetched_at", "page", "pos"
+    """Fetched rows whose parsed updated_at is strictly after the mark; copies of an arrival slot count once."""
+    updated = parse_api_timestamp("updated_at")
+    late = rows_after(orders, updated, last_timestamp).select(
+        "id", "status", updated.alias("updated_at"), *ARRIVAL_ORDER
     )
+    return late.dropDuplicates()

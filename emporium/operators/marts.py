@@ -175,6 +175,39 @@ def customer_metrics(silver_customers: DataFrame, silver_orders: DataFrame, as_o
     )
 
 
+def first_category(categories: str) -> F.Column:
+    """Name of the first of a product's categories (JSON text); 'General' when it has none."""
+    parsed = F.from_json(F.col(categories), "array<struct<id:bigint,name:string>>")
+    return F.coalesce(F.get(parsed, 0).getField("name"), F.lit("General"))
+
+
+def profit_by_category(lines: DataFrame, bronze_products: DataFrame) -> DataFrame:
+    """Revenue, cost and profit per month and category, with subtotals per month, per category and overall.
+
+    ``lines`` are order item lines with the month of their order. Lines whose quantity or cost price is
+    unknown count as revenue but neither as cost nor as profit. Amounts are summed up per order first, so
+    the four levels are built from one row per order, month and category.
+    """
+    zero = F.lit(0).cast("decimal(18,2)")
+    products = bronze_products.select(F.col("id").alias("_product"), "cost_price", first_category("categories").alias("_category"))
+    sold = lines.join(products, F.col("product_id") == F.col("_product"), "left")
+    net = F.coalesce("total_amount", zero) - F.coalesce("discount_amount", zero)
+    cost = F.col("quantity") * F.col("cost_price")
+    per_order = sold.groupBy("order_id", "month", F.coalesce("_category", F.lit("Unknown")).alias("category")).agg(
+        F.sum(net).cast("decimal(28,2)").alias("revenue"),
+        F.sum(F.when(cost.isNotNull(), net)).cast("decimal(28,2)").alias("costed_revenue"),
+        F.sum(cost).cast("decimal(28,2)").alias("cost"))
+    amounts = [F.coalesce(F.sum(c), zero).cast("decimal(28,2)").alias(c) for c in ("revenue", "costed_revenue", "cost")]
+    levels = per_order.cube("month", "category").agg(
+        F.grouping_id().alias("_missing"), F.count_distinct("order_id").alias("orders"), *amounts)
+    names = F.array(*[F.lit(n) for n in ("month_category", "month", "category", "total")])
+    profit = (F.col("costed_revenue") - F.col("cost")).cast("decimal(28,2)")
+    return levels.select(
+        F.get(names, F.col("_missing").cast("int")).alias("level"), "month", "category", "orders", "revenue", "costed_revenue", "cost",
+        profit.alias("profit"),
+        F.when(F.col("costed_revenue") != 0, profit.cast("double") / F.col("costed_revenue").cast("double")).alias("margin"))
+
+
 def product_sales(silver_products: DataFrame, bronze_products: DataFrame, order_items: DataFrame,
                   as_of: _dt.datetime) -> DataFrame:
     """Per product: distinct orders, units, revenue, average price, category, stock, active."""
@@ -187,11 +220,7 @@ def product_sales(silver_products: DataFrame, bronze_products: DataFrame, order_
             F.sum("total_amount").alias("_revenue"),
         )
     )
-    first_category = F.from_json(F.col("categories"), "array<struct<id:bigint,name:string>>")
-    category = bronze_products.select(
-        F.col("id").alias("_bid"),
-        F.coalesce(F.get(first_category, 0).getField("name"), F.lit("General")).alias("category"),
-    )
+    category = bronze_products.select(F.col("id").alias("_bid"), first_category("categories").alias("category"))
     base = silver_products.join(category, silver_products["product_id"] == category["_bid"], "left")
     joined = base.join(sold, base["product_id"] == sold["_pid"], "left")
     units = F.coalesce(F.col("_units"), F.lit(0)).cast("long")
@@ -261,7 +290,7 @@ def daily_sales(fact_orders: DataFrame, dim_date: DataFrame) -> DataFrame:
         .groupBy("order_date_key")
         .agg(
             F.sum("total_amount").alias("daily_sales"),
-            F.count_distinct("order_id").alias("order_count"),
+            F.count("order_id").alias("order_count"),
             _mean_double("total_amount").alias("avg_order_value"),
         )
     )
@@ -271,8 +300,11 @@ def daily_sales(fact_orders: DataFrame, dim_date: DataFrame) -> DataFrame:
     )
 
 
-def sales_kpis(overview: DataFrame, details: DataFrame, analysis: DataFrame) -> DataFrame:
-    """One row of dashboard figures built from three one-row aggregates."""
+def sales_kpis(overview: DataFrame, silver_customers: DataFrame) -> DataFrame:
+    """One row of dashboard figures from the daily sales overview and the number of customers.
+
+    The overview counts every order once, so its sales add up to the revenue of all orders.
+    """
     a = overview.agg(
         F.sum("TotalSales").cast("decimal(28,2)").alias("total_sales"),
         F.sum("TotalOrders").cast("long").alias("total_orders"),
@@ -282,9 +314,8 @@ def sales_kpis(overview: DataFrame, details: DataFrame, analysis: DataFrame) ->
         F.sum("CancelledOrders").cast("long").alias("cancelled_orders"),
         F.avg("AverageOrderValue").cast("double").alias("mean_daily_order_value"),
     )
-    b = details.agg(F.sum("Amount").cast("decimal(28,2)").alias("total_revenue"))
-    c = analysis.agg(F.count_distinct("CustomerID").alias("_customers"))
-    one = one_row(a, b, c)
+    b = silver_customers.agg(F.count("customer_id").alias("_customers"))
+    one = one_row(a, b).withColumn("total_revenue", F.col("total_sales"))
     return one.select(
         "total_sales", "total_orders", "daily_customers", "completed_orders", "pending_orders",
         "cancelled_orders", "mean_daily_order_value", "total_revenue",

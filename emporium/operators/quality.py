@@ -297,11 +297,10 @@ def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
 def foreign_key_violations(child: DataFrame, fk: F.Column, parent: DataFrame, pk: str, name: str) -> DataFrame:
     """Non-null child keys absent from the parent, with their referencing row counts."""
     keys = child.select(fk.alias("key_value")).filter(F.col("key_value").isNotNull())
-    parents = parent.select(F.col(pk).alias("key_value")).filter(F.col("key_value").isNotNull()).distinct()
-    missing = keys.join(parents, "key_value", "left_anti")
-    return missing.groupBy("key_value").agg(F.count(F.lit(1)).alias("rows")).select(
-        F.lit(name).alias("constraint_name"), "key_value", "rows"
-    )
+    # Counted before the join, so a key in very many rows is one row there.
+    counted = keys.groupBy("key_value").agg(F.count(F.lit(1)).alias("rows"))
+    missing = counted.join(parent.select(F.col(pk).alias("key_value")), "key_value", "left_anti")
+    return missing.select(F.lit(name).alias("constraint_name"), "key_value", "rows")
 
 
 def primary_key_violations(df: DataFrame, key: str, name: str) -> DataFrame:

@@ -6,7 +6,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emporium.operators import behaviour
+from emporium.operators import behaviour, identities
 from emporium.operators.bronze import ARRIVAL_ORDER, split_valid_orders
 from emporium.operators.dedupe import keep_first
 from emporium.operators.maintenance import latest_order_versions
@@ -32,6 +32,16 @@ def customer_cohorts(spark: SparkSession, source_dir: str, as_of: _dt.datetime =
     return behaviour.cohorts(Layers(spark, source_dir, as_of).silver_orders)
 
 
+def order_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders and amount that stood in each status at the end of every day, to see backlogs build up and clear."""
+    return behaviour.daily_backlog(read_source(spark, source_dir, "shop_orders"))
+
+
+def customer_identities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer accounts that belong to the same person, found by shared email addresses and mobile numbers."""
+    return identities.persons(read_source(spark, source_dir, "shop_customers"))
+
+
 def erp_store_match(spark: SparkSession, source_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Storefront orders against their ERP orders: differences, and orders that one side lacks."""
     store = latest_order_versions(read_source(spark, source_dir, "shop_orders"), as_of)
@@ -74,6 +84,19 @@ SELECT CAST(cohort AS DATE) AS cohort_month, CAST(datediff('month', cohort, mont
 FROM dated JOIN sizes USING (cohort) GROUP BY 1, 2
 """
 
+ORDER_BACKLOG_SQL = f"""
+WITH known AS (
+    SELECT id, fetched_at, page, pos, upper({strip_sql('status')}) AS order_status, coalesce(total_amount, 0) AS amount
+    FROM shop_orders WHERE id IS NOT NULL AND status IS NOT NULL
+), days AS (
+    SELECT CAST(unnest(generate_series(min(fetched_at)::DATE, max(fetched_at)::DATE, INTERVAL 1 DAY)) AS DATE) AS backlog_date FROM known
+), latest AS (
+    SELECT backlog_date, order_status, amount FROM days JOIN known ON CAST(fetched_at AS DATE) <= backlog_date
+    QUALIFY row_number() OVER (PARTITION BY backlog_date, id ORDER BY fetched_at DESC, page DESC, pos DESC) = 1
+)
+SELECT backlog_date, order_status, count(*) AS orders, sum(amount) AS amount FROM latest GROUP BY 1, 2
+"""
+
 ERP_STORE_MATCH_SQL = f"""
 WITH store AS ({SILVER_ORDERS_UPSERT_SQL}), erp AS ({SILVER_ERP_ORDERS_SQL})
 SELECT CASE WHEN s.order_id IS NULL THEN 'erp_only' WHEN e.order_id IS NULL THEN 'storefront_only' ELSE 'matched' END AS match,

@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from emporium.operators import bronze, silver
-from emporium.sources.files import read_source
+from emporium.sources.files import Warehouse, read_source
 
 # Load time of the landed extracts: every job stamps and measures against it.
 DEFAULT_AS_OF = _dt.datetime(2026, 7, 1, 0, 0, 0)
@@ -34,6 +34,11 @@ class Layers:
     def _orders_load(self) -> tuple[DataFrame, DataFrame]:
         return bronze.bronze_orders(self.source("shop_orders"), self.as_of)
 
+    def store_orders(self, warehouse: Warehouse) -> None:
+        """Write the bronze orders once, for jobs that read them several times."""
+        stored, _ = warehouse.stage(self.bronze_orders)
+        self._orders_load = (stored, self.order_dead_letters)
+
     @property
     def bronze_orders(self) -> DataFrame:
         return self._orders_load[0]

@@ -7,11 +7,13 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.operators import dimensions, history
+from emporium.functions.times import ts_literal
+from emporium.operators import dimensions, facts, history
+from emporium.plans import loads
 from emporium.plans.common import DEFAULT_AS_OF, Layers, strip_sql
 from emporium.plans.runs import load_stages
 from emporium.plans.star import (
-    CALENDAR_YEARS, STAR_LAYER_SQL, build_star, load_star, read_fact_orders, rows_written_report,
+    CALENDAR_YEARS, STAR_LAYER_SQL, build_star, fill_customer_keys, load_star, read_fact_orders, rows_written_report, write_fact_orders,
 )
 from emporium.sources.files import new_warehouse, read_source
 
@@ -63,6 +65,31 @@ def gold_star_load(spark: SparkSession, source_dir: str, as_of: _dt.datetime = D
     return rows_written_report(spark, written)
 
 
+def late_customer_keys(spark: SparkSession, source_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF,
+                       since: _dt.datetime = _dt.datetime(2026, 1, 1)) -> DataFrame:
+    """Order facts that got their customer's key only after the order was loaded.
+
+    The facts are stored while the dimension knows the customers fetched before ``since``. Then the others
+    arrive, and the facts that waited for them are filled in.
+    """
+    wh = new_warehouse(spark, "late-customers")
+    fetched = read_source(spark, source_dir, "shop_customers")
+
+    def load_customers(batch: DataFrame) -> None:
+        loads.load_bronze_customers(wh, batch, as_of)
+        loads.load_silver_customers(wh, as_of)
+        wh.append("dim_customers", dimensions.dim_customers(wh.read("silver_customers"), as_of, wh.read("dim_customers")))
+
+    loads.load_silver_orders(wh, as_of, Layers(spark, source_dir, as_of).bronze_orders)
+    orders = loads.read_silver_orders(wh)
+    load_customers(fetched.where(F.col("fetched_at") < ts_literal(since)))
+    write_fact_orders(wh, facts.fact_orders(
+        orders, wh.read("dim_customers"), dimensions.dim_payment_method(orders, as_of),
+        dimensions.dim_shipping_method(orders, as_of), as_of))
+    load_customers(fetched.where(F.col("fetched_at") >= ts_literal(since)))
+    return fill_customer_keys(wh, orders)
+
+
 def date_coverage(spark: SparkSession, source_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Span and size of the calendar dimension written by the gold load."""
     days = dim_date(spark, source_dir, as_of)
@@ -127,6 +154,16 @@ WHERE order_date IS NULL OR CAST(order_date AS DATE) NOT BETWEEN DATE '2020-01-0
 GROUP BY 1
 """
 
+LATE_CUSTOMER_KEYS_SQL = STAR_LAYER_SQL + """
+, known AS (SELECT DISTINCT id FROM shop_customers WHERE fetched_at < TIMESTAMP '2026-01-01 00:00:00'
+), numbered AS (
+    SELECT customer_id, k.id IS NULL AS late, row_number() OVER (ORDER BY k.id IS NULL, customer_id) AS customer_key
+    FROM silver_customers LEFT JOIN known k ON k.id = customer_id
+)
+SELECT order_id, customer_id, customer_key, CAST(strftime(order_date, '%Y%m%d') AS INTEGER) AS order_date_key
+FROM silver_orders JOIN numbered USING (customer_id) WHERE late
+"""
+
 GOLD_STAR_LOAD_SQL = STAR_LAYER_SQL + """
 SELECT 'dim_date' AS table_name, CAST(4018 AS BIGINT) AS rows_written
 UNION ALL SELECT 'dim_customers', count(*) FROM dim_customers

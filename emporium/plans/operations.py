@@ -9,12 +9,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.operators import deadletters, incremental, maintenance, monitoring
+from emporium.operators import deadletters, incremental, lineage, maintenance, monitoring
 from emporium.functions.times import parse_api_timestamp
 from emporium.operators.bronze import bronze_orders, split_valid_orders
 from emporium.operators.dedupe import keep_first
 from emporium.plans.checks import warehouse_stats
-from emporium.plans.common import DEFAULT_AS_OF, api_time_sql
+from emporium.plans.common import DEFAULT_AS_OF, SILVER_LAYER_SQL, api_time_sql
 from emporium.sources.files import new_warehouse, read_source, shared_work_dir
 
 DEAD_LETTER_SCHEMA = (
@@ -63,6 +63,11 @@ def change_feed(spark: SparkSession, source_dir: str, as_of: _dt.datetime = DEFA
     return maintenance.change_feed(read_source(spark, source_dir, "shop_orders"), t1, t2)
 
 
+def record_lineage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What became of every fetched order record, and the sales day it feeds, to explain a figure or a missing order."""
+    return lineage.record_outcomes(read_source(spark, source_dir, "shop_orders"))
+
+
 def cap_batch(spark: SparkSession, source_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF,
               n: int = 1000, offset: int = 0) -> DataFrame:
     return maintenance.cap_batch(read_source(spark, source_dir, "shop_orders"), n, offset)
@@ -219,6 +224,23 @@ FROM (SELECT DISTINCT * FROM shop_orders)
 WHERE {api_time_sql('updated_at')} > TIMESTAMP '2026-06-01 00:00:00'
 """
 
+RECORD_LINEAGE_SQL = SILVER_LAYER_SQL + f"""
+, records AS (
+    SELECT fetched_at, page, pos, count(*) AS copies, any_value(id) AS order_id,
+           any_value(id) IS NOT NULL AND any_value(customer_id) IS NOT NULL AND any_value(total_amount) IS NOT NULL AS valid
+    FROM shop_orders GROUP BY ALL
+), ranked AS (
+    SELECT *, first_value({{'f': fetched_at, 'g': page, 'h': pos}}) OVER (PARTITION BY order_id, valid ORDER BY fetched_at, page, pos) AS kept
+    FROM records
+)
+SELECT fetched_at, page, pos, copies, r.order_id,
+       CASE WHEN NOT valid THEN 'rejected' WHEN kept = {{'f': fetched_at, 'g': page, 'h': pos}} THEN 'loaded' ELSE 'passed_over' END AS outcome,
+       CASE WHEN valid THEN kept.f END AS stored_fetched_at, CASE WHEN valid THEN kept.g END AS stored_page,
+       CASE WHEN valid THEN kept.h END AS stored_pos,
+       CASE WHEN valid AND kept = {{'f': fetched_at, 'g': page, 'h': pos}} THEN CAST(s.order_date AS DATE) END AS summary_date
+FROM ranked r LEFT JOIN silver_orders s ON s.order_id = r.order_id
+"""
+
 ARCHIVE_EXPIRED_SQL = """
 SELECT 'shop_orders' AS table_name, 'archived' AS outcome,
        count_if(coalesce(fetched_at < TIMESTAMP '2026-07-01' - INTERVAL 90 DAY, false)) AS rows FROM shop_orders

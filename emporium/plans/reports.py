@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.functions.times import date_key
-from emporium.operators import maintenance, marts
+from emporium.operators import facts, maintenance, marts
 from emporium.plans.common import AS_OF_SQL, DEFAULT_AS_OF, SILVER_LAYER_SQL, Layers
 from emporium.plans.star import STAR_LAYER_SQL, build_star
 from emporium.sources.files import Warehouse, new_warehouse
@@ -103,10 +103,15 @@ def star_join_year_sales(spark: SparkSession, source_dir: str, as_of: _dt.dateti
 
 def sales_kpis(spark: SparkSession, source_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     layers = Layers(spark, source_dir, as_of)
-    overview = marts.sales_overview(layers.silver_orders)
-    details = marts.order_details(layers.silver_orders, layers.silver_customers)
-    analysis = marts.customer_analysis(layers.silver_customers, layers.silver_orders, as_of)
-    return marts.sales_kpis(overview, details, analysis)
+    return marts.sales_kpis(marts.sales_overview(layers.silver_orders), layers.silver_customers)
+
+
+def profit_by_category(spark: SparkSession, source_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """What each product category earned each month, after the cost of the goods."""
+    layers = Layers(spark, source_dir, as_of)
+    dated = layers.bronze_orders.where("created_at IS NOT NULL").select(
+        F.col("id").alias("order_id"), F.trunc(F.to_date("created_at"), "month").alias("month"), "items", "discount_amount", "tax_amount")
+    return marts.profit_by_category(facts.order_item_lines(dated, keep=("month",)), layers.bronze_products)
 
 
 def segment_counts(spark: SparkSession, source_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -250,6 +255,24 @@ SELECT (SELECT sum(TotalSales) FROM overview) AS total_sales,
          / NULLIF((SELECT count(DISTINCT customer_id) FROM silver_customers), 0) AS clv
 """
 
+PROFIT_BY_CATEGORY_SQL = STAR_LAYER_SQL + """
+, lines AS (
+    SELECT i.order_id, CAST(date_trunc('month', o.order_date) AS DATE) AS month,
+           CASE WHEN p.id IS NULL THEN 'Unknown' ELSE coalesce(p.categories[1].name, 'General') END AS category,
+           coalesce(i.total_amount, 0) - coalesce(i.discount_amount, 0) AS net, i.quantity * p.cost_price AS cost
+    FROM fact_order_items i JOIN silver_orders o ON o.order_id = i.order_id LEFT JOIN bronze_products p ON p.id = i.product_id
+    WHERE o.order_date IS NOT NULL
+), levels AS (
+    SELECT CASE grouping(month, category) WHEN 0 THEN 'month_category' WHEN 1 THEN 'month' WHEN 2 THEN 'category' ELSE 'total' END AS level,
+           month, category, count(DISTINCT order_id) AS orders, sum(net) AS revenue,
+           coalesce(sum(net) FILTER (cost IS NOT NULL), 0) AS costed_revenue, coalesce(sum(cost), 0) AS cost
+    FROM lines GROUP BY CUBE (month, category) HAVING count(*) > 0
+)
+SELECT *, costed_revenue - cost AS profit,
+       CASE WHEN costed_revenue <> 0 THEN CAST(costed_revenue - cost AS DOUBLE) / CAST(costed_revenue AS DOUBLE) END AS margin
+FROM levels
+"""
+
 PRODUCT_SALES_SQL = STAR_LAYER_SQL + f"""
 , sold AS (
     SELECT product_id, count(DISTINCT order_id) AS orders, sum(quantity) AS units, sum(total_amount) AS revenue

@@ -114,6 +114,8 @@ def run_daily_load(warehouse: Warehouse, source_dir: str, as_of: _dt.datetime,
                    prefix: str = "emporium") -> list[tuple[str, int | None, str]]:
     """Run every stage in order; a failed stage stops only the stages that read from it.
 
+    The cause of each failure is kept in the table ``stage_errors``.
+
     After the stages, the catalog and the four BI views are refreshed and layer
     retention is checked; a failed check raises so a scheduler marks the run failed.
     """
@@ -129,8 +131,11 @@ def run_daily_load(warehouse: Warehouse, source_dir: str, as_of: _dt.datetime,
             n = _daily_stage(warehouse, spark, source_dir, stage, as_of)
             status[stage] = "ok"
             report.append((stage, int(n), "ok"))
-        except Exception:
+        except Exception as error:
             status[stage] = "failed"
+            warehouse.append("stage_errors", spark.createDataFrame(
+                [(stage, as_of, type(error).__name__, str(error))],
+                "stage string, failed_at timestamp_ntz, error_type string, error_message string"))
             report.append((stage, None, "failed"))
     if all(s == "ok" for s in status.values()):
         catalog.create_layers(warehouse, prefix)

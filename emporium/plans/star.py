@@ -87,17 +87,17 @@ def build_star(spark: SparkSession, source_dir: str, as_of: _dt.datetime = DEFAU
     return Star(layers or Layers(spark, source_dir, as_of))
 
 
+def in_fact_order(rows: DataFrame) -> DataFrame:
+    return rows.repartitionByRange("order_date_key", "customer_key").sortWithinPartitions("order_date_key", "customer_key")
+
+
 def write_fact_orders(warehouse: Warehouse, rows: DataFrame) -> int:
     """Append order facts laid out by order month, sorted by date key and customer key.
 
     Range partitioning on (date key, customer key) spreads a busy month over
     many tasks, and each task writes a few contiguous month folders.
     """
-    laid_out = (
-        rows.withColumn("order_month", facts.order_month(F.col("order_date_key")))
-        .repartitionByRange("order_date_key", "customer_key")
-        .sortWithinPartitions("order_date_key", "customer_key")
-    )
+    laid_out = in_fact_order(rows.withColumn("order_month", facts.order_month(F.col("order_date_key"))))
     return warehouse.append("fact_orders", laid_out, partition_by=["order_month"])
 
 
@@ -106,9 +106,29 @@ def read_fact_orders(warehouse: Warehouse) -> DataFrame | None:
     return None if df is None else df.select(*facts.FACT_ORDER_COLUMNS)
 
 
+def fill_customer_keys(warehouse: Warehouse, silver_orders: DataFrame) -> DataFrame:
+    """Give stored order facts without a customer key the key of a customer who has arrived since; returns these facts.
+
+    Only months that hold such a fact are rewritten, with every other column as it was. Run again, it changes nothing.
+    """
+    stored = warehouse.read("fact_orders")
+    customers = warehouse.read("dim_customers").where("is_current").select("customer_id", "customer_key")
+    keyless = stored.where("customer_key IS NULL").select("order_id", "order_date_key", "order_month")
+    found, filled = warehouse.stage(
+        keyless.join(silver_orders.select("order_id", "customer_id"), "order_id").join(customers, "customer_id"))
+    if filled:
+        months = found.select(F.col("order_month").alias("_month")).distinct()
+        held = stored.join(months, F.col("order_month").eqNullSafe(F.col("_month")), "left_semi")
+        keys = found.select("order_id", F.col("customer_key").alias("_found"))
+        rows = held.join(keys, "order_id", "left").withColumn("customer_key", F.coalesce("customer_key", "_found"))
+        warehouse.overwrite_partitions("fact_orders", in_fact_order(rows.select(*stored.columns)), "order_month", found)
+    return found.select("order_id", "customer_id", "customer_key", "order_date_key")
+
+
 def load_star(warehouse: Warehouse, layers: Layers, as_of: _dt.datetime) -> dict[str, int]:
     """Append new gold rows in dependency order; returns rows written per table."""
     spark = layers.spark
+    layers.store_orders(warehouse)
     written: dict[str, int] = {}
     stored_date = warehouse.read("dim_date")
     written["dim_date"] = warehouse.append("dim_date", dimensions.dim_date(spark, *CALENDAR_YEARS, stored=stored_date))

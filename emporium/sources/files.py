@@ -108,8 +108,10 @@ class Warehouse:
         """Replace the table's content; returns the row count.
 
         The new content is staged first, so ``df`` may be computed from the
-        table it replaces.
+        table it replaces. A table that does not exist yet is written at once.
         """
+        if not self.exists(name):
+            return self.append(name, df, partition_by)
         staged, n = self.stage(df)
         writer = staged.write.mode("overwrite")
         if partition_by:

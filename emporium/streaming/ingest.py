@@ -24,13 +24,13 @@ from emporium.sources.files import Warehouse, new_warehouse, shared_work_dir
 
 def order_stream(spark: SparkSession, landing_dir: str, file_glob: str = "*.parquet",
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """The landing folder's order files as a stream."""
-    files = f"{landing_dir.rstrip('/')}/{file_glob}"
-    schema = spark.read.parquet(files).schema
-    reader = spark.readStream.schema(schema).format("parquet").option("pathGlobFilter", file_glob)
+    """The landing folder's order files as a stream; a table may also be a folder of files."""
+    # In braces the name stays a pattern, which a stream may resolve to a single file as well as to a folder.
+    files = f"{landing_dir.rstrip('/')}/{{{file_glob}}}"
+    reader = spark.readStream.schema(spark.read.parquet(files).schema).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(landing_dir)
+    return reader.load(files)
 
 
 def start_order_ingest(spark: SparkSession, landing_dir: str, warehouse: Warehouse, checkpoint: str,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -56,3 +57,13 @@ def test_hourly_sales_survive_splits_restarts_and_replays(spark, odd_dir):
     hourly.update_hourly_sales(warehouse, orders.where(part == 2), 2)  # a batch replayed after a failure
     hourly.update_hourly_sales(warehouse, orders.where(part == 0), 3)  # and one delivered again
     assert_rows_match(hourly.read_hourly_sales(warehouse), odd_dir, hourly.STREAM_HOURLY_SALES_SQL)
+
+
+def test_hourly_sales_of_an_order_table_in_several_files(spark, sf_dir, tmp_path):
+    schema = read_source(spark, sf_dir, "shop_orders").schema
+    at = dt.datetime(2026, 5, 2)
+    rows = [{"id": i, "customer_id": 1, "status": "completed", "total_amount": Decimal(10), "created_at": "2026-05-01T09:30:00Z",
+             "fetched_at": at, "page": 1, "pos": i} for i in range(6)]
+    spark.createDataFrame(rows, schema).repartition(3).write.parquet(str(tmp_path / "shop_orders.parquet"))
+    found = hourly.stream_hourly_sales(spark, str(tmp_path)).collect()
+    assert [tuple(r) for r in found] == [(dt.datetime(2026, 5, 1, 9), 6, Decimal(60), 6)]

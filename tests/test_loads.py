@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 import time
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 
@@ -16,7 +17,7 @@ from emporium.plans.common import DEFAULT_AS_OF, Layers
 from emporium.plans.star import load_star
 from emporium.sources import jdbc
 from emporium.sources.files import Warehouse, read_source
-from emporium.streaming.ingest import start_order_ingest
+from emporium.streaming.ingest import start_order_ingest, stream_ingest
 
 AS_OF = DEFAULT_AS_OF
 
@@ -97,6 +98,13 @@ def test_stream_equals_batch_and_resumes_after_stop(spark, sf_dir):
     assert wh.read("dead_letter_queue").count() == letters
 
 
+def test_stream_reads_an_order_table_in_several_files(spark, sf_dir, tmp_path):
+    schema = read_source(spark, sf_dir, "shop_orders").schema
+    rows = [{"id": i % 4, "customer_id": 1, "total_amount": Decimal(i), "fetched_at": dt.datetime(2026, 5, 2), "page": 1, "pos": i} for i in range(6)]
+    spark.createDataFrame(rows, schema).repartition(3).write.parquet(str(tmp_path / "shop_orders.parquet"))
+    assert rows_of(stream_ingest(spark, str(tmp_path)), ["id", "total_amount"]) == [(i, Decimal(i)) for i in range(4)]
+
+
 def test_upsert_in_batches_equals_once(spark, sf_dir):
     fetched = read_source(spark, sf_dir, "shop_orders")
     cut = dt.datetime(2026, 1, 1)

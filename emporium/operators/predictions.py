@@ -7,7 +7,6 @@ from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,9 +49,13 @@ def reorder_chances(orders: DataFrame, cutoff: _dt.datetime, days: int = 90, per
     features = VectorAssembler(inputCols=list(HABITS), outputCol="features")
     lessons = features.transform(lessons).withColumn("label", F.col("reordered").cast("double"))
     model = LogisticRegression(family="binomial", regParam=1e-3).fit(lessons)
+    # The coefficients are applied here because the model itself holds the session, which tasks can't always receive.
+    odds = F.lit(model.intercept)
+    for name, weight in zip(HABITS, model.coefficients):
+        odds = odds + F.lit(float(weight)) * F.col(name)
     # Sums of a distributed fit differ in their last digits from run to run.
-    chance = F.round(vector_to_array("probability")[1], 6)
-    return model.transform(features.transform(now)).select("customer_id", chance.alias("probability"), "reordered")
+    chance = F.round(1 / (1 + F.exp(-odds)), 6)
+    return now.select("customer_id", chance.alias("probability"), "reordered")
 
 
 def unusual_amounts(orders: DataFrame, most: float = 0.009, factor: float = 2.0) -> DataFrame:

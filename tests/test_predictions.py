@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from emporium.operators.predictions import reorder_chances, unusual_amounts
@@ -39,6 +40,14 @@ def test_chances_without_a_past_to_learn_from(spark):
     assert reorder_chances(orders.limit(0), CUTOFF).count() == 0
 
 
+def test_chances_in_a_session_that_has_observed_rows(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("rows")).collect()
+    days = [(i, CUTOFF - dt.timedelta(days=30 * n + i)) for i in range(1, 13) for n in range(0, 12, 1 + i % 4)]
+    found = reorder_chances(spark.createDataFrame(days, "customer_id long, order_date timestamp_ntz"), CUTOFF).collect()
+    assert len(found) == 12 and all(0 <= r.probability <= 1 and not r.reordered for r in found)
+
+
 def test_amounts_with_nulls_refunds_and_too_few_orders(spark):
     # Made-up orders: total = subtotal - discount + tax + shipping, but for number 7, a refund (8) and missing values.
     schema = "order_id long, total_amount decimal(20,2), " + ", ".join(

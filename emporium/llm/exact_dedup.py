@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emporium.operators.dedupe import keep_first, nulls_last
 from emporium.sources.files import read_source, scratch_table
 
 # A bucket with more entries is split, down to 2 ** DIRECTORY_BITS buckets.
@@ -80,19 +81,23 @@ def duplicate_report(docs: DataFrame) -> DataFrame:
     )
 
 
-def without_copies(docs: DataFrame) -> DataFrame:
+def without_copies(docs: DataFrame, bucket_entries: int = BUCKET_ENTRIES) -> DataFrame:
     """The documents without exact copies, in their own columns.
 
-    Keeps the rows that :func:`duplicate_report` marks, and one of rows that
-    repeat a doc_id and its text.
+    Keeps the rows that the index names, as :func:`duplicate_report` marks them,
+    and one of rows that repeat a doc_id and its text.
     """
-    others = [c for c in docs.columns if c != "text"]
-    chained = docs.groupBy(F.xxhash64(F.coalesce("text", F.lit(""))).alias("_key"),
-                           F.coalesce("text", F.lit("")).alias("_text"))
-    row = F.struct(*others, F.col("text").isNull().alias("_null"))
-    kept = chained.agg(F.max_by(row, F.coalesce(F.col("doc_id"), F.lit(-(1 << 63)))).alias("_row"))
-    text = F.when(~F.col("_row._null"), F.col("_text")).alias("text")
-    return kept.select(*[text if c == "text" else F.col("_row")[c].alias(c) for c in docs.columns])
+    # Joining on the document as well deals the copies of a hot text to many tasks.
+    place, own = ["_id", "_key", "_sha256"], F.coalesce("text", F.lit(""))
+    named = build_index(docs, bucket_entries).select(_id_or_least("keep_id").alias("_id"), F.col("key").alias("_key"), F.col("text_sha256").alias("_sha256"))
+    rows = docs.withColumns({"_id": _id_or_least("doc_id"), "_key": F.xxhash64(own), "_sha256": F.sha2(own, 256)})
+    kept = keep_first(rows.join(named, place, "left_semi"), place, nulls_last("doc_id"), order_is_unique=True)
+    return kept.select(*docs.columns)
+
+
+def _id_or_least(name: str) -> Column:
+    """A document's id; a missing one gives way to any other."""
+    return F.coalesce(F.col(name), F.lit(-(1 << 63)))
 
 
 def exact_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:

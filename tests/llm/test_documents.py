@@ -31,6 +31,14 @@ def test_exact_duplicates_keep_the_largest_id(odd_documents):
     assert sorted(r.doc_id for r in kept.collect()) == [1, 2, 3, 4, 5, 6, 8, 9, 10, 11]
 
 
+def test_the_index_decides_which_copies_stay(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "a", 1), (2, "a", 2), (2, "a", 3), (3, "b", 4), (None, None, 5), (None, "", 6)], "doc_id long, text string, n int")
+    assert sorted((r.doc_id or 0, r.text or "") for r in exact_dedup.without_copies(docs).collect()) == [(0, ""), (2, "a"), (3, "b")]
+    build = exact_dedup.build_index
+    monkeypatch.setattr(exact_dedup, "build_index", lambda *given: build(*given).where("keep_id = 3"))
+    assert [tuple(r) for r in exact_dedup.without_copies(docs).collect()] == [(3, "b", 4)]
+
+
 def test_overfull_buckets_are_split(spark):
     entries = spark.range(5000).selectExpr("xxhash64(id) AS key")
     rows = exact_dedup.bucket_directory(entries, bucket_entries=700).collect()

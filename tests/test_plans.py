@@ -52,3 +52,8 @@ def test_sales_overview_scan_is_pruned_and_filtered(spark, sf_dir):
 def test_record_hook_is_the_only_python(spark, sf_dir):
     plan = physical_plan(runs.map_records(spark, sf_dir))
     assert "MapInArrow" in plan
+
+
+def test_profit_levels_keep_no_sets_of_orders(spark, sf_dir):
+    # Each level would hold every order id in memory.
+    assert "distinct" not in physical_plan(reports.profit_by_category(spark, sf_dir))

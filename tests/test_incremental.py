@@ -13,7 +13,7 @@ from emporium.plans import daily, loads
 from emporium.plans.common import Layers
 from emporium.plans.star import read_fact_orders
 from emporium.sources.files import new_warehouse, read_source
-from emporium.streaming import hourly
+from emporium.streaming import hourly, ingest
 from helpers import assert_rows_match
 
 
@@ -67,3 +67,11 @@ def test_hourly_sales_of_an_order_table_in_several_files(spark, sf_dir, tmp_path
     spark.createDataFrame(rows, schema).repartition(3).write.parquet(str(tmp_path / "shop_orders.parquet"))
     found = hourly.stream_hourly_sales(spark, str(tmp_path)).collect()
     assert [tuple(r) for r in found] == [(dt.datetime(2026, 5, 1, 9), 6, Decimal(60), 6)]
+
+
+def test_stream_ingest_of_an_order_table_in_several_files(spark, sf_dir, tmp_path):
+    schema = read_source(spark, sf_dir, "shop_orders").schema
+    rows = [{"id": i % 5, "customer_id": i, "total_amount": Decimal(10), "fetched_at": dt.datetime(2026, 5, 2), "page": 1, "pos": i} for i in range(9)]
+    spark.createDataFrame(rows, schema).repartition(3).write.parquet(str(tmp_path / "shop_orders.parquet"))
+    found = ingest.stream_ingest(spark, str(tmp_path)).collect()
+    assert sorted((r.id, r.customer_id) for r in found) == [(i, i) for i in range(5)]

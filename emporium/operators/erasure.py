@@ -12,6 +12,7 @@ from pyspark.sql.types import ArrayType, LongType, StringType
 
 from emporium.functions import json as J
 from emporium.functions.erasing import customers_on_page, without_customers
+from emporium.sources.files import scratch_table
 
 ORDER_DETAILS = ("customer_name", "customer_email", "customer_mobile", "shipping_address", "notes")
 
@@ -61,9 +62,11 @@ def erase_customers(tables: Mapping[str, DataFrame], requests: DataFrame) -> tup
     """
     customers, orders, pages, letters = (tables[t] for t in ("shop_customers", "shop_orders", "landed_pages", "dead_letters"))
     page = F.sha2(F.concat_ws(":", "entity", "body"), 256)
-    read = pages.withColumns({"_page": page, "_ids": _customers_on_pages("body", "entity")})
+    # Pages are few rows with much text: they are spread over all tasks, and their text is searched only once.
+    pages = pages.repartition("run_id", "page")
+    read = scratch_table(pages.select("run_id", "page", page.alias("_page"), _customers_on_pages("body", "entity").alias("_ids")), "page-customers")
     on_pages = read.select("_page", F.explode("_ids").alias("customer_id")).join(requests, "customer_id")
-    in_letters = letter_customers(letters).join(requests, "customer_id")
+    in_letters = scratch_table(letter_customers(letters).join(requests, "customer_id"), "letter-customers")
 
     # A page holds a bounded number of records, so its ids fit in one row.
     asked = on_pages.groupBy("_page").agg(F.collect_set("customer_id").alias("_asked"))

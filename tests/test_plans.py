@@ -8,6 +8,7 @@ import io
 import pytest
 
 from emporium.plans import checks, gold, intake, loads, operations, reports, runs
+from emporium.plans.common import Layers
 
 JOBS = {
     "sales_overview": reports.sales_overview, "order_details_view": reports.order_details_view,
@@ -57,3 +58,7 @@ def test_record_hook_is_the_only_python(spark, sf_dir):
 def test_profit_levels_keep_no_sets_of_orders(spark, sf_dir):
     # Each level would hold every order id in memory.
     assert "distinct" not in physical_plan(reports.profit_by_category(spark, sf_dir))
+
+
+def test_silver_load_parses_each_address_once(spark, sf_dir):
+    assert physical_plan(Layers(spark, sf_dir).silver_orders).count("from_json(") == 1

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emporium.sources.files import scratch_table
+from emporium.sources.files import SMALL_BATCH, scratch_table
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -15,7 +15,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     ones, are linked to its smallest neighbour instead. Each step is an aggregation, so a node
     with very many links is merged before it is shuffled.
     """
-    links = scratch_table(_toward_smaller(links.select("a", "b")), "links")
+    links = scratch_table(_toward_smaller(links.select("a", "b")), "links", SMALL_BATCH)  # links may come from comparing long sets
     state = None
     while True:
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))

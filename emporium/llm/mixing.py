@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from emporium.llm.ranks import total_before
 from emporium.llm.tokens import token_counts, tokenizer_path
-from emporium.sources.files import read_source, scratch_table
+from emporium.sources.files import SMALL_BATCH, read_source, scratch_table
 
 Path = tuple[str | None, ...]
 LEVELS = ("domain", "lang", "source")
@@ -92,7 +92,8 @@ def with_domains(docs: DataFrame) -> DataFrame:
 def measured(docs: DataFrame, tokenizer: str) -> DataFrame:
     """doc_id, lang, source, n_tokens and domain of each document, counted once and stored."""
     count = token_counts(docs.sparkSession, tokenizer)
-    return with_domains(scratch_table(docs.select("doc_id", "lang", "source", count("text").alias("n_tokens")), "measured"))
+    counted = docs.select("doc_id", "lang", "source", count("text").alias("n_tokens"))
+    return with_domains(scratch_table(counted, "measured", SMALL_BATCH))
 
 
 def mixed_documents(docs: DataFrame, tokenizer: str, budget_share: float = 0.8) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from emporium.llm.ranks import total_before
 from emporium.llm.tokens import encoder, shipped_tokenizer, tokenizer_path
-from emporium.sources.files import read_source, scratch_table
+from emporium.sources.files import SMALL_BATCH, read_source, scratch_table
 
 WINDOW = 2048
 END_ID = 1
@@ -117,7 +117,7 @@ def pack(docs: DataFrame, tokenizer: str, window: int = WINDOW, end_id: int = EN
     ignored, repeated rows are packed as often as they occur, and an empty
     table gives no rows.
     """
-    found = scratch_table(pieces(docs, tokenizer, window, end_id), "pieces")
+    found = scratch_table(pieces(docs, tokenizer, window, end_id), "pieces", SMALL_BATCH)
     counts = np.zeros(window + 1, dtype=np.int64)
     for length, n in found.groupBy("length").count().collect():  # at most one row per length
         counts[length] = n

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emporium.llm.components import connected_components
-from emporium.sources.files import read_source, scratch_table
+from emporium.sources.files import SMALL_BATCH, read_source, scratch_table
 
 WORDS = 5
 # Similarity of linked sets, as a percentage.
@@ -184,7 +184,7 @@ def links_between(sets: DataFrame) -> DataFrame:
     meets = rare.alias("x").join(hubs.alias("y"), "token").where((F.col("x.doc_id") != F.col("y.doc_id")) & _possible("x", "y"))
     offers = meets.groupBy(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).agg(F.min("share").alias("share"))
     nearest = scratch_table(offers.groupBy("a").agg(F.min_by("b", F.struct("share", "b")).alias("b")), "nearest")
-    found = scratch_table(verified(nearest, sets), "found")
+    found = scratch_table(verified(nearest, sets), "found", SMALL_BATCH)
 
     groups = connected_components(found).withColumnRenamed("node", "doc_id")
     family = nearest.select(F.col("a").alias("doc_id"), F.col("b").alias("family"))
@@ -290,11 +290,11 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     doc_id are left out; rows that repeat a doc_id count as one document. Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    known = scratch_table(profiles(docs), "profiles")
+    known = scratch_table(profiles(docs), "profiles", SMALL_BATCH)
     wanted = known.where("open").select("doc_id")
     # An inner join, as Spark would move a semi join to before the filter.
     whole = likely_among(docs, wanted).join(wanted, "doc_id").select("doc_id", "text").mapInArrow(_whole_sets, "doc_id long, tokens array<long>")
-    sets = scratch_table(whole.withColumn("signature", F.sha2(F.to_json("tokens"), 256)), "sets")
+    sets = scratch_table(whole.withColumn("signature", F.sha2(F.to_json("tokens"), 256)), "sets", SMALL_BATCH)
     # Equal sets are one set from here on, named by its smallest doc_id.
     copies = sets.groupBy("signature").agg(F.min("doc_id").alias("first"))
     named = scratch_table(sets.select("doc_id", "signature").join(copies, "signature").select("doc_id", "first").distinct(), "named")

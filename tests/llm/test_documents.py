@@ -9,11 +9,13 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from emporium.llm import exact_dedup, language, mixing, packing, pii, quality, similarity, token_files, tokens
-from emporium.sources.files import read_source, scratch_table
+from emporium.sources.files import BATCH_BYTES, SMALL_BATCH, read_source, scratch_table
 
 
 def encoded(path: str, text: str | None, end: int) -> bytes:
@@ -267,6 +269,16 @@ def test_documents_without_tokens_keep_to_the_epochs(spark):
     assert len(rows) == 40 and {r.copies for r in rows} == {2}
 
 
+def test_long_texts_are_counted_in_small_batches(spark, monkeypatch):
+    batch_rows = F.pandas_udf(lambda texts: pd.Series([len(texts)] * len(texts)), "long")
+    monkeypatch.setattr(mixing, "token_counts", lambda *_: batch_rows)
+    docs = spark.range(0, 3000, 1, 1).selectExpr("id AS doc_id", "repeat('x', 10000) AS text", "'en' AS lang", "'a' AS source")
+    before = spark.conf.get(BATCH_BYTES)
+    largest = mixing.measured(docs, "").agg(F.max("n_tokens")).first()[0]
+    assert largest * 10_000 < 1.1 * SMALL_BATCH
+    assert spark.conf.get(BATCH_BYTES) == before
+
+
 def test_a_source_with_much_of_all_tokens_is_a_domain(spark):
     docs = spark.createDataFrame([("a", 30), ("b", 20), ("c", 21), (None, 29)], "source string, n_tokens long")
     assert {r.source: r.domain for r in mixing.with_domains(docs).collect()} == {

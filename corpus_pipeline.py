@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from emporium.llm import exact_dedup, language, mixing, packing, similarity
-from emporium.llm.tokens import tokenizer_path
+from emporium.llm.tokens import FEW_WORDS, tokenizer_path
 from emporium.sources.files import read_source, scratch_table
 
 
@@ -30,12 +30,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Takes documents until languages and sources have their part of the token budget."""
-    return mixing.mixed_documents(docs, tokenizer_path())
+    return mixing.mixed_documents(docs, tokenizer_path(), cached_words=FEW_WORDS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Places every document's tokens in training sequences."""
-    return packing.pack(docs, tokenizer_path())
+    return packing.pack(docs, tokenizer_path(), cached_words=FEW_WORDS)
 
 
 STAGES = [

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.llm.ranks import total_before
-from emporium.llm.tokens import token_counts, tokenizer_path
+from emporium.llm.tokens import CACHED_WORDS, token_counts, tokenizer_path
 from emporium.sources.files import SMALL_BATCH, read_source, scratch_table
 
 Path = tuple[str | None, ...]
@@ -89,16 +89,16 @@ def with_domains(docs: DataFrame) -> DataFrame:
     return docs.withColumn("domain", domain)
 
 
-def measured(docs: DataFrame, tokenizer: str) -> DataFrame:
+def measured(docs: DataFrame, tokenizer: str, cached_words: int = CACHED_WORDS) -> DataFrame:
     """doc_id, lang, source, n_tokens and domain of each document, counted once and stored."""
-    count = token_counts(docs.sparkSession, tokenizer)
+    count = token_counts(docs.sparkSession, tokenizer, cached_words)
     counted = docs.select("doc_id", "lang", "source", count("text").alias("n_tokens"))
     return with_domains(scratch_table(counted, "measured", SMALL_BATCH))
 
 
-def mixed_documents(docs: DataFrame, tokenizer: str, budget_share: float = 0.8) -> DataFrame:
+def mixed_documents(docs: DataFrame, tokenizer: str, budget_share: float = 0.8, cached_words: int = CACHED_WORDS) -> DataFrame:
     """The documents that a mixture of ``budget_share`` of all tokens takes, each once, in their own columns."""
-    chosen = mix(measured(docs, tokenizer), LEVELS, budget_share).where("copies > 0").select("doc_id").distinct()
+    chosen = mix(measured(docs, tokenizer, cached_words), LEVELS, budget_share).where("copies > 0").select("doc_id").distinct()
     same = F.col("doc_id").eqNullSafe(F.col("_chosen"))
     return docs.join(chosen.withColumnRenamed("doc_id", "_chosen"), same, "left_semi")
 

@@ -20,14 +20,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.llm.ranks import total_before
-from emporium.llm.tokens import encoder, shipped_tokenizer, tokenizer_path
+from emporium.llm.tokens import CACHED_WORDS, encoder, shipped_tokenizer, tokenizer_path
 from emporium.sources.files import SMALL_BATCH, read_source, scratch_table
 
 WINDOW = 2048
 END_ID = 1
 
 
-def pieces(docs: DataFrame, tokenizer: str, window: int = WINDOW, end_id: int = END_ID) -> DataFrame:
+def pieces(docs: DataFrame, tokenizer: str, window: int = WINDOW, end_id: int = END_ID, cached_words: int = CACHED_WORDS) -> DataFrame:
     """Each document's ids (and the end id) cut into windows: one row per piece.
 
     Null and empty texts have the end id alone. Columns: doc_id, start (ids of
@@ -38,7 +38,7 @@ def pieces(docs: DataFrame, tokenizer: str, window: int = WINDOW, end_id: int =
     end = end_id.to_bytes(4, "little")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(definition.value).encode
+        encode = encoder(definition.value, cached_words).encode
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
@@ -109,15 +109,15 @@ def plan_sequences(counts: np.ndarray) -> np.ndarray:
     return np.array(sorted(rows), dtype=np.int64).reshape(-1, 5)
 
 
-def pack(docs: DataFrame, tokenizer: str, window: int = WINDOW, end_id: int = END_ID) -> DataFrame:
+def pack(docs: DataFrame, tokenizer: str, window: int = WINDOW, end_id: int = END_ID, cached_words: int = CACHED_WORDS) -> DataFrame:
     """Packs all documents into sequences of at most ``window`` tokens.
 
     One row per piece: the columns of :func:`pieces` and sequence_id, offset
     (the piece's place in its sequence, without gaps). Other columns are
     ignored, repeated rows are packed as often as they occur, and an empty
-    table gives no rows.
+    table gives no rows. Python workers keep the ids of ``cached_words`` words.
     """
-    found = scratch_table(pieces(docs, tokenizer, window, end_id), "pieces", SMALL_BATCH)
+    found = scratch_table(pieces(docs, tokenizer, window, end_id, cached_words), "pieces", SMALL_BATCH)
     counts = np.zeros(window + 1, dtype=np.int64)
     for length, n in found.groupBy("length").count().collect():  # at most one row per length
         counts[length] = n

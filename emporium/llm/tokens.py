@@ -19,8 +19,10 @@ from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-# Words whose ids a worker keeps, in about 0.5 GB; it starts anew beyond that.
+# Words whose ids a worker keeps, in about 0.5 GB; beyond that it forgets those that only one text had.
 CACHED_WORDS = 1_500_000
+# For steps late in a longer job, whose executors have already grown: about 40 MB, for half as much time again.
+FEW_WORDS = 200_000
 # A word of one token, rare in texts.
 MARK = "~"
 
@@ -36,33 +38,35 @@ def shipped_tokenizer(spark: SparkSession, path: str) -> Broadcast:
         return spark.sparkContext.broadcast(file.read())
 
 
-def token_counts(spark: SparkSession, path: str) -> Callable[[str], Column]:
+def token_counts(spark: SparkSession, path: str, cached_words: int = CACHED_WORDS) -> Callable[[str], Column]:
     """A column function: number of tokens of a text, 0 for a null one."""
     definition = shipped_tokenizer(spark, path)
 
     @F.pandas_udf("long")
     def count(texts: pd.Series) -> pd.Series:
-        encode = encoder(definition.value).encode
+        encode = encoder(definition.value, cached_words).encode
         return pd.Series([len(encode(text)) // 4 for text in texts], dtype="int64")
 
     return count
 
 
 @lru_cache(maxsize=1)
-def encoder(definition: str) -> "Encoder":
+def encoder(definition: str, cached_words: int = CACHED_WORDS) -> "Encoder":
     """This worker's encoder; a reused worker keeps the words it knows."""
-    return Encoder(definition)
+    return Encoder(definition, cached_words)
 
 
 class Encoder:
     """Encodes texts to little-endian unsigned 32-bit ids, as bytes."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, cached_words: int = CACHED_WORDS):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
+        self.cached_words = cached_words
         self.known: dict[bytes, bytes] = {}
+        self.once: dict[bytes, bytes] = {}  # of words that only one text had so far
         (self.mark,) = self._ids(MARK)
 
     def encode(self, text: str | None) -> bytes:
@@ -72,31 +76,39 @@ class Encoder:
         words = _folded(text).split()
         ids = list(map(self.known.get, words))
         if None in ids:
-            if len(self.known) > CACHED_WORDS:
-                self.known = {}
-            self._learn({word for word, found in zip(words, ids) if found is None})
-            ids = [self.known[word] if found is None else found for word, found in zip(words, ids)]
+            rare = self._rare({word for word, found in zip(words, ids) if found is None})
+            ids = [rare[word] if found is None else found for word, found in zip(words, ids)]
         return b"".join(ids)
 
-    def _learn(self, words: set[bytes]) -> None:
+    def _rare(self, words: set[bytes]) -> dict[bytes, bytes]:
+        """Ids of words that no text or only one text had before."""
+        again = {w: self.once.pop(w) for w in words if w in self.once}
+        self.known.update(again)
+        new = self._learn(words - again.keys())
+        self.once.update(new)
+        if len(self.known) + len(self.once) > self.cached_words:
+            self.once = {}
+            if len(self.known) > 0.75 * self.cached_words:
+                self.known = {}
+        return again | new
+
+    def _learn(self, words: set[bytes]) -> dict[bytes, bytes]:
         # A full stop or comma after a letter is a token of its own.
         ended = {w for w in words if w[-1:] in (b".", b",") and w[-2:-1].isalpha()}
-        self._ask(words - ended | {w[:-1] for w in ended} | {w[-1:] for w in ended})
-        for w in ended:
-            self.known[w] = self.known[w[:-1]] + self.known[w[-1:]]
+        parts = words - ended | {w[:-1] for w in ended} | {w[-1:] for w in ended}
+        ids = {w: self.known.get(w, self.once.get(w)) for w in parts}
+        new = self._ask([w for w, found in ids.items() if found is None])
+        ids.update(new)
+        return new | {w: ids[w[:-1]] + ids[w[-1:]] for w in ended}
 
-    def _ask(self, words: set[bytes]) -> None:
+    def _ask(self, new: list[bytes]) -> dict[bytes, bytes]:
         # One text with a mark after each word takes half the time of a text per word.
-        new = list(words.difference(self.known))
         ids = self._ids("".join(f"{w.decode()} {MARK} " for w in new))
         ends = [i for i, found in enumerate(ids) if found == self.mark]
         if len(ends) != len(new):  # some word holds the mark itself
-            self.known |= {w: self._ids(w.decode()).tobytes() for w in new}
-            return
-        begin = 0
-        for word, end in zip(new, ends):
-            self.known[word] = ids[begin:end].tobytes()
-            begin = end + 1
+            return {w: self._ids(w.decode()).tobytes() for w in new}
+        begins = [0, *[end + 1 for end in ends]]
+        return {word: ids[begin:end].tobytes() for word, begin, end in zip(new, begins, ends)}
 
     def _ids(self, text: str) -> array:
         return array("I", self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)

@@ -153,6 +153,22 @@ def test_words_are_encoded_as_in_their_text(tokenizer):
     assert [known.encode(t) for t in texts] == [encoded(tokenizer, t, 0)[:-4] for t in texts]
 
 
+def test_encoder_keeps_few_words_and_those_that_return(tokenizer):
+    # Made-up words: "often" and "late." are in every text, all others in one text only.
+    texts = [f"often w{i}a w{i}b, late. x{i}" for i in range(200)]
+    with open(tokenizer, encoding="utf-8") as file:
+        small = tokens.Encoder(file.read(), cached_words=40)
+    for text in texts:
+        assert small.encode(text) == encoded(tokenizer, text, 0)[:-4]
+        assert len(small.known) + len(small.once) <= 40
+    assert {b"often", b"late."} <= small.known.keys()
+
+
+def test_mixture_does_not_depend_on_the_words_kept(spark, odd_documents, tokenizer):
+    few = mixing.mixed_documents(odd_documents, tokenizer, cached_words=5)
+    assert sorted(few.collect(), key=str) == sorted(mixing.mixed_documents(odd_documents, tokenizer).collect(), key=str)
+
+
 def test_token_table_round_trip(odd_documents, tokenizer):
     blocks = scratch_table(token_files.token_blocks(odd_documents, tokenizer), "tokens")
     rows = sorted(token_files.read_documents(blocks).collect(), key=lambda r: r.start)
